@@ -51,13 +51,16 @@ def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
 
 
 def parse_feed_strict(feed: DataFrame, line: str = "line") -> DataFrame:
-    """Strict parse: the first line that is not one JSON object fails the job."""
-    j = F.from_json(strip_trailing_ws(F.col(line)), FEED_LINE_SCHEMA, {"mode": "FAILFAST"})
-    blank = strip_trailing_ws(F.col(line)) == ""
-    checked = F.when(blank | j.isNull(),
-                     F.raise_error(F.concat(F.lit("malformed feed line: "), F.col(line)))
-                     ).otherwise(j)
-    return (feed.withColumn("_j", checked)
+    """Strict parse: the first line that is not one JSON object fails the job.
+
+    The check is a filter, so it runs on every row even when no parsed column
+    is selected (a count still fails on a malformed line).
+    """
+    text = strip_trailing_ws(F.col(line))
+    j = F.from_json(text, FEED_LINE_SCHEMA, {"mode": "FAILFAST"})
+    bad = (text == "") | j.isNull()
+    check = F.assert_true(~bad, F.concat(F.lit("malformed feed line: "), F.col(line)))
+    return (feed.withColumn("_j", j).where(check.isNull())
             .select(*[c for c in feed.columns if c != line],
                     F.col("_j.deviceId").alias("device_id"),
                     F.col("_j.newsid").alias("news_id"),
