@@ -19,6 +19,18 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    return v
+
+
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -28,8 +40,7 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
         elif out[c].dtype == object:
-            out[c] = out[c].map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else
-                                (None if v is None or (isinstance(v, float) and np.isnan(v)) else v))
+            out[c] = out[c].map(_plain)
     return out
 
 
