@@ -36,18 +36,20 @@ def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
 
     Adds ``device_id``, ``news_id``, ``ts`` (text; a bare JSON number in decimal)
     and ``corrupt`` (the original line when it is not one JSON object, else NULL).
+    The parsed struct comes out of a generator, so later filters and projections
+    read its fields instead of re-running the parser per reference.
     """
-    j = _parsed(F.col(line))
-    blank = strip_trailing_ws(F.col(line)) == ""
-    bad = j[CORRUPT].isNotNull() | blank
-    return (feed.withColumn("_j", j)
-            .withColumn("corrupt", F.when(F.col("_j." + CORRUPT).isNotNull() | blank, F.col(line)))
-            .select(*[c for c in feed.columns if c != line],
-                    F.when(~bad, F.col("_j.deviceId")).alias("device_id"),
-                    F.when(~bad, F.col("_j.newsid")).alias("news_id"),
-                    F.when(~bad, F.col("_j.ts")).alias("ts"),
-                    F.col("corrupt"),
-                    F.col(line)))
+    keep = [c for c in feed.columns if c != line]
+    staged = feed.select(*keep, F.col(line), _parsed(F.col(line)).alias("_j"),
+                         (strip_trailing_ws(F.col(line)) == "").alias("_blank"))
+    bad = F.col("_j." + CORRUPT).isNotNull() | F.col("_blank")
+    record = F.struct(
+        F.when(~bad, F.col("_j.deviceId")).alias("device_id"),
+        F.when(~bad, F.col("_j.newsid")).alias("news_id"),
+        F.when(~bad, F.col("_j.ts")).alias("ts"),
+        F.when(bad, F.col(line)).alias("corrupt"))
+    return staged.select(*keep, F.col(line), F.inline(F.array(record))) \
+        .select(*keep, "device_id", "news_id", "ts", "corrupt", line)
 
 
 def parse_feed_strict(feed: DataFrame, line: str = "line") -> DataFrame:
@@ -57,14 +59,15 @@ def parse_feed_strict(feed: DataFrame, line: str = "line") -> DataFrame:
     is selected (a count still fails on a malformed line).
     """
     text = strip_trailing_ws(F.col(line))
-    j = F.from_json(text, FEED_LINE_SCHEMA, {"mode": "FAILFAST"})
-    bad = (text == "") | j.isNull()
-    check = F.assert_true(~bad, F.concat(F.lit("malformed feed line: "), F.col(line)))
-    return (feed.withColumn("_j", j).where(check.isNull())
-            .select(*[c for c in feed.columns if c != line],
-                    F.col("_j.deviceId").alias("device_id"),
-                    F.col("_j.newsid").alias("news_id"),
-                    F.col("_j.ts").alias("ts")))
+    keep = [c for c in feed.columns if c != line]
+    staged = feed.select(*keep, F.col(line), F.from_json(text, FEED_LINE_SCHEMA, {"mode": "FAILFAST"}).alias("_j"),
+                         (text == "").alias("_blank"))
+    check = F.assert_true(~(F.col("_blank") | F.col("_j").isNull()),
+                          F.concat(F.lit("malformed feed line: "), F.col(line)))
+    record = F.struct(F.col("_j.deviceId").alias("device_id"), F.col("_j.newsid").alias("news_id"),
+                      F.col("_j.ts").alias("ts"), check.alias("_ok"))
+    return (staged.select(*keep, F.inline(F.array(record)))
+            .where(F.col("_ok").isNull()).drop("_ok"))
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
@@ -85,9 +88,17 @@ def valid_events(parsed: DataFrame) -> DataFrame:
             .where(F.col("ts_ms").isNotNull()))
 
 
-def feed_events(feed: DataFrame) -> DataFrame:
-    """Raw feed rows to valid typed interactions."""
-    return valid_events(parse_feed(feed))
+def feed_events(feed: DataFrame, line: str = "line") -> DataFrame:
+    """Raw feed rows to valid typed interactions (user_id, item_id, kind, ts_ms, log_day).
+
+    ``json_tuple`` reads the three keys in one streaming pass over each line
+    and, being a generator, is evaluated once however often its outputs are
+    referenced. A line that is not a JSON object yields NULLs and drops out.
+    """
+    keep = [c for c in feed.columns if c != line]
+    fields = feed.select(*keep, F.json_tuple(strip_trailing_ws(F.col(line)), "deviceId", "newsid", "ts")
+                         .alias("device_id", "news_id", "ts"))
+    return valid_events(fields.withColumn("corrupt", F.lit(None).cast("string")))
 
 
 def select_days(feed: DataFrame, days: str | list[str]) -> DataFrame:

@@ -29,13 +29,13 @@ def parse_items(items: DataFrame, line: str = "line") -> DataFrame:
     """
     shape = F.from_json(F.col(line), _SHAPE_SCHEMA,
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    blank = F.trim(F.col(line)) == ""
-    bad = shape[_CORRUPT].isNotNull() | blank
     typed = F.from_json(F.col(line), ITEM_SCHEMA, {"mode": "PERMISSIVE"})
-    out = items.withColumn("_bad", bad).withColumn("_t", F.when(~F.col("_bad"), typed))
-    return out.select(
-        *[F.col("_t." + f.name).alias(f.name) for f in ITEM_SCHEMA.fields],
-        F.when(F.col("_bad"), F.col(line)).alias("corrupt"))
+    staged = items.select(F.col(line), shape.alias("_s"), typed.alias("_t"))
+    bad = F.col("_s." + _CORRUPT).isNotNull() | (F.trim(F.col(line)) == "")
+    record = F.struct(*[F.when(~bad, F.col("_t." + f.name)).alias(f.name) for f in ITEM_SCHEMA.fields],
+                      F.when(bad, F.col(line)).alias("corrupt"))
+    # the generator evaluates both parses once per row for all the fields read below
+    return staged.select(F.inline(F.array(record)))
 
 
 def items_with_id(parsed: DataFrame) -> DataFrame:

@@ -12,6 +12,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table; also pins the session's SQL defaults (UTC, AQE)."""
+    """Read one table; also pins the session's SQL defaults (UTC, AQE).
+
+    A table stored as fewer scan splits than the session has cores (one
+    unsplittable file, say) is spread round-robin so that per-row parsing runs
+    on every core. A large table already yields many splits and is left as is.
+    """
     apply_defaults(spark)
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
