@@ -34,14 +34,11 @@ def whole_count(x) -> Column:
     return F.ceil(F.round(_col(x), 9))
 
 
-def wilson_lower(trials, successes) -> Column:
-    """Lower end of the 95% Wilson score interval; trials first.
-
-    K = ceil(successes), N = max(ceil(trials), K), p = K / N. Zero successes give
-    exactly 0. A NULL input gives NULL.
-    """
-    k = whole_count(successes).cast("double")
-    n = F.greatest(whole_count(trials).cast("double"), k)
+def wilson_whole(n, k) -> Column:
+    """Wilson lower bound for whole-number trials ``n`` and successes ``k``
+    (already passed through ``whole_count``); N = max(n, k)."""
+    k = _col(k)
+    n = F.greatest(_col(n), k)
     z2 = WILSON_Z * WILSON_Z
     p = F.try_divide(k, n)
     centre = p + F.try_divide(F.lit(z2), 2.0 * n)
@@ -52,6 +49,15 @@ def wilson_lower(trials, successes) -> Column:
         .when(k == 0, F.lit(0.0)).otherwise(bound)
 
 
+def wilson_lower(trials, successes) -> Column:
+    """Lower end of the 95% Wilson score interval; trials first.
+
+    K = ceil(successes), N = max(ceil(trials), K), p = K / N, after rounding both
+    to 9 decimals. Zero successes give exactly 0. A NULL input gives NULL.
+    """
+    return wilson_whole(whole_count(trials).cast("double"), whole_count(successes).cast("double"))
+
+
 WILSON_SQL_BODY = (
     "CASE WHEN k IS NULL OR n IS NULL THEN CAST(NULL AS DOUBLE) "
     "WHEN ceil(round(k, 9)) = 0 THEN 0.0D ELSE "

@@ -16,13 +16,16 @@ splits skewed partitions of the sort-merge joins otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinis.functions.scoring import wilson_lower
+from affinis.functions.scoring import whole_count, wilson_lower, wilson_whole
+
+MAX_BROADCAST_FEATURES = 2_000_000
 
 STAT_COLUMNS = ("user_id", "facet", "feature", "click_weight", "inview_weight",
-                "user_clicks", "feature_clicks", "feature_inviews", "cohort_clicks")
+                "user_clicks", "feature_clicks", "feature_inviews", "cohort_clicks",
+                "cohort_rate", "view_rate")
 
 
 def interaction_features(interactions: DataFrame, features: DataFrame) -> DataFrame:
@@ -48,36 +51,78 @@ def user_click_totals(weights: DataFrame) -> DataFrame:
 
 
 def feature_totals(weights_with_user: DataFrame) -> DataFrame:
-    """C[f], V[f] and T[f] per (facet, feature) in one aggregate."""
-    return weights_with_user.groupBy("facet", "feature").agg(
+    """C[f], V[f] and T[f] per (facet, feature) in one aggregate, with the
+    feature-level Wilson bounds W(T[f], C[f]) (``cohort_rate``) and
+    W(V[f], C[f]) (``view_rate``, missing clicks as 0), computed once per
+    feature instead of once per user."""
+    totals = weights_with_user.groupBy("facet", "feature").agg(
         F.sum("click_weight").alias("feature_clicks"),
         F.sum("inview_weight").alias("feature_inviews"),
         F.sum(F.when(F.col("click_weight") > 0, F.col("user_clicks"))).alias("cohort_clicks"))
+    return totals.withColumn("cohort_rate", wilson_lower("cohort_clicks", "feature_clicks")) \
+        .withColumn("view_rate", wilson_lower("feature_inviews", F.coalesce(F.col("feature_clicks"), F.lit(0.0))))
+
 
+def with_user_totals(weights: DataFrame) -> DataFrame:
+    """Attach C[u] to every (user, facet, feature) row.
+
+    A window sum per (user, facet) over the aggregated weights: one window
+    partition holds one user's distinct features of one facet, which the item
+    catalogue bounds however many events the user has. A join back of
+    separately aggregated totals would make Spark recompute the weights (column
+    pruning gives the two branches different plans, so no exchange is reused).
+    """
+    per_user = Window.partitionBy("user_id", "facet")
+    return weights.withColumn(
+        "user_clicks", F.sum(F.when(F.col("click_weight") > 0, F.col("click_weight"))).over(per_user))
 
-def interest_stats(interactions: DataFrame, features: DataFrame) -> DataFrame:
-    """All statistics lined up on each (user, facet, feature) with any weight."""
-    weights = user_feature_weights(interaction_features(interactions, features))
-    with_user = weights.join(user_click_totals(weights), ["user_id", "facet"], "left")
-    return with_user.join(feature_totals(with_user), ["facet", "feature"]).select(*STAT_COLUMNS)
+
+def interest_stats(interactions: DataFrame, features: DataFrame, materialize=None) -> DataFrame:
+    """All statistics lined up on each (user, facet, feature) with any weight.
+
+    Shuffles: the weight aggregate, the per-user window, the partial-then-final
+    feature aggregate, and the join back on (facet, feature), which AQE turns
+    into a broadcast when the feature totals are small and splits on hot
+    features otherwise. The per-user weights feed both the feature aggregate
+    and the join; ``materialize`` (e.g. writing them as a table and reading it
+    back) makes both read one computed copy instead of recomputing the join
+    and aggregates for each branch.
+    """
+    weights = with_user_totals(user_feature_weights(interaction_features(interactions, features)))
+    totals = feature_totals(weights)
+    if materialize is not None:
+        weights = materialize(weights)
+        totals = feature_totals(weights)
+        # The totals have one row per feature. Counted over the written weights,
+        # they are broadcast when small; otherwise both sides shuffle on the
+        # feature and AQE splits hot features. (Left to itself, AQE may judge
+        # the big side small from its compressed file size and broadcast that.)
+        if totals.count() <= MAX_BROADCAST_FEATURES:
+            totals = F.broadcast(totals)
+    return weights.join(totals, ["facet", "feature"]).select(*STAT_COLUMNS)
+
+
+def whole_counts(stats: DataFrame) -> DataFrame:
+    """Add the rounded-up whole counts the per-row Wilson bounds take, once per row."""
+    return (stats.withColumn("_k_click", whole_count("click_weight").cast("double"))
+            .withColumn("_n_user", whole_count("user_clicks").cast("double"))
+            .withColumn("_n_view", whole_count("inview_weight").cast("double")))
 
 
 def cs_score() -> F.Column:
     """CS = W(C[u], C[u,f]) / W(T[f], C[f]): lift of u's click share over the cohort's."""
-    return F.try_divide(wilson_lower("user_clicks", "click_weight"),
-                        wilson_lower("cohort_clicks", "feature_clicks"))
+    return F.try_divide(wilson_whole("_n_user", "_k_click"), F.col("cohort_rate"))
 
 
 def ck_score() -> F.Column:
     """CK = W(V[u,f], C[u,f]) / W(V[f], C[f]): lift of u's click-through over the global rate."""
-    return F.try_divide(wilson_lower("inview_weight", "click_weight"),
-                        wilson_lower("feature_inviews", "feature_clicks"))
+    return F.try_divide(wilson_whole("_n_view", "_k_click"), F.col("view_rate"))
 
 
 def ck_smooth_score() -> F.Column:
     """((C[u,f] + 0.1) / V[u,f]) / W(V[f], C[f]); missing clicks count 0; 0 when W is 0."""
     clicks = F.coalesce(F.col("click_weight"), F.lit(0.0))
-    divisor = wilson_lower("feature_inviews", F.coalesce(F.col("feature_clicks"), F.lit(0.0)))
+    divisor = F.col("view_rate")
     raw = F.try_divide(F.try_divide(clicks + 0.1, F.col("inview_weight")), divisor)
     return F.when(divisor == 0, F.lit(0.0)).otherwise(F.coalesce(raw, F.lit(0.0)))
 
@@ -93,7 +138,7 @@ def cs_smooth_score() -> F.Column:
 def ck_prior_score(prior: str = "prior_avg") -> F.Column:
     """W(V[u,f], C[u,f] + avg[f]) / W(V[f], C[f]); missing clicks and priors count 0."""
     clicks = F.coalesce(F.col("click_weight"), F.lit(0.0)) + F.coalesce(F.col(prior), F.lit(0.0))
-    divisor = wilson_lower("feature_inviews", F.coalesce(F.col("feature_clicks"), F.lit(0.0)))
+    divisor = F.col("view_rate")
     raw = F.try_divide(wilson_lower("inview_weight", clicks), divisor)
     return F.when(divisor == 0, F.lit(0.0)).otherwise(F.coalesce(raw, F.lit(0.0)))
 
@@ -118,7 +163,7 @@ METRICS = {
 def score(stats: DataFrame, metric: str) -> DataFrame:
     """(user_id, facet, feature, score) for the rows a metric is defined on."""
     cond, expr = METRICS[metric]
-    return stats.where(cond()).select("user_id", "facet", "feature", expr().alias("score"))
+    return whole_counts(stats.where(cond())).select("user_id", "facet", "feature", expr().alias("score"))
 
 
 def scores_long(stats: DataFrame, metrics: dict[str, str]) -> DataFrame:
@@ -132,7 +177,7 @@ def scores_long(stats: DataFrame, metrics: dict[str, str]) -> DataFrame:
     for label, name in metrics.items():
         cond, expr = METRICS[name]
         entries.append(F.when(cond(), F.struct(F.lit(label).alias("metric"), expr().alias("score"))))
-    return (stats.select("user_id", "facet", "feature",
-                         F.explode(F.array_compact(F.array(*entries))).alias("m"))
+    return (whole_counts(stats).select("user_id", "facet", "feature",
+                                       F.explode(F.array_compact(F.array(*entries))).alias("m"))
             .select("user_id", "facet", F.col("m.metric").alias("metric"), "feature",
                     F.col("m.score").alias("score")))

@@ -54,11 +54,16 @@ TAG_SMOOTH = ProfilePreset("tag_smooth", (fc.Facet("tag", "array", "tag"),),
 
 # ---------------------------------------------------------------- building blocks
 
+def written(spark: SparkSession, name: str):
+    """A materializer: write a DataFrame as a table under the work folder and read it back."""
+    return lambda df: stage(df, work_dir(spark, name))
+
+
 def profile_entries(events: DataFrame, items: DataFrame, preset: ProfilePreset,
-                    as_of_ms: int = AS_OF_MS) -> DataFrame:
+                    as_of_ms: int = AS_OF_MS, materialize=None) -> DataFrame:
     """(user_id, token, value) of every profile: capped score tokens and view counts."""
     interactions = ia.dedup_interactions(events, as_of_ms)
-    stats = sc.interest_stats(interactions, fc.item_features(items, preset.facets))
+    stats = sc.interest_stats(interactions, fc.item_features(items, preset.facets), materialize)
     kept = rk.capped_only(sc.scores_long(stats, preset.metrics), preset.caps)
     return pr.profile_entries(pr.score_tokens(kept), ia.distinct_item_counts(interactions))
 
@@ -80,7 +85,9 @@ def run_profile_job(feed: DataFrame, items: DataFrame, preset: ProfilePreset, ou
                      f"{out_dir}/rejected/feed_events")
     write_quarantine(items_parsed.where(F.col("corrupt").isNotNull()).select("corrupt"),
                      f"{out_dir}/rejected/content_items")
-    entries = stage(profile_entries(valid_events(feed_parsed), items_with_id(items_parsed), preset, as_of_ms),
+    weights_table = f"{out_dir}/staging/user_feature_weights"
+    entries = stage(profile_entries(valid_events(feed_parsed), items_with_id(items_parsed), preset, as_of_ms,
+                                    lambda df: stage(df, weights_table)),
                     f"{out_dir}/entries")
     write_text(pr.profile_lines(entries), f"{out_dir}/profile", files or preset.files)
     return entries
@@ -99,7 +106,8 @@ def _interactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stats(spark: SparkSession, root: str, facets=fc.NEWS_FACETS) -> DataFrame:
-    return sc.interest_stats(_interactions(spark, root), fc.item_features(_items(spark, root), facets))
+    return sc.interest_stats(_interactions(spark, root), fc.item_features(_items(spark, root), facets),
+                             written(spark, "user_feature_weights"))
 
 
 def _weights(spark: SparkSession, root: str) -> DataFrame:
@@ -209,8 +217,7 @@ def feature_total(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_total(spark: SparkSession, root: str) -> DataFrame:
     """T[f]: click weight of the users who clicked each feature."""
-    w = _weights(spark, root)
-    with_user = w.join(sc.user_click_totals(w), ["user_id", "facet"], "left")
+    with_user = sc.with_user_totals(_weights(spark, root))
     return (sc.feature_totals(with_user).where(F.col("feature_clicks") > 0)
             .select("facet", "feature", F.col("cohort_clicks").alias("cohort_total")))
 
@@ -269,7 +276,7 @@ def score_ck_prior(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_wide(spark: SparkSession, root: str) -> DataFrame:
     """CS, CK and smoothed CS side by side where all three exist."""
-    s = _stats(spark, root).where((F.col("click_weight") > 0) & (F.col("inview_weight") > 0))
+    s = sc.whole_counts(_stats(spark, root).where((F.col("click_weight") > 0) & (F.col("inview_weight") > 0)))
     return s.select("user_id", "facet", "feature", sc.cs_score().alias("cs"),
                     sc.ck_score().alias("ck"), sc.cs_smooth_score().alias("cs_smooth"))
 
@@ -293,7 +300,8 @@ def feature_key_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _news_entries(spark: SparkSession, root: str) -> DataFrame:
-    return profile_entries(_events(spark, root), _items(spark, root), NEWS)
+    return profile_entries(_events(spark, root), _items(spark, root), NEWS,
+                           materialize=written(spark, "user_feature_weights"))
 
 
 def profile_assemble(spark: SparkSession, root: str) -> DataFrame:
