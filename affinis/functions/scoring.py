@@ -37,15 +37,15 @@ def whole_count(x) -> Column:
 def wilson_whole(n, k) -> Column:
     """Wilson lower bound for whole-number trials ``n`` and successes ``k``
     (already passed through ``whole_count``); N = max(n, k)."""
-    k = _col(k)
-    n = F.greatest(_col(n), k)
+    k, trials = _col(k), _col(n)
+    n = F.greatest(trials, k)
     z2 = WILSON_Z * WILSON_Z
     p = F.try_divide(k, n)
     centre = p + F.try_divide(F.lit(z2), 2.0 * n)
     spread = F.lit(WILSON_Z) * F.sqrt(
         F.try_divide(p * (1.0 - p), n) + F.try_divide(F.lit(z2), 4.0 * n * n))
     bound = F.try_divide(centre - spread, 1.0 + F.try_divide(F.lit(z2), n))
-    return F.when(k.isNull() | n.isNull(), F.lit(None).cast("double")) \
+    return F.when(k.isNull() | trials.isNull(), F.lit(None).cast("double")) \
         .when(k == 0, F.lit(0.0)).otherwise(bound)
 
 
