@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinis.functions.keys import parse_profile_key
+from affinis.functions.keys import parse_profile_key, profile_key
 from affinis.functions.scoring import wilson_lower
 from affinis.operators import facets as fc
 from affinis.operators import interactions as ia
@@ -327,6 +327,26 @@ def feature_key_parse(spark: SparkSession, root: str) -> DataFrame:
                         parts["metric"].alias("metric"), "avg", "pday")
 
 
+def build_feature_prior(events: DataFrame, items: DataFrame, as_of_ms: int, pday: str,
+                        materialize=None) -> DataFrame:
+    """Per-feature average CK of a run as of ``as_of_ms``: the daily prior table
+    (target = <facet>_<feature>_ck, avg, pday) that smoothed scores of the next
+    day read. Only events up to the as-of instant are seen."""
+    seen = events.where(F.col("ts_ms") <= as_of_ms)
+    stats = sc.interest_stats(ia.dedup_interactions(seen, as_of_ms), fc.item_features(items, fc.NEWS_FACETS),
+                              materialize)
+    ck = sc.score(stats, "ck")
+    return (ck.groupBy("facet", "feature").agg(F.avg("score").alias("avg"))
+            .select(profile_key("facet", "feature", F.lit("ck")).alias("target"), "avg",
+                    F.lit(pday).alias("pday")))
+
+
+def feature_prior_build(spark: SparkSession, root: str) -> DataFrame:
+    """The prior table for the as-of day, built from a run as of the day before."""
+    return build_feature_prior(_events(spark, root), _items(spark, root), AS_OF_MS - 86_400_000, PRIOR_DAY,
+                               written(spark, "prior_weights"))
+
+
 def news_profile(spark: SparkSession, root: str) -> DataFrame:
     """The daily news profile job; returns its written entries."""
     return _run_job(spark, root, NEWS)
