@@ -242,3 +242,62 @@ SELECT target,
             THEN regexp_extract(target, '^([^_]*)_(.*)_(cs_smooth|cs|ck)$', 3) END AS metric,
        avg, pday
 FROM feature_prior"""
+
+_VIDEO_FEATURES_CTE = """
+feat AS (
+  SELECT DISTINCT id AS item_id, facet, feature FROM (
+    SELECT id, 'tag' AS facet, unnest(tag) AS feature FROM it
+    UNION ALL SELECT id, 'outertag', unnest(outertag) FROM it
+    UNION ALL SELECT id, 'outercate', unnest(outercate) FROM it
+    UNION ALL SELECT id, 'from', pub FROM it
+  ) WHERE feature IS NOT NULL
+)"""
+
+_T1000_FEATURES_CTE = """
+feat AS (
+  SELECT DISTINCT id AS item_id, 't1000' AS facet, feature FROM (SELECT id, unnest(t1000) AS feature FROM it)
+  WHERE feature IS NOT NULL
+)"""
+
+_TAG_FEATURES_CTE = """
+feat AS (
+  SELECT DISTINCT id AS item_id, 'tag' AS facet, feature FROM (SELECT id, unnest(tag) AS feature FROM it)
+  WHERE feature IS NOT NULL
+)"""
+
+_PV_TOKENS = """
+UNION ALL
+SELECT user_id, 'click_pv_stat', count(DISTINCT item_id) FROM valid WHERE kind = 'click' GROUP BY user_id
+UNION ALL
+SELECT user_id, 'inview_pv_stat', count(DISTINCT item_id) FROM valid WHERE kind = 'inview' GROUP BY user_id"""
+
+
+def _profile_sql(features_cte: str, metrics: dict, caps: str) -> str:
+    parts = []
+    for label, (expr, cond) in metrics.items():
+        parts.append(f"SELECT user_id, facet, '{label}' AS metric, feature, {expr} AS score FROM stats WHERE {cond}")
+    scores = "\nUNION ALL\n".join(parts)
+    head = ("WITH " + VALID_EVENTS_CTE + "," + _DEDUP_CTE + "," + ITEMS_CTE + "," + features_cte + ","
+            + _STATS_CTES)
+    return head + f""",
+scores AS ({scores}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, facet, metric ORDER BY score DESC, feature) AS rank
+  FROM scores
+),
+capped AS (SELECT * FROM ranked WHERE rank <= CASE facet {caps} ELSE 2147483647 END)
+SELECT user_id, facet || '_' || replace(feature, '"', '') || '_' || metric AS token, max(score) AS value
+FROM capped GROUP BY 1, 2""" + _PV_TOKENS
+
+
+NEWS_PROFILE_SMOOTH_SQL = _profile_sql(
+    _NEWS_FEATURES_CTE, {"cs": (_CS, "c_uf > 0"), "ck": (_CK_SMOOTH, "v_uf > 0")},
+    "WHEN 'tag' THEN 500 WHEN 'from' THEN 100 WHEN 'categoryDfrom' THEN 200")
+VIDEO_PROFILE_SQL = _profile_sql(
+    _VIDEO_FEATURES_CTE, {"cs": (_CS, "c_uf > 0"), "ck": (_CK, "c_uf > 0 AND v_uf > 0")},
+    "WHEN 'tag' THEN 300 WHEN 'outertag' THEN 300 WHEN 'outercate' THEN 30 WHEN 'from' THEN 100")
+TOPIC_PROFILE_SQL = _profile_sql(
+    _T1000_FEATURES_CTE, {"cs": (_CS, "c_uf > 0"), "ck": (_CK, "c_uf > 0 AND v_uf > 0")},
+    "WHEN 't1000' THEN 500")
+TAG_SMOOTH_PROFILE_SQL = _profile_sql(
+    _TAG_FEATURES_CTE, {"cs_smooth": (_CS_SMOOTH, "c_uf > 0")}, "WHEN 'tag' THEN 300")

@@ -51,5 +51,19 @@ def test_against_sql_odd(spark, odd, name):
     compare_with_sql(getattr(P, name)(spark, odd), CASES[name], odd)
 
 
-def test_news_profile_job(spark, sf001):
-    compare_with_sql(P.news_profile(spark, sf001), S.NEWS_PROFILE_SQL, sf001)
+PROFILES = {
+    "news_profile": S.NEWS_PROFILE_SQL,
+    "news_profile_smooth": S.NEWS_PROFILE_SMOOTH_SQL,
+    "video_profile": S.VIDEO_PROFILE_SQL,
+    "topic_profile": S.TOPIC_PROFILE_SQL,
+    "tag_smooth_profile": S.TAG_SMOOTH_PROFILE_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(PROFILES))
+def test_profile_jobs(spark, sf001, name):
+    compare_with_sql(getattr(P, name)(spark, sf001), PROFILES[name], sf001)
+
+
+def test_news_profile_odd(spark, odd):
+    compare_with_sql(P.news_profile(spark, odd), S.NEWS_PROFILE_SQL, odd)
