@@ -39,7 +39,8 @@ def word_count(df: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("word").agg(F.count("*").alias("count")))
 
 
-def rank_by_count(counts: DataFrame, k: int | None = None, label: str = "word") -> DataFrame:
+def rank_by_count(counts: DataFrame, k: int | None = None, label: str = "word",
+                  materialize=None) -> DataFrame:
     """Add ``rank`` by count descending, ties by ``label``; keep the top ``k`` if given.
 
     With ``k`` this plans as a TakeOrderedAndProject (a per-task top-k heap);
@@ -50,20 +51,24 @@ def rank_by_count(counts: DataFrame, k: int | None = None, label: str = "word")
         top = ordered.limit(k)
         return top.withColumn("rank", F.row_number().over(
             Window.orderBy(F.desc("count"), F.asc(label))).cast("int"))
-    return ordered_positions(ordered).withColumn("rank", F.col("pos").cast("int")).drop("pos")
+    return ordered_positions(ordered, materialize).withColumn("rank", F.col("pos").cast("int")).drop("pos")
 
 
-def ordered_positions(ordered: DataFrame) -> DataFrame:
+def ordered_positions(ordered: DataFrame, materialize=None) -> DataFrame:
     """Add ``pos`` (1-based) to a globally sorted DataFrame.
 
     A range-partitioned sort leaves partition i holding keys before partition
     i + 1. Each row's monotonically increasing id encodes (partition, row within
     it); a prefix sum over the per-partition counts (one row per partition,
     broadcast) turns that into a global position without moving the data.
+    ``materialize`` (writing the tagged rows as a table) guarantees that the
+    counts and the rows come from one evaluation of the sort.
     """
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    if materialize is not None:
+        tagged = materialize(tagged)
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))

@@ -14,8 +14,8 @@ def _store(spark, root):
 
 
 def write_cells(cells: DataFrame, path: str) -> DataFrame:
-    """Write a cell table, clustered by row key, and read it back."""
-    cells.repartition("row_key").sortWithinPartitions(*ce.CELL_KEY).write.mode("overwrite").parquet(path)
+    """Write a cell table clustered by row key (AQE splits an oversized key) and read it back."""
+    cells.hint("rebalance", "row_key").sortWithinPartitions(*ce.CELL_KEY).write.mode("overwrite").parquet(path)
     return cells.sparkSession.read.parquet(path)
 
 

@@ -34,7 +34,8 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
 def run_word_count(texts: DataFrame, out_dir: str, text: str = "text") -> DataFrame:
     """Batch word count: rank by count descending then word, write
     ``word<TAB>count`` lines in rank order (range-partitioned part files)."""
-    ranked = stage(rel.rank_by_count(rel.word_count(texts, text)), f"{out_dir}/counts")
+    ranked = stage(rel.rank_by_count(rel.word_count(texts, text),
+                                     materialize=lambda df: stage(df, f"{out_dir}/sorted")), f"{out_dir}/counts")
     lines = ranked.orderBy("rank").select(
         F.concat(F.col("word"), F.lit("\t"), F.col("count").cast("string")).alias("value"))
     write_text(lines, f"{out_dir}/lines")
