@@ -63,26 +63,31 @@ def decode(event):
     return out
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, sf001, odd):
+    return sf001 if request.param == "sf0.01" else odd
+
+
 @pytest.fixture(scope="module")
-def raw(spark, sf001):
-    return [(r.dt, r.line) for r in read_table(spark, sf001, "device_log").collect()]
+def raw(spark, folder):
+    return [(r.dt, r.line) for r in read_table(spark, folder, "device_log").collect()]
 
 
-def test_fragments(spark, sf001, raw):
+def test_fragments(spark, folder, raw):
     want = Counter((dt, line, i, "event" if f.startswith(EVENT) else "header", f)
                    for dt, line in raw for i, f in enumerate(fragments(dt, line)))
-    got = Counter(tuple(r) for r in D.devlog_fragments(spark, sf001).collect())
+    got = Counter(tuple(r) for r in D.devlog_fragments(spark, folder).collect())
     assert got == want
 
 
-def test_attach_header(spark, sf001, raw):
+def test_attach_header(spark, folder, raw):
     want = Counter((dt, line, i, p, e) for dt, line in raw for i, (p, e) in enumerate(events(dt, line))
                    if p is not None)
-    got = Counter(tuple(r) for r in D.devlog_attach_header(spark, sf001).collect())
+    got = Counter(tuple(r) for r in D.devlog_attach_header(spark, folder).collect())
     assert got == want
 
 
-def test_header_map(spark, sf001, raw):
+def test_header_map(spark, folder, raw):
     want = Counter()
     for dt, line in raw:
         for f in fragments(dt, line):
@@ -90,24 +95,24 @@ def test_header_map(spark, sf001, raw):
                 m = prop_map(f.split("data=", 1)[0])
                 want[(dt, tuple(sorted(m.items())), m.get("clienttype"), m.get("macline"), m.get("version"))] += 1
     got = Counter((r.dt, tuple(sorted(r.props.items())), r.client_type, r.mac_line, r.version)
-                  for r in D.devlog_header_map(spark, sf001).collect())
+                  for r in D.devlog_header_map(spark, folder).collect())
     assert got == want
 
 
-def test_decode_and_etl(spark, sf001, raw):
+def test_decode_and_etl(spark, folder, raw):
     cols = ("package_name", "start_time", "end_time", "origin", "program_name", "total_duration", "duration")
     want = Counter()
     for dt, line in raw:
         for _, e in events(dt, line):
             d = decode(e)
             want[(dt,) + tuple(d[c] for c in cols)] += 1
-    got = Counter(tuple(r) for r in D.devlog_decode(spark, sf001).select("dt", *cols).collect())
+    got = Counter(tuple(r) for r in D.devlog_decode(spark, folder).select("dt", *cols).collect())
     assert got == want
-    etl = D.device_log_etl(spark, sf001)
+    etl = D.device_log_etl(spark, folder)
     assert etl.count() == sum(want.values())
 
 
-def test_program_views(spark, sf001, raw):
+def test_program_views(spark, folder, raw):
     views, secs = Counter(), {}
     for dt, line in raw:
         for _, e in events(dt, line):
@@ -119,7 +124,7 @@ def test_program_views(spark, sf001, raw):
                 dur = d["duration"]
                 if dur is not None and re.fullmatch(r"-?[0-9]+", dur):
                     secs[key] = secs.get(key, 0) + int(dur)
-    got = {(r.dt, r.program_name): (r.views, r.watched_seconds) for r in D.devlog_program_views(spark, sf001).collect()}
+    got = {(r.dt, r.program_name): (r.views, r.watched_seconds) for r in D.devlog_program_views(spark, folder).collect()}
     assert got == {k: (v, secs.get(k)) for k, v in views.items()}
 
 

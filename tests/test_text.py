@@ -17,9 +17,14 @@ def tokens(text):
     return parts
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, sf001, odd):
+    return sf001 if request.param == "sf0.01" else odd
+
+
 @pytest.fixture(scope="module")
-def messages(spark, sf001):
-    return read_table(spark, sf001, "topic_messages").collect()
+def messages(spark, folder):
+    return read_table(spark, folder, "topic_messages").collect()
 
 
 def test_split_rules(spark):
@@ -29,25 +34,25 @@ def test_split_rules(spark):
     assert got == [["a", "", "b"], [""], [], ["", "x"], None]
 
 
-def test_tokenize(spark, sf001, messages):
+def test_tokenize(spark, folder, messages):
     want = Counter()
     for m in messages:
         for i, tok in enumerate(tokens(bytes(m.value).decode("utf-8", errors="replace"))):
             want[(m.topic, m.partition, m.offset, i, tok)] += 1
-    got = Counter(tuple(r) for r in T.tokenize(spark, sf001).collect())
+    got = Counter(tuple(r) for r in T.tokenize(spark, folder).collect())
     assert got == want
 
 
-def test_word_count_and_job(spark, sf001, messages):
+def test_word_count_and_job(spark, folder, messages):
     want = Counter(t for m in messages for t in tokens(bytes(m.value).decode("utf-8", errors="replace")))
-    got = {r.word: r["count"] for r in T.word_count(spark, sf001).collect()}
+    got = {r.word: r["count"] for r in T.word_count(spark, folder).collect()}
     assert got == dict(want)
-    ranked = T.word_count_job(spark, sf001).collect()
+    ranked = T.word_count_job(spark, folder).collect()
     order = sorted(want.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
     assert [(r.word, r["count"]) for r in sorted(ranked, key=lambda r: r.rank)] == order
 
 
-def test_kafka_time_range(spark, sf001, messages):
+def test_kafka_time_range(spark, folder, messages):
     start = T.AS_OF_MS - 3 * 86_400_000
     want = set()
     for p in {m.partition for m in messages if m.topic == "feed_click"}:
@@ -57,5 +62,5 @@ def test_kafka_time_range(spark, sf001, messages):
             first = min(hits)
             want |= {(m.partition, m.offset, bytes(m.value).decode("utf-8", errors="replace"))
                      for m in rows if m.offset >= first}
-    got = {tuple(r) for r in T.kafka_time_range(spark, sf001).collect()}
+    got = {tuple(r) for r in T.kafka_time_range(spark, folder).collect()}
     assert got == want
