@@ -95,7 +95,7 @@ def interest_stats(interactions: DataFrame, features: DataFrame, materialize=Non
         totals = feature_totals(weights)
         # The totals have one row per feature. Counted over the written weights,
         # they are broadcast when small; otherwise both sides shuffle on the
-        # feature and AQE splits hot features. (Left to itself, AQE may judge
+        # feature and AQE splits hot features. (Left to itself, AQE may estimate
         # the big side small from its compressed file size and broadcast that.)
         if totals.count() <= MAX_BROADCAST_FEATURES:
             totals = F.broadcast(totals)

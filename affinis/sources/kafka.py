@@ -43,7 +43,9 @@ def records_since(records: DataFrame, topic: str, start_ms: int) -> DataFrame:
     of_topic = records.where(F.col("topic") == topic)
     starts = (of_topic.where(F.unix_millis("timestamp") >= start_ms)
               .groupBy("partition").agg(F.min("offset").alias("start_offset")))
-    return (of_topic.join(starts, "partition")
+    # one row per topic partition: a bounded side, broadcast so that a topic
+    # with few partitions never funnels its records into few join tasks
+    return (of_topic.join(F.broadcast(starts), "partition")
             .where(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
 
 
