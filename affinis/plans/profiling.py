@@ -89,7 +89,7 @@ def run_profile_job(feed: DataFrame, items: DataFrame, preset: ProfilePreset, ou
     entries = stage(profile_entries(valid_events(feed_parsed), items_with_id(items_parsed), preset, as_of_ms,
                                     lambda df: stage(df, weights_table)),
                     f"{out_dir}/entries")
-    write_text(pr.profile_lines(entries), f"{out_dir}/profile", files or preset.files)
+    write_text(pr.profile_lines(entries, files or preset.files), f"{out_dir}/profile")
     return entries
 
 
