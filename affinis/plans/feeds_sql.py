@@ -52,3 +52,21 @@ SQL_OVER_VIEWS_SQL = _V + "," + ITEMS_CTE + """,
 cats AS (SELECT DISTINCT id AS item_id, c AS category FROM it, unnest(it.category) AS u(c) WHERE c IS NOT NULL)
 SELECT c.category, count(DISTINCT v.user_id) AS click_users, count(*) AS clicks
 FROM valid v JOIN cats c ON v.item_id = c.item_id WHERE v.kind = 'click' GROUP BY c.category"""
+
+
+def _item_array(field: str) -> str:
+    return (f"CASE WHEN ok AND json_type(line, '$.{field}') = 'ARRAY' "
+            f"THEN json_extract_string(line, '$.{field}[*]') END AS {field}")
+
+
+ITEM_JSON_TOLERANT_SQL = f"""
+WITH g AS (
+  SELECT line, CASE WHEN trim(line) <> '' AND json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok
+  FROM content_items
+)
+SELECT CASE WHEN ok AND json_type(line, '$.id') NOT IN ('ARRAY', 'OBJECT') THEN json_extract_string(line, '$.id') END AS id,
+       CASE WHEN ok AND json_type(line, '$.from') NOT IN ('ARRAY', 'OBJECT') THEN json_extract_string(line, '$.from') END AS "from",
+       {_item_array('category')}, {_item_array('secondCate')}, {_item_array('tag')},
+       {_item_array('outercate')}, {_item_array('outertag')},
+       CASE WHEN ok THEN NULL ELSE line END AS corrupt
+FROM g"""

@@ -22,3 +22,10 @@ FROM people ORDER BY id, age, name LIMIT 10"""
 GLOBAL_SUM_SQL = _P + "\nSELECT CAST(sum(age) AS BIGINT) AS total_age FROM people"
 DISTINCT_ROWS_SQL = _P + "\nSELECT DISTINCT id, name, age FROM people"
 PERSON_TEXT_TO_JDBC_SQL = PERSON_TYPED_SCAN_SQL
+
+HIVE_LOAD_SQL = """
+WITH p AS (SELECT string_split(line, ' ') AS f FROM person_lines WHERE line <> '')
+SELECT CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS id,
+       f[2] AS name,
+       CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS age
+FROM p"""

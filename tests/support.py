@@ -26,7 +26,7 @@ def _plain(v):
         return tuple(_plain(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _plain(x)) for k, x in v.items()))
-    if v is None or (isinstance(v, float) and np.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
         return None
     return v
 
