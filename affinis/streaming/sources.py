@@ -4,6 +4,7 @@ same shape, and feed log lines from files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from affinis.sources.kafka import decoded, kafka_options
 
@@ -30,6 +31,15 @@ def file_stream(spark: SparkSession, folder: str, schema: str, name_glob: str |
     return reader.parquet(folder)
 
 
+def line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files arriving in ``folder`` (column ``value``), with the
+    arrival time as ``timestamp`` for processing-time windows."""
+    reader = spark.readStream
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.text(folder).withColumn("timestamp", F.current_timestamp())
+
+
 def record_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
                   files_per_trigger: int | None = None) -> DataFrame:
     """Message-queue records stored as Parquet files."""
