@@ -130,3 +130,15 @@ def stream_user_pv(spark: SparkSession, root: str) -> DataFrame:
     apply_defaults(spark)
     lines = src.file_stream(spark, root, src.FEED_SCHEMA, FEED)
     return user_pv_stream(spark, lines, work_dir(spark, "stream_user_pv"))
+
+
+def start_topic_word_count(spark: SparkSession, servers: str, topics, folder: str,
+                           size_s: int = 5, lateness: str = "1 hour", interval: str = "5 seconds"):
+    """The long-running word-count job against a broker: subscribe to ``topics``,
+    count tokens per ``size_s`` window every ``interval``, write each batch's
+    updated windows under ``folder/out`` with state and offsets in
+    ``folder/checkpoint``. Returns the running query."""
+    apply_defaults(spark)
+    texts = src.texts(src.kafka_stream(spark, servers, topics))
+    return runner.start(ct.windowed_counts(texts, size_s, lateness), f"{folder}/checkpoint", "update",
+                        runner.batch_folder_writer(f"{folder}/out"), interval)
