@@ -89,7 +89,9 @@ def run_profile_job(feed: DataFrame, items: DataFrame, preset: ProfilePreset, ou
     entries = stage(profile_entries(valid_events(feed_parsed), items_with_id(items_parsed), preset, as_of_ms,
                                     lambda df: stage(df, weights_table)),
                     f"{out_dir}/entries")
-    write_text(pr.profile_lines(entries, files or preset.files), f"{out_dir}/profile")
+    # the per-user aggregate keeps the session's parallelism; only the final
+    # lines are dealt round-robin into the fixed number of output files
+    write_text(pr.profile_lines(entries), f"{out_dir}/profile", files or preset.files)
     return entries
 
 
