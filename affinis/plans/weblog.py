@@ -94,3 +94,18 @@ def geolocate_counts(spark: SparkSession, located: DataFrame, report_path: str)
         .write.mode("overwrite").text(report_path)
     return (located.where(F.col("range_lo").isNotNull())
             .groupBy("city", "x", "y").agg(F.count("*").alias("requests")))
+
+
+def geo_miss_report(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that found no location, by reason: ``invalid`` address, ``gap``
+    between ranges, ``above`` every range, ``below`` every range."""
+    ranges = ip_ranges(read_table(spark, root, "ip_ranges"))
+    located = wl.locate(wl.request_ips(read_table(spark, root, "request_log")), ranges, ranges.count())
+    first_lo = ranges.agg(F.min("lo")).scalar()
+    last_hi = ranges.agg(F.max("hi")).scalar()
+    reason = (F.when(F.col("ip_long").isNull(), "invalid")
+              .when(F.col("ip_long") > last_hi, "above")
+              .when(F.col("ip_long") < first_lo, "below")
+              .otherwise("gap"))
+    return (located.where(F.col("range_lo").isNull()).select(reason.alias("reason"))
+            .groupBy("reason").agg(F.count("*").alias("requests")))

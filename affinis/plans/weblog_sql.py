@@ -71,3 +71,14 @@ SELECT i.ip, i.ip_long, r.city, r.x, r.y FROM ips i LEFT JOIN ranges r ON i.ip_l
 GEO_COUNTS_SQL = "WITH " + REQUEST_IPS_CTE + "," + RANGES_CTE + """
 SELECT r.city, r.x, r.y, count(*) AS requests FROM ips i JOIN ranges r ON i.ip_long BETWEEN r.lo AND r.hi
 GROUP BY r.city, r.x, r.y"""
+GEO_MISS_REPORT_SQL = "WITH " + REQUEST_IPS_CTE + "," + RANGES_CTE + """,
+bounds AS (SELECT min(lo) AS first_lo, max(hi) AS last_hi FROM ranges),
+misses AS (
+  SELECT i.ip_long FROM ips i LEFT JOIN ranges r ON i.ip_long BETWEEN r.lo AND r.hi WHERE r.lo IS NULL
+)
+SELECT CASE WHEN ip_long IS NULL THEN 'invalid'
+            WHEN ip_long > (SELECT last_hi FROM bounds) THEN 'above'
+            WHEN ip_long < (SELECT first_lo FROM bounds) THEN 'below'
+            ELSE 'gap' END AS reason,
+       count(*) AS requests
+FROM misses GROUP BY 1"""
