@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from affinis.plans import text as T
@@ -11,10 +10,6 @@ from affinis.streaming import queries as Q
 from affinis.streaming.counts import top_k_per_window
 
 
-def _rows(df, *cols):
-    return Counter(tuple(r) for r in df.select(*cols).collect())
-
-
 def test_values_and_union(spark, sf001):
     batch = read_table(spark, sf001, "topic_messages")
     values = Q.stream_kafka_values(spark, sf001)
