@@ -64,8 +64,16 @@ def profile_entries(events: DataFrame, items: DataFrame, preset: ProfilePreset,
     """(user_id, token, value) of every profile: capped score tokens and view counts."""
     interactions = ia.dedup_interactions(events, as_of_ms)
     stats = sc.interest_stats(interactions, fc.item_features(items, preset.facets), materialize)
-    kept = rk.capped_only(sc.scores_long(stats, preset.metrics), preset.caps)
-    return pr.profile_entries(pr.score_tokens(kept), ia.distinct_item_counts(interactions))
+    scores = sc.scores_long(stats, preset.metrics)
+    tokens = _capped_tokens(scores, preset.caps)
+    return pr.profile_entries(tokens, ia.distinct_item_counts(interactions))
+
+
+def _capped_tokens(scores: DataFrame, caps: dict) -> DataFrame:
+    """Tokens of the capped facets (named on the ranking's own partitioning)
+    and of the uncapped facets (named after one shuffle)."""
+    capped = rk.top_n(scores, caps, keep_uncapped=False).drop("rank")
+    return pr.score_tokens(capped).unionByName(pr.score_tokens(rk.uncapped_rest(scores, caps)))
 
 
 def run_profile_job(feed: DataFrame, items: DataFrame, preset: ProfilePreset, out_dir: str,
@@ -123,10 +131,6 @@ def _run_job(spark: SparkSession, root: str, preset: ProfilePreset) -> DataFrame
                            read_table(spark, root, "content_items"), preset, out)
 
 
-def _capped_news_scores(spark: SparkSession, root: str) -> DataFrame:
-    return rk.capped_only(sc.scores_long(_stats(spark, root), NEWS.metrics), NEWS.caps)
-
-
 def _prior(spark: SparkSession, root: str, day: str = PRIOR_DAY) -> DataFrame:
     """(facet, feature, prior_avg) of one day's click-through priors; copies count once."""
     prior = read_table(spark, root, "feature_prior").where(F.col("pday") == day)
@@ -298,7 +302,8 @@ def dislike_overflow(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_key_format(spark: SparkSession, root: str) -> DataFrame:
     """Capped news scores named by their profile key."""
-    return pr.score_tokens(_capped_news_scores(spark, root)).withColumnRenamed("value", "score")
+    scores = sc.scores_long(_stats(spark, root), NEWS.metrics)
+    return _capped_tokens(scores, NEWS.caps).withColumnRenamed("value", "score")
 
 
 def _news_entries(spark: SparkSession, root: str) -> DataFrame:
