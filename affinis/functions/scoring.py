@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Standard normal quantile for a two-sided 95% interval.
 WILSON_Z = 1.959963984540054
 DAY_MS = 86_400_000
+# Weight kept per day of age: an event n days old weighs 0.99 ^ n.
 DEFAULT_DECAY_RATE = 0.99
 
 

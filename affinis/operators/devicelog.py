@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Fragments starting with a package prefix are events; the noise prefixes and
+# fragments of 10 characters or fewer are dropped; header keys by output column.
 EVENT_PREFIXES = ("com", "tv", "net")
 NOISE_PREFIXES = ("deviceProp", "debugInfo")
 MIN_FRAGMENT_CHARS = 11

@@ -29,6 +29,7 @@ AS_OF_MS = 1711929600000
 # The day before as-of, whose feature averages serve as priors.
 PRIOR_DAY = "20240331"
 
+# Features kept per user, facet and metric; facets not listed keep every feature.
 NEWS_CAPS = {"tag": 500, "from": 100, "categoryDfrom": 200}
 VIDEO_CAPS = {"tag": 300, "outertag": 300, "outercate": 30, "from": 100}
 
