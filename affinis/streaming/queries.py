@@ -4,6 +4,11 @@ The message table (and the feed log) is read as a file stream from the folder
 that holds it, run with an ``availableNow`` trigger and a fresh checkpoint, and
 the final result is read back from the sink. Against a broker the same
 pipelines take ``sources.kafka_stream`` as input and a processing-time trigger.
+
+Windowed counts carry a one-hour watermark. Input must arrive roughly in time
+order (as records of a topic do): files that each span the whole period, fed
+one file per batch, would put later batches more than an hour behind the
+watermark and their rows would be dropped as late.
 """
 
 from __future__ import annotations

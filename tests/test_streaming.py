@@ -79,3 +79,23 @@ def test_top_k_ties_by_word(spark):
     df = spark.createDataFrame([(t, "b", 2), (t, "a", 2), (t, "c", 5), (t, "d", 1)],
                                "window_start timestamp, word string, count long")
     assert [(r.rank, r.word) for r in top_k_per_window(df).orderBy("rank").collect()] == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_windowed_count_survives_restart(spark, sf001):
+    import tempfile
+    from affinis.streaming import sources as src
+    folder = tempfile.mkdtemp(prefix="affinis-restart-")
+    # the records arrive in two parts split at the middle of their time span, as
+    # partitions consumed side by side would deliver them
+    records = read_table(spark, sf001, "topic_messages").where(F.col("topic") == "chatter") \
+        .withColumn("_us", F.unix_micros("timestamp"))
+    lo, hi = records.agg(F.min("_us"), F.max("_us")).first()
+    middle = (lo + hi) // 2
+    records = records.withColumn("_first", F.col("_us") < middle).drop("_us")
+    records.where("_first").drop("_first").write.parquet(f"{folder}/source/part=0")
+    texts = src.texts(src.record_stream(spark, f"{folder}/source/part=0"))
+    Q.windowed_count(spark, texts, f"{folder}/job")
+    records.where("NOT _first").drop("_first").write.mode("append").parquet(f"{folder}/source/part=0")
+    texts = src.texts(src.record_stream(spark, f"{folder}/source/part=0"))
+    final = Q.windowed_count(spark, texts, f"{folder}/job")
+    assert _as_counter(final) == _batch_windows(spark, sf001)
