@@ -67,3 +67,16 @@ def test_profile_jobs(spark, sf001, name):
 
 def test_news_profile_odd(spark, odd):
     compare_with_sql(P.news_profile(spark, odd), S.NEWS_PROFILE_SQL, odd)
+
+
+def test_profile_maps_and_json_hold_the_entries(spark, sf001):
+    import json
+    from pyspark.sql import functions as F
+    maps = P.profile_assemble(spark, sf001).select("user_id", F.explode("profile").alias("token", "value"))
+    compare_with_sql(maps, S.NEWS_PROFILE_SQL, sf001)
+    docs = [json.loads(r.json) for r in P.profile_json(spark, sf001).collect()]
+    flat = [(d["deviceId"], k, float(v)) for d in docs for k, v in d.items() if k != "deviceId"]
+    import pandas as pd
+    from support import assert_same, duck
+    assert_same(pd.DataFrame(flat, columns=["user_id", "token", "value"]),
+                duck(sf001).execute(S.NEWS_PROFILE_SQL).df())
