@@ -301,3 +301,14 @@ TOPIC_PROFILE_SQL = _profile_sql(
     "WHEN 't1000' THEN 500")
 TAG_SMOOTH_PROFILE_SQL = _profile_sql(
     _TAG_FEATURES_CTE, {"cs_smooth": (_CS_SMOOTH, "c_uf > 0")}, "WHEN 'tag' THEN 300")
+
+# The prior table of 2024-03-31: CK as of 2024-03-31 00:00 UTC over the events seen by then.
+_PRIOR_AS_OF = "1711843200000"
+FEATURE_PRIOR_BUILD_SQL = (
+    "WITH " + VALID_EVENTS_CTE.replace("AND TRY_CAST(json_extract_string(l, '$.ts') AS BIGINT) IS NOT NULL",
+                                       "AND TRY_CAST(json_extract_string(l, '$.ts') AS BIGINT) IS NOT NULL\n"
+                                       f"    AND TRY_CAST(json_extract_string(l, '$.ts') AS BIGINT) <= {_PRIOR_AS_OF}")
+    + "," + _DEDUP_CTE.replace("1711929600000", _PRIOR_AS_OF) + "," + ITEMS_CTE + "," + _NEWS_FEATURES_CTE
+    + "," + _STATS_CTES
+    + f"\nSELECT facet || '_' || replace(feature, '\"', '') || '_ck' AS target, avg({_CK}) AS avg, "
+    "'20240331' AS pday FROM stats WHERE c_uf > 0 AND v_uf > 0 GROUP BY facet, feature")

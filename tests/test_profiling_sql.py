@@ -37,6 +37,7 @@ CASES = {
     "dislike_overflow": S.DISLIKE_OVERFLOW_SQL,
     "feature_key_format": S.FEATURE_KEY_FORMAT_SQL,
     "feature_key_parse": S.FEATURE_KEY_PARSE_SQL,
+    "feature_prior_build": S.FEATURE_PRIOR_BUILD_SQL,
 }
 
 
