@@ -355,6 +355,16 @@ def feature_prior_build(spark: SparkSession, root: str) -> DataFrame:
                                written(spark, "prior_weights"))
 
 
+def profile_facet_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Health of the daily news profile per facet and metric: users holding at
+    least one kept score, kept scores, and kept scores per such user."""
+    kept = rk.capped_only(sc.scores_long(_stats(spark, root), NEWS.metrics), NEWS.caps)
+    per_user = kept.groupBy("facet", "metric", "user_id").agg(F.count("*").alias("n"))
+    return (per_user.groupBy("facet", "metric")
+            .agg(F.count("*").alias("users"), F.sum("n").alias("scores"))
+            .withColumn("scores_per_user", F.col("scores") / F.col("users")))
+
+
 def news_profile(spark: SparkSession, root: str) -> DataFrame:
     """The daily news profile job; returns its written entries."""
     return _run_job(spark, root, NEWS)

@@ -221,6 +221,9 @@ TOP_N_PER_USER_SQL = (_STATS + "," + _SCORES_CTE + "\nSELECT user_id, facet, met
 DISLIKE_OVERFLOW_SQL = (_STATS + "," + _SCORES_CTE + "\nSELECT user_id, 'dislikeTag' AS facet, metric, "
                         "feature, score, CAST(rank AS INTEGER) AS rank FROM ranked "
                         "WHERE facet = 'tag' AND rank > 500")
+PROFILE_FACET_COVERAGE_SQL = (_STATS + "," + _SCORES_CTE + "\nSELECT facet, metric, "
+                              "count(DISTINCT user_id) AS users, count(*) AS scores, "
+                              "count(*) / count(DISTINCT user_id) AS scores_per_user FROM capped GROUP BY 1, 2")
 FEATURE_KEY_FORMAT_SQL = (_STATS + "," + _SCORES_CTE + "\nSELECT user_id, "
                           "facet || '_' || replace(feature, '\"', '') || '_' || metric AS token, "
                           "max(score) AS score FROM capped GROUP BY 1, 2")

@@ -38,6 +38,7 @@ CASES = {
     "feature_key_format": S.FEATURE_KEY_FORMAT_SQL,
     "feature_key_parse": S.FEATURE_KEY_PARSE_SQL,
     "feature_prior_build": S.FEATURE_PRIOR_BUILD_SQL,
+    "profile_facet_coverage": S.PROFILE_FACET_COVERAGE_SQL,
 }
 
 
