@@ -139,3 +139,18 @@ def test_payload_date_does_not_cut(spark):
     assert [(r.package_name, r.start_time, r.end_time) for r in rows] == [
         ("com.a.b", "2024-03-05 10:00:00", "2024-03-05 11:00:00"), ("tv.player", "s", "e")]
     assert rows[0].client_type == "X" and rows[0].mac_line is None and rows[0].version == "5"
+
+
+def test_etl_rerun_replaces_only_its_day(spark, sf001):
+    from pyspark.sql import functions as F
+    from affinis.operators import devicelog as dl
+    from affinis.session import work_dir
+    path = work_dir(spark, "test_viewing_records")
+    records = dl.viewing_records(read_table(spark, sf001, "device_log"))
+    D.write_viewing_records(records, path)
+    days = sorted(r.dt for r in records.select("dt").distinct().collect())
+    before = {r.dt: r["count"] for r in spark.read.schema(dl.ETL_SCHEMA).parquet(path).groupBy("dt").count().collect()}
+    D.write_viewing_records(records.where(F.col("dt") == days[0]).limit(1), path)
+    after = {r.dt: r["count"] for r in spark.read.schema(dl.ETL_SCHEMA).parquet(path).groupBy("dt").count().collect()}
+    assert after[days[0]] == 1
+    assert {d: n for d, n in after.items() if d != days[0]} == {d: n for d, n in before.items() if d != days[0]}
