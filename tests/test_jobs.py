@@ -156,6 +156,7 @@ def test_ip_range_edges(spark):
 
 
 def test_ipv4_validation(spark):
+    # made-up addresses for the test
     from affinis.functions.net import ipv4_to_long
     vals = ["1.2.3.4", "", "-", "300.1.2.3", "1.2.3", " 1.2.3.4", "a.b.c.d", "255.255.255.255", "+1.2.3.4"]
     df = spark.createDataFrame([(v,) for v in vals], "ip string")
