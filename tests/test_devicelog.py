@@ -154,3 +154,10 @@ def test_etl_rerun_replaces_only_its_day(spark, sf001):
     after = {r.dt: r["count"] for r in spark.read.schema(dl.ETL_SCHEMA).parquet(path).groupBy("dt").count().collect()}
     assert after[days[0]] == 1
     assert {d: n for d, n in after.items() if d != days[0]} == {d: n for d, n in before.items() if d != days[0]}
+
+
+@pytest.mark.parametrize("name", ["devlog_fragments", "devlog_decode", "devlog_program_views"])
+def test_against_sql(spark, folder, name):
+    from affinis.plans import devicelog_sql
+    from support import compare_with_sql
+    compare_with_sql(getattr(D, name)(spark, folder), getattr(devicelog_sql, name.upper() + "_SQL"), folder)
