@@ -156,7 +156,8 @@ def test_etl_rerun_replaces_only_its_day(spark, sf001):
     assert {d: n for d, n in after.items() if d != days[0]} == {d: n for d, n in before.items() if d != days[0]}
 
 
-@pytest.mark.parametrize("name", ["devlog_fragments", "devlog_decode", "devlog_program_views"])
+@pytest.mark.parametrize("name", ["devlog_fragments", "devlog_decode", "devlog_program_views",
+                                  "devlog_attach_header", "device_log_etl"])
 def test_against_sql(spark, folder, name):
     from affinis.plans import devicelog_sql
     from support import compare_with_sql
