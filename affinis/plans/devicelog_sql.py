@@ -129,3 +129,26 @@ SELECT CASE WHEN regexp_matches(f1, '^1=[0-9]{{4}}-') THEN v1 WHEN f1 = '1=null'
        {_prop('clienttype')} AS client_type, {_prop('macline')} AS mac_line, {_prop('version')} AS version,
        dt, package_name
 FROM etl_fields""")
+
+DEVLOG_HEADER_MAP_SQL = ("WITH " + FRAGMENTS_CTE + """,
+headers AS (
+  SELECT dt, CASE WHEN strpos(fragment, 'data=') > 0 THEN substr(fragment, 1, strpos(fragment, 'data=') - 1)
+                  ELSE fragment END AS props
+  FROM typed WHERE NOT is_event
+),
+pairs AS (
+  SELECT dt, list_filter(list_transform(string_split(props, '&'),
+           lambda p: struct_pack(k := split_part(p, '=', 1),
+                                 v := CASE WHEN strpos(p, '=') > 0 THEN nullif(split_part(p, '=', 2), '') END)),
+           lambda kv: kv.k <> '') AS kv
+  FROM headers
+),
+last_wins AS (
+  SELECT dt, list_filter(kv, lambda x, i: NOT list_contains(list_transform(kv[i + 1:], lambda y: y.k), x.k)) AS kv
+  FROM pairs
+)
+SELECT dt, map_from_entries(kv) AS props,
+       map_extract(map_from_entries(kv), 'clienttype')[1] AS client_type,
+       map_extract(map_from_entries(kv), 'macline')[1] AS mac_line,
+       map_extract(map_from_entries(kv), 'version')[1] AS version
+FROM last_wins""")

@@ -157,7 +157,7 @@ def test_etl_rerun_replaces_only_its_day(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["devlog_fragments", "devlog_decode", "devlog_program_views",
-                                  "devlog_attach_header", "device_log_etl"])
+                                  "devlog_attach_header", "device_log_etl", "devlog_header_map"])
 def test_against_sql(spark, folder, name):
     from affinis.plans import devicelog_sql
     from support import compare_with_sql
