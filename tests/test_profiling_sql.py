@@ -82,3 +82,9 @@ def test_profile_maps_and_json_hold_the_entries(spark, sf001):
     from support import assert_same, duck
     assert_same(pd.DataFrame(flat, columns=["user_id", "token", "value"]),
                 duck(sf001).execute(S.NEWS_PROFILE_SQL).df())
+
+
+def test_tag_cap_binds_at_sf01(spark, data_dir):
+    import os
+    root = os.path.join(data_dir, "sf0.1")
+    compare_with_sql(P.dislike_overflow(spark, root), S.DISLIKE_OVERFLOW_SQL, root)
