@@ -315,3 +315,20 @@ FEATURE_PRIOR_BUILD_SQL = (
     + "," + _STATS_CTES
     + f"\nSELECT facet || '_' || replace(feature, '\"', '') || '_ck' AS target, avg({_CK}) AS avg, "
     "'20240331' AS pday FROM stats WHERE c_uf > 0 AND v_uf > 0 GROUP BY facet, feature")
+
+
+def _news_profile_as_of(as_of: str) -> str:
+    """The news profile entries of a run as of ``as_of`` that sees only events up to it."""
+    return (NEWS_PROFILE_SQL
+            .replace("AND TRY_CAST(json_extract_string(l, '$.ts') AS BIGINT) IS NOT NULL",
+                     "AND TRY_CAST(json_extract_string(l, '$.ts') AS BIGINT) IS NOT NULL\n"
+                     f"    AND TRY_CAST(json_extract_string(l, '$.ts') AS BIGINT) <= {as_of}")
+            .replace("1711929600000", as_of))
+
+
+PROFILE_DAY_OVER_DAY_SQL = (
+    "WITH prev AS (" + _news_profile_as_of(_PRIOR_AS_OF) + "),\n"
+    "cur AS (" + _news_profile_as_of("1711929600000") + ")\n"
+    "SELECT coalesce(p.user_id, c.user_id) AS user_id, coalesce(p.token, c.token) AS token, "
+    "p.value AS previous, c.value AS current, c.value - p.value AS change "
+    "FROM prev p FULL OUTER JOIN cur c ON p.user_id = c.user_id AND p.token = c.token")

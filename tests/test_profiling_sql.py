@@ -39,6 +39,7 @@ CASES = {
     "feature_key_parse": S.FEATURE_KEY_PARSE_SQL,
     "feature_prior_build": S.FEATURE_PRIOR_BUILD_SQL,
     "profile_facet_coverage": S.PROFILE_FACET_COVERAGE_SQL,
+    "profile_day_over_day": S.PROFILE_DAY_OVER_DAY_SQL,
 }
 
 
