@@ -92,3 +92,22 @@ def locate(ips: DataFrame, ranges: DataFrame, range_count: int | None = None) ->
     cond = (keyed["_bucket"] == buckets["bucket"]) & keyed["ip_long"].between(buckets["lo"], buckets["hi"])
     return keyed.join(buckets, cond, "left").select(
         *ips.columns, "city", "x", "y", buckets["lo"].alias("range_lo"))
+
+
+def range_problems(ranges: DataFrame) -> DataFrame:
+    """Ranges that cannot serve a lookup: ``inverted`` (lo > hi) or
+    ``overlap`` (sharing an address with a range that starts earlier).
+
+    Two ranges that overlap share a /16 block, so each block is checked on its
+    own: a running maximum of the upper bounds of the ranges before it (by lo)
+    in the block. A block holds at most 65,536 ranges, so no window partition
+    grows with the table.
+    """
+    inverted = ranges.where(F.col("lo") > F.col("hi")).select(F.lit("inverted").alias("problem"), "lo", "hi")
+    ordered = Window.partitionBy("bucket").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    proper = ranges.where(F.col("lo") <= F.col("hi"))
+    overlaps = (range_buckets(proper)
+                .withColumn("_reach", F.max("hi").over(ordered))
+                .where(F.col("lo") <= F.col("_reach"))
+                .select(F.lit("overlap").alias("problem"), "lo", "hi").distinct())
+    return inverted.unionByName(overlaps)

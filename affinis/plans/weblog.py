@@ -109,3 +109,8 @@ def geo_miss_report(spark: SparkSession, root: str) -> DataFrame:
               .otherwise("gap"))
     return (located.where(F.col("range_lo").isNull()).select(reason.alias("reason"))
             .groupBy("reason").agg(F.count("*").alias("requests")))
+
+
+def ip_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Location ranges that would break the lookup: inverted or overlapping."""
+    return wl.range_problems(ip_ranges(read_table(spark, root, "ip_ranges")))

@@ -82,3 +82,9 @@ SELECT CASE WHEN ip_long IS NULL THEN 'invalid'
             ELSE 'gap' END AS reason,
        count(*) AS requests
 FROM misses GROUP BY 1"""
+IP_RANGE_CHECK_SQL = "WITH " + RANGES_CTE + """
+SELECT 'inverted' AS problem, lo, hi FROM ranges WHERE lo > hi
+UNION ALL
+SELECT DISTINCT 'overlap', r.lo, r.hi FROM ranges r JOIN ranges e
+  ON e.lo <= e.hi AND r.lo <= r.hi AND (e.lo < r.lo OR (e.lo = r.lo AND e.hi < r.hi))
+ AND e.lo <= r.hi AND r.lo <= e.hi"""

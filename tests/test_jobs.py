@@ -162,3 +162,14 @@ def test_ipv4_validation(spark):
     df = spark.createDataFrame([(v,) for v in vals], "ip string")
     got = [r[0] for r in df.select(ipv4_to_long("ip")).collect()]
     assert got == [16909060, None, None, None, None, None, None, 4294967295, None]
+
+
+def test_range_problems(spark):
+    from affinis.operators import weblog as wl
+    ranges = spark.createDataFrame(
+        [(0, 100, "A"), (10, 20, "B"), (30, 40, "C"), (200, 150, "D"), (300, 65536 * 3, "E"),
+         (65536 * 2, 65536 * 2 + 5, "F"), (65536 * 4, 65536 * 4 + 9, "G")],
+        "lo long, hi long, city string").withColumn("x", F.lit(None).cast("string")).withColumn(
+        "y", F.lit(None).cast("string"))
+    got = {(r.problem, r.lo) for r in wl.range_problems(ranges).collect()}
+    assert got == {("overlap", 10), ("overlap", 30), ("inverted", 200), ("overlap", 65536 * 2)}
