@@ -99,3 +99,23 @@ def test_windowed_count_survives_restart(spark, sf001):
     texts = src.texts(src.record_stream(spark, f"{folder}/source/part=0"))
     final = Q.windowed_count(spark, texts, f"{folder}/job")
     assert _as_counter(final) == _batch_windows(spark, sf001)
+
+
+def test_values_exactly_once_across_restart(spark, sf001):
+    import tempfile
+    from affinis.streaming import runner
+    from affinis.streaming import sources as src
+    folder = tempfile.mkdtemp(prefix="affinis-values-")
+    records = read_table(spark, sf001, "topic_messages")
+    # all records arrive, in two parts; the second run and a third, idle one
+    # resume from the checkpoint
+    records.where(F.col("offset") % 2 == 0).write.parquet(f"{folder}/source")
+    runner.run(src.texts(src.record_stream(spark, f"{folder}/source")), f"{folder}/ckpt", mode="append",
+               sink_path=f"{folder}/out")
+    records.where(F.col("offset") % 2 == 1).write.mode("append").parquet(f"{folder}/source")
+    stream = src.texts(src.record_stream(spark, f"{folder}/source"))
+    runner.run(stream, f"{folder}/ckpt", mode="append", sink_path=f"{folder}/out")
+    runner.run(stream, f"{folder}/ckpt", mode="append", sink_path=f"{folder}/out")
+    out = spark.read.schema(stream.schema).parquet(f"{folder}/out")
+    assert out.count() == records.count()
+    assert out.select("topic", "partition", "offset").distinct().count() == records.count()
