@@ -23,18 +23,22 @@ def kafka_options(servers: str, topics: str | list[str], **extra) -> dict[str, s
     return opts
 
 
-def read_time_range(spark: SparkSession, servers: str, topic: str, as_of_ms: int, days: int) -> DataFrame:
-    """Batch read of ``topic`` from ``days`` before as-of up to the latest offsets.
+def time_range_options(servers: str, topic: str, as_of_ms: int, days: int) -> dict[str, str]:
+    """Connector options for records from ``days`` before as-of to the latest offsets.
 
     ``startingTimestamp`` resolves, per partition, the earliest offset whose
-    timestamp is at or after the start; ``latest`` strategy makes a partition
-    with no such record start at its end (read nothing).
+    timestamp is at or after the start; the ``latest`` strategy makes a
+    partition with no such record start at its end (read nothing).
     """
-    opts = kafka_options(servers, topic,
+    return kafka_options(servers, topic,
                          startingTimestamp=as_of_ms - days * DAY_MS,
                          startingOffsetsByTimestampStrategy="latest",
                          endingOffsets="latest")
-    return spark.read.format("kafka").options(**opts).load()
+
+
+def read_time_range(spark: SparkSession, servers: str, topic: str, as_of_ms: int, days: int) -> DataFrame:
+    """Batch read of ``topic`` from ``days`` before as-of up to the latest offsets."""
+    return spark.read.format("kafka").options(**time_range_options(servers, topic, as_of_ms, days)).load()
 
 
 def records_since(records: DataFrame, topic: str, start_ms: int) -> DataFrame:

@@ -44,3 +44,13 @@ def test_line_stream_running_count(spark):
                batch_fn=runner.batch_folder_writer(f"{root}/out"))
     got = {r.word: r["count"] for r in runner.last_snapshot(spark, f"{root}/out", "word string, count long").collect()}
     assert got == {"x": 2, "y": 2, "": 2, "z": 1}
+
+
+def test_kafka_options():
+    from affinis.sources.kafka import kafka_options, time_range_options
+    assert kafka_options("h:9092", ["a", "b"], startingOffsets="earliest") == {
+        "kafka.bootstrap.servers": "h:9092", "subscribe": "a,b", "startingOffsets": "earliest"}
+    assert time_range_options("h:9092", "feed_click", 1711929600000, 3) == {
+        "kafka.bootstrap.servers": "h:9092", "subscribe": "feed_click",
+        "startingTimestamp": str(1711929600000 - 3 * 86_400_000),
+        "startingOffsetsByTimestampStrategy": "latest", "endingOffsets": "latest"}
