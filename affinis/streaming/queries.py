@@ -90,6 +90,16 @@ def windowed_count(spark: SparkSession, texts: DataFrame, folder: str, size_s: i
         .select("window_start", "window_end", "word", "count")
 
 
+def closed_windows(spark: SparkSession, texts: DataFrame, folder: str, size_s: int = 5,
+                   lateness: str = "1 hour", trigger: dict | None = None) -> DataFrame:
+    """Append each window's final count to a Parquet table once the watermark
+    has passed it (exactly-once through the sink's commit log); windows still
+    open when the input ends stay in the checkpointed state."""
+    runner.run(ct.windowed_counts(texts, size_s, lateness), f"{folder}/checkpoint", mode="append",
+               sink_path=f"{folder}/closed", trigger=trigger)
+    return spark.read.schema(WINDOW_SCHEMA).parquet(f"{folder}/closed")
+
+
 def stream_tumbling_count(spark: SparkSession, root: str) -> DataFrame:
     """Token counts per 5 s tumbling window of the chatter topic."""
     return windowed_count(spark, _texts(spark, root, ("chatter",)), work_dir(spark, "stream_tumbling"))

@@ -119,3 +119,23 @@ def test_values_exactly_once_across_restart(spark, sf001):
     out = spark.read.schema(stream.schema).parquet(f"{folder}/out")
     assert out.count() == records.count()
     assert out.select("topic", "partition", "offset").distinct().count() == records.count()
+
+
+def test_closed_windows_are_final(spark, sf001):
+    import tempfile
+    from affinis.streaming import sources as src
+    folder = tempfile.mkdtemp(prefix="affinis-closed-")
+    records = read_table(spark, sf001, "topic_messages").where(F.col("topic") == "chatter") \
+        .withColumn("_us", F.unix_micros("timestamp"))
+    lo, hi = records.agg(F.min("_us"), F.max("_us")).first()
+    # records arrive in two parts split at the middle of their time span
+    first = records.where(F.col("_us") < (lo + hi) // 2).drop("_us")
+    second = records.where(F.col("_us") >= (lo + hi) // 2).drop("_us")
+    first.write.parquet(f"{folder}/source")
+    Q.closed_windows(spark, src.texts(src.record_stream(spark, f"{folder}/source")), f"{folder}/job")
+    second.write.mode("append").parquet(f"{folder}/source")
+    closed = Q.closed_windows(spark, src.texts(src.record_stream(spark, f"{folder}/source")), f"{folder}/job")
+    want = _batch_windows(spark, sf001)
+    got = _as_counter(closed)
+    assert got and all(want[k] == n for k, n in got.items())
+    assert len(got) < len(want)
