@@ -151,9 +151,13 @@ def start_topic_word_count(spark: SparkSession, servers: str, topics, folder: st
                            size_s: int = 5, lateness: str = "1 hour", interval: str = "5 seconds"):
     """The long-running word-count job against a broker: subscribe to ``topics``,
     count tokens per ``size_s`` window every ``interval``, write each batch's
-    updated windows under ``folder/out`` with state and offsets in
-    ``folder/checkpoint``. Returns the running query."""
+    updated windows under ``folder/out`` and append every closed window to
+    ``folder/closed``, each query with its own checkpoint of offsets and state.
+    Returns the two running queries."""
     apply_defaults(spark)
-    texts = src.texts(src.kafka_stream(spark, servers, topics))
-    return runner.start(ct.windowed_counts(texts, size_s, lateness), f"{folder}/checkpoint", "update",
-                        runner.batch_folder_writer(f"{folder}/out"), interval)
+    counts = ct.windowed_counts(src.texts(src.kafka_stream(spark, servers, topics)), size_s, lateness)
+    updates = runner.start(counts, f"{folder}/checkpoint", "update",
+                           runner.batch_folder_writer(f"{folder}/out"), interval)
+    closed = (counts.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint_closed")
+              .trigger(processingTime=interval).format("parquet").option("path", f"{folder}/closed").start())
+    return updates, closed
