@@ -2,11 +2,12 @@
 
 1. Each task cuts its texts at single spaces, which no token of the split
    pattern crosses, and numbers the distinct pieces of each block of texts. A
-   text becomes the numbers of its pieces in order of position.
-2. The pieces of all blocks are shuffled by their text, so that equal pieces
-   meet, and each distinct one is encoded once.
-3. Token ids go back to the blocks that hold the piece, where each text is
-   put together again by position.
+   text becomes the numbers of its pieces in order of position. Blocks are
+   written to the shared work folder.
+2. The distinct pieces of all blocks are shuffled by a hash of their text, so
+   that equal pieces meet, and each distinct one is encoded once.
+3. Token ids go back to the blocks that hold the piece, where each text is put
+   together again by position. Only distinct pieces travel, never positions.
 
 Blocks are cut by size, so no task holds more than one block of texts however
 often a word occurs. Decoding looks token ids up in the vocabulary's table of
@@ -21,12 +22,17 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from urllib.parse import unquote
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
+from affinis.llm.files import open_store
 from affinis.session import work_dir
 from affinis.sources.tables import table_path
 
@@ -34,6 +40,10 @@ from affinis.sources.tables import table_path
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Characters of text whose pieces are numbered together.
 BLOCK_CHARS = 32_000_000
+#: Groups that the distinct pieces of a block are shuffled in; one byte names a group.
+GROUPS = 256
+#: Encoded pieces that a task remembers before it starts afresh.
+REMEMBERED = 1_000_000
 
 _TOUCHING = re.compile(r" \s|\s ")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -50,6 +60,20 @@ def _pieces(text: str) -> list[str]:
     return _INNER_SPACE.split(text) if _TOUCHING.search(text) else text.split(" ")
 
 
+def _squeeze(values: list[bytes]) -> bytes:
+    """Many short byte strings as one compressed value."""
+    sizes = np.array([len(values), *map(len, values)], "<u4").tobytes()
+    return len(sizes).to_bytes(4, "little") + pa.compress(b"".join([sizes, *values]), "zstd", asbytes=True) \
+        + sum(map(len, values)).to_bytes(8, "little")
+
+
+def _unsqueeze(value: bytes) -> list[bytes]:
+    head, size = int.from_bytes(value[:4], "little"), int.from_bytes(value[-8:], "little")
+    data = pa.decompress(value[4:-8], decompressed_size=head + size, codec="zstd", asbytes=True)
+    ends = np.cumsum(np.frombuffer(data[4:head], "<u4"), dtype=np.int64) + head
+    return [data[a:b] for a, b in zip([head, *ends.tolist()], ends.tolist())]
+
+
 def _number_pieces(id_type: pa.DataType, schema: pa.Schema):
     def pack(block: list) -> pa.RecordBatch:
         numbers = defaultdict(count().__next__)
@@ -60,13 +84,14 @@ def _number_pieces(id_type: pa.DataType, schema: pa.Schema):
             codes.append(np.array(own, np.uint32))
             counts.append(len(own))
         planes = np.concatenate(codes).view(np.uint8).reshape(-1, 4).T.tobytes()
-        return pa.RecordBatch.from_arrays([
-            pa.array([int.from_bytes(os.urandom(7), "big")], pa.int64()),
-            pa.array([[key for key, _ in block]], pa.list_(id_type)),
-            pa.array([counts], pa.list_(pa.int32())),
-            pa.array([pa.compress(planes, "zstd", asbytes=True)], pa.binary()),
-            pa.array([[k[0] if isinstance(k, tuple) else " " + k for k in numbers]], pa.list_(pa.string())),
-        ], schema=schema)
+        pieces = [(k[0] if isinstance(k, tuple) else " " + k).encode() for k in numbers]
+        groups = bytes(crc32(p) % GROUPS for p in pieces)
+        grouped = [[] for _ in range(GROUPS)]
+        for group, piece in zip(groups, pieces):
+            grouped[group].append(piece)
+        values = [int.from_bytes(os.urandom(7), "big"), [key for key, _ in block], counts,
+                  pa.compress(planes, "zstd", asbytes=True), groups, [_squeeze(g) for g in grouped]]
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
@@ -86,32 +111,41 @@ def _number_pieces(id_type: pa.DataType, schema: pa.Schema):
 def _encode_pieces(ranks, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
+        known: dict[bytes, bytes] = {}
         for batch in batches:
-            words = batch.column("piece").dictionary_encode()
-            ids = pa.array([np.array(encoding.encode_ordinary(w), "<u4").tobytes()
-                            for w in words.dictionary.to_pylist()], pa.binary())
+            encoded = []
+            for value in batch.column("pieces").to_pylist():
+                pieces = _unsqueeze(value)
+                for p in pieces:
+                    if p not in known:
+                        known[p] = np.array(encoding.encode_ordinary(p.decode()), "<u4").tobytes()
+                encoded.append(_squeeze([known[p] for p in pieces]))
+                if len(known) > REMEMBERED:
+                    known.clear()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("number"), ids.take(words.indices)], ["block", "number", "ids"])
+                [batch.column("block"), batch.column("file"), batch.column("piece_group"),
+                 pa.array(encoded, pa.binary())], ["block", "file", "piece_group", "ids"])
     return run
 
 
 def _reassemble(names: list[str]):
-    def run(texts: pa.Table, pieces: pa.Table) -> pa.Table:
-        ids = [b""] * pieces.num_rows
-        for number, own in zip(pieces.column("number").to_numpy(), pieces.column("ids").to_pylist()):
-            ids[number] = own
-        keys, out = [], []
-        for row in texts.to_pylist():
-            total = sum(row["counts"])
-            planes = pa.decompress(row["codes"], decompressed_size=4 * total, codec="zstd", asbytes=True)
-            codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-            at = 0
-            for n in row["counts"]:
-                out.append(b"".join(map(ids.__getitem__, codes[at:at + n].tolist())))
-                at += n
-            keys += row["keys"]
-        return pa.table([pa.array(keys, texts.schema.field("keys").type.value_type), pa.array(out, pa.binary())],
-                        names=names)
+    def run(key: tuple, pieces: pa.Table) -> pa.Table:
+        store, path = open_store(unquote(pieces.column("file")[0].as_py()))
+        with store.open_input_file(path) as file:
+            texts = pq.read_table(file, columns=["keys", "counts", "codes", "groups"],
+                                  filters=[("block", "=", key[0].as_py())])
+        row = {n: texts.column(n)[0].as_py() for n in ("counts", "codes", "groups")}
+        by_group = dict(zip(pieces.column("piece_group").to_pylist(), pieces.column("ids").to_pylist()))
+        supply = [iter(_unsqueeze(by_group[g])) for g in range(GROUPS)]
+        ids = [next(supply[g]) for g in row["groups"]]
+        total = sum(row["counts"])
+        planes = pa.decompress(row["codes"], decompressed_size=4 * total, codec="zstd", asbytes=True)
+        codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+        out, at = [], 0
+        for n in row["counts"]:
+            out.append(b"".join(map(ids.__getitem__, codes[at:at + n].tolist())))
+            at += n
+        return pa.table([texts.column("keys").combine_chunks().flatten(), pa.array(out, pa.binary())], names=names)
     return run
 
 
@@ -128,19 +162,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     packed = T.StructType([
         T.StructField("block", T.LongType()), T.StructField("keys", T.ArrayType(key)),
         T.StructField("counts", T.ArrayType(T.IntegerType())), T.StructField("codes", T.BinaryType()),
-        T.StructField("pieces", T.ArrayType(T.StringType()))])
-    from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-    folder = work_dir(spark, "bpe-pieces")
+        T.StructField("groups", T.BinaryType()), T.StructField("pieces", T.ArrayType(T.BinaryType()))])
+    folder = work_dir(spark, "bpe-blocks")
     docs.mapInArrow(_number_pieces(to_arrow_type(key), to_arrow_schema(packed)), packed) \
         .write.option("compression", "zstd").parquet(folder)
-    blocks = spark.read.schema(packed).parquet(folder)
-    pieces = (blocks.select("block", F.posexplode("pieces").alias("number", "piece"))
-              .repartition("piece").sortWithinPartitions("piece")
+    pieces = (spark.read.schema(packed).parquet(folder)
+              .select("block", F.input_file_name().alias("file"), F.posexplode("pieces").alias("piece_group", "pieces"))
+              .repartition("piece_group")
               .mapInArrow(_encode_pieces(spark.sparkContext.broadcast(ranks), pattern),
-                          "block long, number int, ids binary"))
+                          "block long, file string, piece_group int, ids binary"))
     out = T.StructType([T.StructField(id_col, key), T.StructField("ids", T.BinaryType())])
-    return (blocks.select("block", "keys", "counts", "codes").groupBy("block")
-            .cogroup(pieces.groupBy("block")).applyInArrow(_reassemble([id_col, "ids"]), out))
+    return pieces.groupBy("block").applyInArrow(_reassemble([id_col, "ids"]), out)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", to: str = "decoded") -> DataFrame:
