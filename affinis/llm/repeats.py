@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from affinis.llm.similar import _FACTORS, IdFilter, components, links, shared_keys
@@ -127,16 +127,17 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs.select("text").mapInArrow(members, "id long, members binary") \
         .join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(stored)
     linked = components(links(groups, spark.read.schema("id long, members binary").parquet(stored), PERCENT))
+    # A common paragraph may have very many occurrences, so they are counted by aggregates and met by joins.
+    found = found.drop("keys").join(linked, "id", "left")
+    often = found.where("component is null").groupBy("id").count().where("count > 1").select("id")
+    found = found.where("component is not null").select("key", "start", "end", "n_words", "component") \
+        .union(found.where("component is null").join(often, "id", "left_semi")
+               .select("key", "start", "end", "n_words", "id"))
     place = F.struct("key", "start")
-    return (found.drop("keys").join(linked, "id", "left")
-            .withColumn("times", F.count("*").over(Window.partitionBy("id")))
-            .where("times > 1 or component is not null")
-            .withColumn("component", F.coalesce("component", "id"))
-            .withColumn("first", F.min(place).over(Window.partitionBy("component")))
-            .withColumn("last", F.max(place).over(Window.partitionBy("component")))
-            .where("first != last")
-            .select(F.col("key").alias(id_col), "start", "end", "n_words", "component",
-                    F.col("first.key").alias("first_in"), (place != F.col("first")).alias("removed")))
+    span = found.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    return found.join(span, "component").select(
+        F.col("key").alias(id_col), "start", "end", "n_words", "component",
+        F.col("first.key").alias("first_in"), (place != F.col("first")).alias("removed"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
