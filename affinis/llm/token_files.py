@@ -190,7 +190,7 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                           [id_col, "start", "n_tokens", "ids"])
 
-    return (files.where("n_texts > 0").repartition("file")
+    return (files.where("n_texts > 0").repartition(max(1, files.count()), "file")
             .mapInArrow(read, f"`{id_col}` long, start long, n_tokens long, ids binary"))
 
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 REMEMBERED = 1_000_000
 #: Texts whose new words are encoded together.
 TOGETHER = 256
+#: New words that are encoded as one text.
+JOINED = 128
 
 _SPACE = re.compile("[ \t-\r]+")
 _tokenizers: dict[int, tuple] = {}
@@ -40,12 +42,28 @@ def encode_texts(tokenizer: str, texts: pa.Array) -> Iterator[bytes]:
     if state is None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
-        state = _tokenizers[hash(tokenizer)] = (Tokenizer.from_str(tokenizer), {"": b""})
-        state[0].encode_special_tokens = True  # their strings in a text are ordinary text
-    encoder, known = state
+        encoder = Tokenizer.from_str(tokenizer)
+        encoder.encode_special_tokens = True  # their strings in a text are ordinary text
+        ends_word = np.array([(encoder.id_to_token(i) or "").endswith("</w>") for i in range(encoder.get_vocab_size())])
+        state = _tokenizers[hash(tokenizer)] = (encoder, ends_word, {"": b""})
+    encoder, ends_word, known = state
 
     def learn(words: list[str]) -> None:
-        for word, own in zip(words, encoder.encode_batch_fast(words, add_special_tokens=False)):
+        # A word of letters ends with its only word-ending token, so many are encoded as one text.
+        letters = [w for w in words if w.isalpha()]
+        lines = [letters[i:i + JOINED] for i in range(0, len(letters), JOINED)]
+        alone = [w for w in words if not w.isalpha()]
+        for line, own in zip(lines, encoder.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+            ids = np.array(own.ids, "<u4")
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            if len(ends) != len(line) or ends[-1] != len(ids):
+                alone += line
+                continue
+            data, last = ids.tobytes(), 0
+            for word, end in zip(line, (4 * ends).tolist()):
+                known[word] = data[last:end]
+                last = end
+        for word, own in zip(alone, encoder.encode_batch_fast(alone, add_special_tokens=False)):
             known[word] = np.array(own.ids, "<u4").tobytes()
 
     for at in range(0, len(texts), TOGETHER):
