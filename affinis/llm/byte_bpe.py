@@ -39,11 +39,11 @@ from affinis.sources.tables import table_path
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Characters of text whose pieces are numbered together.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 24_000_000
 #: Groups that the distinct pieces of a block are shuffled in; one byte names a group.
 GROUPS = 256
 #: Encoded pieces that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _TOUCHING = re.compile(r" \s|\s ")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -136,11 +136,12 @@ def _reassemble(names: list[str]):
                                   filters=[("block", "=", key[0].as_py())])
         row = {n: texts.column(n)[0].as_py() for n in ("counts", "codes", "groups")}
         by_group = dict(zip(pieces.column("piece_group").to_pylist(), pieces.column("ids").to_pylist()))
-        supply = [iter(_unsqueeze(by_group[g])) for g in range(GROUPS)]
+        supply = [iter(_unsqueeze(by_group.pop(g))) for g in range(GROUPS)]
         ids = [next(supply[g]) for g in row["groups"]]
         total = sum(row["counts"])
         planes = pa.decompress(row["codes"], decompressed_size=4 * total, codec="zstd", asbytes=True)
         codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+        del planes, supply, row["codes"], row["groups"]
         out, at = [], 0
         for n in row["counts"]:
             out.append(b"".join(map(ids.__getitem__, codes[at:at + n].tolist())))
@@ -188,11 +189,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", to
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = table.value.__getitem__
-        for batch in batches:
+        for part in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             texts = [None if v is None else b"".join(map(look_up, np.frombuffer(v, "<u4").tolist()))
-                     for v in batch.column(ids_col).to_pylist()]
-            keep = [n for n in batch.schema.names if n != to]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in keep), pa.array(texts, pa.binary())],
+                     for v in part.column(ids_col).to_pylist()]
+            keep = [n for n in part.schema.names if n != to]
+            yield pa.RecordBatch.from_arrays([*(part.column(n) for n in keep), pa.array(texts, pa.binary())],
                                              [*keep, to])
     return encoded.mapInArrow(run, schema)
 
