@@ -55,7 +55,7 @@ def header_properties(header: Column) -> Column:
 def header_first_event(header: Column) -> Column:
     """Text after the first ``data=``; NULL when there is none or it is empty."""
     pos = F.instr(header, "data=")
-    return F.when(pos > 0, F.nullif(header.substr(pos + 5, F.lit(1 << 30)), F.lit("")))
+    return F.when(pos > 0, F.nullif(F.substr(header, pos + 5), F.lit("")))
 
 
 def events_with_header(frags: Column) -> Column:
@@ -85,7 +85,7 @@ def property_map(props: Column) -> Column:
     pairs = F.transform(F.split(props, "&", -1), lambda p: F.struct(
         F.substring_index(p, "=", 1).alias("k"),
         F.when(F.instr(p, "=") > 0,
-               F.nullif(F.substring_index(p.substr(F.instr(p, "=") + 1, F.lit(1 << 30)), "=", 1), F.lit("")))
+               F.nullif(F.substring_index(F.substr(p, F.instr(p, "=") + 1), "=", 1), F.lit("")))
         .alias("v")))
     named = F.filter(pairs, lambda kv: kv["k"] != "")
     last = F.filter(named, lambda kv, i: ~F.exists(F.slice(named, i + 2, F.size(named)),
@@ -97,7 +97,7 @@ def decode_event(event: Column) -> dict[str, Column]:
     """Package and layout fields of one event ``<package>,{1=...,2=...}``."""
     brace = F.instr(event, ",{")
     package = F.when(brace > 0, F.substring_index(event, ",{", 1)).otherwise(event)
-    body = F.when(brace > 0, F.regexp_replace(event.substr(brace + 2, F.lit(1 << 30)), r"\}$", ""))
+    body = F.when(brace > 0, F.regexp_replace(F.substr(event, brace + 2), r"\}$", ""))
     fields = F.split(body, ",", -1)
 
     def f(k: int) -> Column:

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from affinis.functions.scoring import whole_count, wilson_lower, wilson_whole
 
-MAX_BROADCAST_FEATURES = 2_000_000
-
 STAT_COLUMNS = ("user_id", "facet", "feature", "click_weight", "inview_weight",
                 "user_clicks", "feature_clicks", "feature_inviews", "cohort_clicks",
                 "cohort_rate", "view_rate")
@@ -92,13 +90,8 @@ def interest_stats(interactions: DataFrame, features: DataFrame, materialize=Non
     totals = feature_totals(weights)
     if materialize is not None:
         weights = materialize(weights)
-        totals = feature_totals(weights)
-        # The totals have one row per feature. Counted over the written weights,
-        # they are broadcast when small; otherwise both sides shuffle on the
-        # feature and AQE splits hot features. (Left to itself, AQE may estimate
-        # the big side small from its compressed file size and broadcast that.)
-        if totals.count() <= MAX_BROADCAST_FEATURES:
-            totals = F.broadcast(totals)
+        totals = feature_totals(weights)  # one row per feature; Spark picks the join by its size
+        totals = materialize(totals)
     return weights.join(totals, ["facet", "feature"]).select(*STAT_COLUMNS)
 
 

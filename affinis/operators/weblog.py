@@ -12,7 +12,6 @@ EMPTY_REFERRER = '"-"'
 # One bucket per /16 block: a range spans at most (its /16 blocks), so the
 # bucketed range table has at most (ranges + 65,536) rows however wide they are.
 BUCKET_SHIFT = 16
-MAX_BROADCAST_RANGES = 2_000_000
 
 
 def access_fields(log: DataFrame, line: str = "line") -> DataFrame:
@@ -73,21 +72,19 @@ def range_buckets(ranges: DataFrame) -> DataFrame:
         "lo", "hi", "city", "x", "y")
 
 
-def locate(ips: DataFrame, ranges: DataFrame, range_count: int | None = None) -> DataFrame:
+def locate(ips: DataFrame, ranges: DataFrame) -> DataFrame:
     """Left range join: city, x, y of the range holding ``ip_long``; NULL when none.
 
     ``range_lo`` is the matched range's lower bound (NULL when unlocated).
 
     An equi-join on the /16 bucket plus a BETWEEN check replaces a nested-loop
-    range join. The bucketed side has at most ranges + 65,536 rows; it is
-    broadcast when ``range_count`` shows it small, otherwise both sides shuffle
-    on the bucket and AQE splits hot buckets (one client may own a large share
-    of the requests). Ranges must not overlap, so each request matches at most
+    range join. The bucketed side has at most ranges + 65,536 rows. Spark
+    broadcasts it if its measured size allows; otherwise both sides shuffle on
+    the bucket and AQE splits hot buckets (one client may own a large share of
+    the requests). Ranges must not overlap, so each request matches at most
     one range.
     """
     buckets = range_buckets(ranges)
-    if range_count is not None and range_count <= MAX_BROADCAST_RANGES:
-        buckets = F.broadcast(buckets)
     keyed = ips.withColumn("_bucket", F.shiftright("ip_long", BUCKET_SHIFT))
     cond = (keyed["_bucket"] == buckets["bucket"]) & keyed["ip_long"].between(buckets["lo"], buckets["hi"])
     return keyed.join(buckets, cond, "left").select(

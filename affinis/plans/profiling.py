@@ -94,9 +94,9 @@ def run_profile_job(feed: DataFrame, items: DataFrame, preset: ProfilePreset, ou
                      f"{out_dir}/rejected/feed_events")
     write_quarantine(items_parsed.where(F.col("corrupt").isNotNull()).select("corrupt"),
                      f"{out_dir}/rejected/content_items")
-    weights_table = f"{out_dir}/staging/user_feature_weights"
+    staged = (f"{out_dir}/staging/{name}" for name in ("user_feature_weights", "feature_totals"))
     entries = stage(profile_entries(valid_events(feed_parsed), items_with_id(items_parsed), preset, as_of_ms,
-                                    lambda df: stage(df, weights_table)),
+                                    lambda df: stage(df, next(staged))),
                     f"{out_dir}/entries")
     # the per-user aggregate keeps the session's parallelism; only the final
     # lines are dealt round-robin into the fixed number of output files

@@ -66,7 +66,7 @@ def ip_ranges_typed_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def _located(spark, root):
     ranges = ip_ranges(read_table(spark, root, "ip_ranges"))
-    return wl.locate(wl.request_ips(read_table(spark, root, "request_log")), ranges, ranges.count())
+    return wl.locate(wl.request_ips(read_table(spark, root, "request_log")), ranges)
 
 
 def ip_range_join(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +82,7 @@ def geo_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     ranges = ip_ranges(read_table(spark, root, "ip_ranges"))
     ips = wl.request_ips(read_table(spark, root, "request_log"))
-    return geolocate_counts(spark, wl.locate(ips, ranges, ranges.count()), work_dir(spark, "geo_report"))
+    return geolocate_counts(spark, wl.locate(ips, ranges), work_dir(spark, "geo_report"))
 
 
 def geolocate_counts(spark: SparkSession, located: DataFrame, report_path: str) -> DataFrame:
@@ -100,7 +100,7 @@ def geo_miss_report(spark: SparkSession, root: str) -> DataFrame:
     """Requests that found no location, by reason: ``invalid`` address, ``gap``
     between ranges, ``above`` every range, ``below`` every range."""
     ranges = ip_ranges(read_table(spark, root, "ip_ranges"))
-    located = wl.locate(wl.request_ips(read_table(spark, root, "request_log")), ranges, ranges.count())
+    located = wl.locate(wl.request_ips(read_table(spark, root, "request_log")), ranges)
     first_lo = ranges.agg(F.min("lo")).scalar()
     last_hi = ranges.agg(F.max("hi")).scalar()
     reason = (F.when(F.col("ip_long").isNull(), "invalid")

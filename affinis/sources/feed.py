@@ -7,47 +7,34 @@ different fields. Extra keys are skipped by the parser without being built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from affinis.functions.jsonline import one_object, string_of
 from affinis.functions.text import strip_trailing_ws
 
-CORRUPT = "_corrupt_record"
-
-FEED_LINE_SCHEMA = T.StructType([
-    T.StructField("deviceId", T.StringType()),
-    T.StructField("newsid", T.StringType()),
-    T.StructField("ts", T.StringType()),
-])
-
-_FEED_PARSE_SCHEMA = T.StructType(FEED_LINE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+FIELDS = "deviceId: variant, newsid: variant, ts: string"
 
 EVENT_KINDS = ("click", "inview")
 
 
-def _parsed(line: Column) -> Column:
-    return F.from_json(strip_trailing_ws(line), _FEED_PARSE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def _staged(feed: DataFrame, line: str) -> tuple[DataFrame, list[str]]:
+    keep = [c for c in feed.columns if c != line]
+    return feed.select(*keep, F.col(line), one_object(strip_trailing_ws(F.col(line)), FIELDS).alias("_j")), keep
 
 
 def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
     """Tolerant parse: one row per input row.
 
-    Adds ``device_id``, ``news_id``, ``ts`` (text; a bare JSON number in decimal)
-    and ``corrupt`` (the original line when it is not one JSON object, else NULL).
-    The parsed struct comes out of a generator, so later filters and projections
-    read its fields instead of re-running the parser per reference.
+    Adds ``device_id`` and ``news_id`` (NULL unless they are JSON strings),
+    ``ts`` (text; a bare JSON number in decimal) and ``corrupt`` (the original
+    line when it is not one JSON object, else NULL). The parsed struct comes out
+    of a generator, so later filters and projections read its fields instead of
+    re-running the parser per reference.
     """
-    keep = [c for c in feed.columns if c != line]
-    staged = feed.select(*keep, F.col(line), _parsed(F.col(line)).alias("_j"),
-                         (strip_trailing_ws(F.col(line)) == "").alias("_blank"))
-    bad = F.col("_j." + CORRUPT).isNotNull() | F.col("_blank")
-    record = F.struct(
-        F.when(~bad, F.col("_j.deviceId")).alias("device_id"),
-        F.when(~bad, F.col("_j.newsid")).alias("news_id"),
-        F.when(~bad, F.col("_j.ts")).alias("ts"),
-        F.when(bad, F.col(line)).alias("corrupt"))
+    staged, keep = _staged(feed, line)
+    record = F.struct(string_of(F.col("_j.deviceId")).alias("device_id"), string_of(F.col("_j.newsid")).alias("news_id"),
+                      F.col("_j.ts").alias("ts"), F.when(F.col("_j").isNull(), F.col(line)).alias("corrupt"))
     return staged.select(*keep, F.col(line), F.inline(F.array(record))) \
         .select(*keep, "device_id", "news_id", "ts", "corrupt", line)
 
@@ -58,13 +45,9 @@ def parse_feed_strict(feed: DataFrame, line: str = "line") -> DataFrame:
     The check is a filter, so it runs on every row even when no parsed column
     is selected (a count still fails on a malformed line).
     """
-    text = strip_trailing_ws(F.col(line))
-    keep = [c for c in feed.columns if c != line]
-    staged = feed.select(*keep, F.col(line), F.from_json(text, FEED_LINE_SCHEMA, {"mode": "FAILFAST"}).alias("_j"),
-                         (text == "").alias("_blank"))
-    check = F.assert_true(~(F.col("_blank") | F.col("_j").isNull()),
-                          F.concat(F.lit("malformed feed line: "), F.col(line)))
-    record = F.struct(F.col("_j.deviceId").alias("device_id"), F.col("_j.newsid").alias("news_id"),
+    staged, keep = _staged(feed, line)
+    check = F.assert_true(F.col("_j").isNotNull(), F.concat(F.lit("malformed feed line: "), F.col(line)))
+    record = F.struct(string_of(F.col("_j.deviceId")).alias("device_id"), string_of(F.col("_j.newsid")).alias("news_id"),
                       F.col("_j.ts").alias("ts"), check.alias("_ok"))
     return (staged.select(*keep, F.inline(F.array(record)))
             .where(F.col("_ok").isNull()).drop("_ok"))
@@ -89,16 +72,8 @@ def valid_events(parsed: DataFrame) -> DataFrame:
 
 
 def feed_events(feed: DataFrame, line: str = "line") -> DataFrame:
-    """Raw feed rows to valid typed interactions (user_id, item_id, kind, ts_ms, log_day).
-
-    ``json_tuple`` reads the three keys in one streaming pass over each line
-    and, being a generator, is evaluated once however often its outputs are
-    referenced. A line that is not a JSON object yields NULLs and drops out.
-    """
-    keep = [c for c in feed.columns if c != line]
-    fields = feed.select(*keep, F.json_tuple(strip_trailing_ws(F.col(line)), "deviceId", "newsid", "ts")
-                         .alias("device_id", "news_id", "ts"))
-    return valid_events(fields.withColumn("corrupt", F.lit(None).cast("string")))
+    """Raw feed rows to valid typed interactions (user_id, item_id, kind, ts_ms, log_day)."""
+    return valid_events(parse_feed(feed, line))
 
 
 def select_days(feed: DataFrame, days: str | list[str]) -> DataFrame:

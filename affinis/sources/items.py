@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from affinis.functions.jsonline import one_object, string_of
+
 _ARR = T.ArrayType(T.StringType())
 
 ARRAY_FIELDS = ("category", "secondCate", "tag", "outercate", "outertag",
@@ -15,11 +17,6 @@ ITEM_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("from", T.StringType())]
     + [T.StructField(f, _ARR) for f in ARRAY_FIELDS])
 
-_CORRUPT = "_corrupt_record"
-_SHAPE_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
-                              T.StructField(_CORRUPT, T.StringType())])
-
-
 def parse_items(items: DataFrame, line: str = "line") -> DataFrame:
     """Tolerant parse: one row per input row.
 
@@ -27,14 +24,13 @@ def parse_items(items: DataFrame, line: str = "line") -> DataFrame:
     NULL, ``[]`` stays empty) and ``corrupt`` NULL; any other line gives NULL
     fields and ``corrupt`` = the line. Keys are matched exactly.
     """
-    shape = F.from_json(F.col(line), _SHAPE_SCHEMA,
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    typed = F.from_json(F.col(line), ITEM_SCHEMA, {"mode": "PERMISSIVE"})
-    staged = items.select(F.col(line), shape.alias("_s"), typed.alias("_t"))
-    bad = F.col("_s." + _CORRUPT).isNotNull() | (F.trim(F.col(line)) == "")
-    record = F.struct(*[F.when(~bad, F.col("_t." + f.name)).alias(f.name) for f in ITEM_SCHEMA.fields],
-                      F.when(bad, F.col(line)).alias("corrupt"))
-    # the generator evaluates both parses once per row for all the fields read below
+    strings = ("id", "from")
+    fields = ", ".join(f"`{f}`: variant" for f in strings) + "".join(f", {f}: array<string>" for f in ARRAY_FIELDS)
+    staged = items.select(F.col(line), one_object(F.col(line), fields).alias("_j"))
+    record = F.struct(*[string_of(F.col(f"_j.`{f}`")).alias(f) for f in strings],
+                      *[F.col(f"_j.{f}").alias(f) for f in ARRAY_FIELDS],
+                      F.when(F.col("_j").isNull(), F.col(line)).alias("corrupt"))
+    # the generator evaluates the parse once per row for all the fields read below
     return staged.select(F.inline(F.array(record)))
 
 

@@ -22,15 +22,15 @@ from affinis.streaming import counts as ct
 from affinis.streaming import runner
 from affinis.streaming import sources as src
 
-MESSAGES = "topic_messages.parquet"
-FEED = "feed_events.parquet"
+MESSAGES = "topic_messages"
+FEED = "feed_events"
 TEXT_COLUMNS = ("topic", "partition", "offset", "timestamp", "text")
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, count long"
 
 
 def _texts(spark: SparkSession, root: str, topics=None) -> DataFrame:
     apply_defaults(spark)
-    t = src.texts(src.record_stream(spark, root, MESSAGES))
+    t = src.texts(src.record_stream(spark, src.table_pattern(root, MESSAGES)))
     return t.where(F.col("topic").isin(*topics)) if topics else t
 
 
@@ -118,9 +118,14 @@ def stream_top_k(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def topic_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The streaming word-count job: three topics, 5 s windows, checkpointed output."""
-    topics = ("feed_click", "feed_inview", "chatter")
-    return windowed_count(spark, _texts(spark, root, topics), work_dir(spark, "topic_word_count"))
+    """The streaming word-count job: three topics, 5 s windows, checkpointed output.
+
+    Closed windows are also appended to ``closed`` in the job's folder.
+    """
+    texts = _texts(spark, root, ("feed_click", "feed_inview", "chatter"))
+    folder = work_dir(spark, "topic_word_count")
+    closed_windows(spark, texts, f"{folder}/appended")
+    return windowed_count(spark, texts, folder)
 
 
 def user_pv_stream(spark: SparkSession, lines: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
@@ -143,7 +148,7 @@ def user_pv_stream(spark: SparkSession, lines: DataFrame, folder: str, trigger:
 def stream_user_pv(spark: SparkSession, root: str) -> DataFrame:
     """Streaming distinct clicked and viewed items per user from the feed log."""
     apply_defaults(spark)
-    lines = src.file_stream(spark, root, src.FEED_SCHEMA, FEED)
+    lines = src.file_stream(spark, src.table_pattern(root, FEED), src.FEED_SCHEMA)
     return user_pv_stream(spark, lines, work_dir(spark, "stream_user_pv"))
 
 

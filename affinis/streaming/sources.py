@@ -20,12 +20,18 @@ def kafka_stream(spark: SparkSession, servers: str, topics, starting: str = "ear
         "topic", "partition", "offset", "timestamp", "key", "value")
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str, name_glob: str | None = None,
-                files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream (optionally only names matching a glob)."""
+def table_pattern(root: str, name: str) -> str:
+    """A pattern for the stream reader that matches just ``<root>/<name>.parquet``.
+
+    A file stream's plain path must be a folder. A pattern is resolved first, so
+    a table is read alike whether it is one file or a folder of part files.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def file_stream(spark: SparkSession, folder: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream."""
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
@@ -40,10 +46,9 @@ def line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
     return reader.text(folder).withColumn("timestamp", F.current_timestamp())
 
 
-def record_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
-                  files_per_trigger: int | None = None) -> DataFrame:
+def record_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Message-queue records stored as Parquet files."""
-    return file_stream(spark, folder, RECORD_SCHEMA, name_glob, files_per_trigger)
+    return file_stream(spark, folder, RECORD_SCHEMA, files_per_trigger)
 
 
 def texts(records: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def test_ip_range_edges(spark):
                                    "lo long, hi long, city string, x string, y string")
     ips = spark.createDataFrame([(v,) for v in (99, 100, 200, 201, 65536 * 4, 65536 * 5 + 10, 65536 * 5 + 11, None)],
                                 "ip_long long")
-    got = {r.ip_long: r.city for r in wl.locate(ips, ranges, 2).collect()}
+    got = {r.ip_long: r.city for r in wl.locate(ips, ranges).collect()}
     assert got == {99: None, 100: "A", 200: "A", 201: None, 65536 * 4: "B", 65536 * 5 + 10: "B",
                    65536 * 5 + 11: None, None: None}
 

@@ -3,8 +3,13 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from affinis.functions.scoring import register_sql_functions
 from affinis.sources import text
+from affinis.sources.feed import feed_events, parse_feed, parse_feed_strict
+from affinis.sources.items import parse_items
 from affinis.streaming import counts as ct
 from affinis.streaming import runner
 from affinis.streaming import sources as src
@@ -54,3 +59,27 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "h:9092", "subscribe": "feed_click",
         "startingTimestamp": str(1711929600000 - 3 * 86_400_000),
         "startingOffsetsByTimestampStrategy": "latest", "endingOffsets": "latest"}
+
+
+def test_feed_lines_must_be_one_object_with_string_ids(spark):
+    good = '{"deviceId":"a","newsid":"b","ts":"12"}'
+    lines = [good, good + " \r", good + " zzz", good + good, good + "," + good, good + "]", "[1]", "", "null", good[:-1],
+             '{"deviceId":5,"newsid":"b","ts":"12"}', '{"deviceId":"a","newsid":{"q":1},"ts":"12"}',
+             '{"deviceId":"a\tb","newsid":"b","ts":"12"}']
+    feed = spark.createDataFrame([("20240301", "click", x) for x in lines], "log_day string, kind string, line string")
+    parsed = parse_feed(feed).collect()
+    assert [r.line for r in parsed if r.corrupt is None] == [lines[i] for i in (0, 1, 10, 11)]
+    assert [(r.device_id, r.news_id) for r in parsed if r.corrupt is None] == [("a", "b")] * 2 + [(None, "b"), ("a", None)]
+    assert feed_events(feed).count() == 2
+    clean = feed.where(F.col("line").isin(lines[:2]))
+    assert [(r.device_id, r.news_id, r.ts) for r in parse_feed_strict(clean).collect()] == [("a", "b", "12")] * 2
+    for line in lines[2:9]:
+        with pytest.raises(Exception, match="malformed feed line"):
+            parse_feed_strict(feed.where(F.col("line") == line)).count()
+
+
+def test_item_fields_of_the_wrong_type_are_null(spark):
+    lines = ['{"id":"1","from":7,"tag":["x"]}', '{"id":5,"from":"p","tag":"x","category":["c"]}', '{"id":"1"} x']
+    rows = parse_items(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [(r.id, r["from"], r.tag, r.corrupt) for r in rows] == \
+        [("1", None, ["x"], None), (None, "p", None, None), (None, None, None, lines[2])]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from affinis.plans import text as T
@@ -139,3 +140,11 @@ def test_closed_windows_are_final(spark, sf001):
     got = _as_counter(closed)
     assert got and all(want[k] == n for k, n in got.items())
     assert len(got) < len(want)
+
+
+@pytest.mark.parametrize("name", ["stream_kafka_values", "stream_running_count", "stream_tumbling_count", "stream_user_pv"])
+def test_tables_of_part_files_stream_like_single_files(spark, sf0001, tmp_path, name):
+    for table in ("topic_messages", "feed_events"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    rows = [sorted(map(repr, getattr(Q, name)(spark, root).collect())) for root in (sf0001, str(tmp_path))]
+    assert rows[0] == rows[1] and rows[0]
