@@ -13,19 +13,20 @@ def test_map_filter_and_sort(spark):
 
 
 def test_set_operations_and_sum(spark):
-    a = spark.createDataFrame([(5,), (6,), (4,), (3,)], "v int")
-    b = spark.createDataFrame([(1,), (2,), (3,), (4,)], "v int")
-    assert sorted(r.v for r in rel.union_distinct(a, b).collect()) == [1, 2, 3, 4, 5, 6]
-    assert sorted(r.v for r in rel.intersect(a, b).collect()) == [3, 4]
+    a = spark.createDataFrame([(7,), (7,), (None,), (20,)], "v int")
+    b = spark.createDataFrame([(20,), (-1,), (None,), (20,)], "v int")
+    values = lambda df: sorted((r.v for r in df.collect()), key=str)
+    assert values(rel.union_distinct(a, b)) == [-1, 20, 7, None]
+    assert values(rel.intersect(a, b)) == [20, None]
     assert rel.union_all(a, b).count() == 8
-    nums = spark.createDataFrame([(i,) for i in range(1, 6)], "v int")
-    assert rel.global_sum(nums, "v").first()[0] == 15
+    assert rel.global_sum(a, "v").first()[0] == 34
 
 
 def test_pair_join(spark):
-    a = spark.createDataFrame([("tom", 1), ("jerry", 3), ("kitty", 2)], "k string, a int")
-    b = spark.createDataFrame([("jerry", 2), ("tom", 1), ("shuke", 2)], "k string, b int")
-    assert sorted(tuple(r) for r in rel.pair_join(a, b, "k").collect()) == [("jerry", 3, 2), ("tom", 1, 1)]
+    a = spark.createDataFrame([("x", 1), ("x", 2), ("y", 3), (None, 4)], "k string, a int")
+    b = spark.createDataFrame([("x", 5), ("z", 6), (None, 7), ("x", 8)], "k string, b int")
+    assert sorted(tuple(r) for r in rel.pair_join(a, b, "k").collect()) == \
+        [("x", 1, 5), ("x", 1, 8), ("x", 2, 5), ("x", 2, 8)]
 
 
 def test_decay_edges(spark):
