@@ -44,6 +44,8 @@ BLOCK_CHARS = 24_000_000
 GROUPS = 256
 #: Encoded pieces that a task remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Token ids that a task sends on at a time.
+SENT_BYTES = 1 << 20
 
 _TOUCHING = re.compile(r" \s|\s ")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -128,25 +130,31 @@ def _encode_pieces(ranks, pattern: str):
     return run
 
 
-def _reassemble(names: list[str]):
-    def run(key: tuple, pieces: pa.Table) -> pa.Table:
-        store, path = open_store(unquote(pieces.column("file")[0].as_py()))
+def _reassemble(names: list[str], id_type: pa.DataType):
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        supply = {}
+        for batch in batches:
+            uri = batch.column("file")[0].as_py()
+            for group, value in zip(batch.column("piece_group").to_pylist(), batch.column("ids")):
+                supply[group] = iter(_unsqueeze(value.as_py()))
+        store, path = open_store(unquote(uri))
         with store.open_input_file(path) as file:
             texts = pq.read_table(file, columns=["keys", "counts", "codes", "groups"],
                                   filters=[("block", "=", key[0].as_py())])
-        row = {n: texts.column(n)[0].as_py() for n in ("counts", "codes", "groups")}
-        by_group = dict(zip(pieces.column("piece_group").to_pylist(), pieces.column("ids").to_pylist()))
-        supply = [iter(_unsqueeze(by_group.pop(g))) for g in range(GROUPS)]
-        ids = [next(supply[g]) for g in row["groups"]]
-        total = sum(row["counts"])
-        planes = pa.decompress(row["codes"], decompressed_size=4 * total, codec="zstd", asbytes=True)
-        codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-        del planes, supply, row["codes"], row["groups"]
-        out, at = [], 0
-        for n in row["counts"]:
-            out.append(b"".join(map(ids.__getitem__, codes[at:at + n].tolist())))
-            at += n
-        return pa.table([texts.column("keys").combine_chunks().flatten(), pa.array(out, pa.binary())], names=names)
+        ids = [next(supply[g]) for g in texts.column("groups")[0].as_py()]
+        keys = texts.column("keys").combine_chunks().flatten()
+        ends = np.cumsum(texts.column("counts")[0].values.to_numpy(), dtype=np.int64)
+        planes = pa.decompress(texts.column("codes")[0].as_buffer(), decompressed_size=4 * int(ends[-1]), codec="zstd")
+        planes = np.frombuffer(planes, np.uint8).reshape(4, -1)
+        out, size, first, at = [], 0, 0, 0
+        for end in ends.tolist():
+            codes = planes[:, at:end].T.copy().view(np.uint32).ravel().tolist()
+            out.append(b"".join(map(ids.__getitem__, codes)))
+            size, at = size + len(out[-1]), end
+            if size >= SENT_BYTES or first + len(out) == len(ends):
+                yield pa.RecordBatch.from_arrays(
+                    [keys.slice(first, len(out)).cast(id_type), pa.array(out, pa.binary())], names)
+                first, out, size = first + len(out), [], 0
     return run
 
 
@@ -173,7 +181,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
               .mapInArrow(_encode_pieces(spark.sparkContext.broadcast(ranks), pattern),
                           "block long, file string, piece_group int, ids binary"))
     out = T.StructType([T.StructField(id_col, key), T.StructField("ids", T.BinaryType())])
-    return pieces.groupBy("block").applyInArrow(_reassemble([id_col, "ids"]), out)
+    return pieces.groupBy("block").applyInArrow(_reassemble([id_col, "ids"], to_arrow_type(key)), out)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", to: str = "decoded") -> DataFrame:
