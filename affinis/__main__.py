@@ -1,9 +1,14 @@
-"""Command line: run one named query or job over a folder of tables.
+r"""Command line: run one named query or job over a folder of tables.
 
     python -m affinis news_profile /data/tables [--out /data/out/news] [--master local[8]]
 
 The result is written as Parquet to ``--out`` (replacing it), or its row count
 is printed when no output folder is given. ``--list`` prints the query names.
+
+The profile job also runs on raw log files, named by comma-separated path lists:
+
+    python -m affinis profile --preset news --clicks /logs/click/20240330,/logs/click/20240331 \
+        --views /logs/inview/20240331 --items /logs/items --out /data/out/news
 """
 
 from __future__ import annotations
@@ -39,10 +44,23 @@ def main(argv=None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
+    text = parser.add_argument_group("profile: the profile job on text files")
+    text.add_argument("--preset", choices=profiling.PRESETS, default="news")
+    text.add_argument("--as-of-ms", type=int, default=profiling.AS_OF_MS, help="the instant that events are aged to")
+    for name in ("--clicks", "--views", "--items"):
+        text.add_argument(name, help="files or folders, separated by commas")
     args = parser.parse_args(argv)
     if args.list or not args.query:
         print("\n".join(sorted(queries)))
         return 0
+    if args.query == "profile":
+        if not (args.clicks and args.views and args.items and args.out):
+            parser.error("profile needs --clicks, --views, --items and --out")
+        spark = build_session("affinis-profile", master=args.master)
+        profiling.run_profile_on_text(spark, args.clicks, args.views, args.items, profiling.PRESETS[args.preset],
+                                      args.out, args.as_of_ms)
+        spark.stop()
+        return 0
     if args.query not in queries or not args.root:
         parser.error(f"unknown query {args.query!r} or missing table folder")
     spark = build_session(f"affinis-{args.query}", master=args.master)

@@ -43,9 +43,3 @@ def scan_range(cells: DataFrame, start: str, stop: str) -> DataFrame:
 def scan_upto(cells: DataFrame, bound: str) -> DataFrame:
     """Row keys up to and including ``bound``."""
     return cells.where(F.col("row_key") <= F.lit(bound)).select(*CELL_COLUMNS)
-
-
-def put_row(row_key: str, family: str, columns: dict, version: int):
-    """Cell rows for one multi-column put, as tuples for createDataFrame."""
-    return [(row_key, family, q, v if isinstance(v, (bytes, bytearray)) or v is None else str(v).encode("utf-8"),
-             version) for q, v in columns.items()]

@@ -171,9 +171,3 @@ def program_views(log: DataFrame) -> DataFrame:
     d = decoded_rows(log).where("is_qiyi")
     secs = F.when(F.col("duration").rlike(r"^-?[0-9]+$"), F.col("duration").try_cast("long"))
     return d.groupBy("dt", "program_name").agg(F.count("*").alias("views"), F.sum(secs).alias("watched_seconds"))
-
-
-def split_records(log: DataFrame, marker: str = "data_log") -> DataFrame:
-    """Multi-line records separated by ``marker`` within each stored text."""
-    return (log.select("dt", F.explode(F.split(F.col("line"), "\\Q" + marker + "\\E", -1)).alias("record"))
-            .where(F.trim(F.col("record")) != ""))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from affinis.operators import devicelog as dl
 from affinis.session import work_dir
 from affinis.sources.tables import read_table
+from affinis.sources.text import read_records
 
 
 def _log(spark, root):
@@ -56,6 +58,6 @@ def device_log_etl(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(dl.ETL_SCHEMA).parquet(path).select(*dl.ETL_COLUMNS)
 
 
-def device_log_records(spark: SparkSession, root: str) -> DataFrame:
-    """Device logs as records separated by the data_log marker."""
-    return dl.split_records(_log(spark, root))
+def log_records(spark: SparkSession, paths: str | list[str], marker: str = "data_log") -> DataFrame:
+    """Records of device-log text files (column ``record``). ``marker`` ends a record, line ends do not."""
+    return read_records(spark, paths, marker).select(F.col("value").alias("record")).where(F.trim("record") != "")

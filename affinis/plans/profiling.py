@@ -18,11 +18,12 @@ from affinis.operators import interactions as ia
 from affinis.operators import profile as pr
 from affinis.operators import ranking as rk
 from affinis.operators import scoring as sc
-from affinis.session import work_dir
+from affinis.session import apply_defaults, work_dir
 from affinis.sources.feed import feed_events, parse_feed, valid_events
 from affinis.sources.items import items_with_id, parse_items
 from affinis.sources.sinks import stage, write_quarantine, write_text
 from affinis.sources.tables import read_table
+from affinis.sources.text import read_path_list
 
 # 2024-04-01 00:00 UTC: the end of the logged month, the profiles' as-of instant.
 AS_OF_MS = 1711929600000
@@ -53,6 +54,9 @@ TAG_SMOOTH = ProfilePreset("tag_smooth", (fc.Facet("tag", "array", "tag"),),
                            {"cs_smooth": "cs_smooth"}, {"tag": 300}, 10)
 
 
+PRESETS = {preset.name: preset for preset in (NEWS, NEWS_SMOOTH, VIDEO, TOPIC, TAG_SMOOTH)}
+
+
 # ---------------------------------------------------------------- building blocks
 
 def written(spark: SparkSession, name: str):
@@ -104,6 +108,24 @@ def run_profile_job(feed: DataFrame, items: DataFrame, preset: ProfilePreset, ou
     return entries
 
 
+def text_feed(spark: SparkSession, clicks: str, views: str) -> DataFrame:
+    """Feed rows from comma-separated lists of click and impression log files
+    or folders. A line's ``log_day`` is the name of the folder that holds its file."""
+    day = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    kinds = [read_path_list(spark, paths).select(day.alias("log_day"), F.lit(kind).alias("kind"),
+                                                 F.col("value").alias("line"))
+             for kind, paths in (("click", clicks), ("inview", views))]
+    return kinds[0].union(kinds[1])
+
+
+def run_profile_on_text(spark: SparkSession, clicks: str, views: str, items: str, preset: ProfilePreset,
+                        out_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
+    """The daily profile job on raw log files: each argument is a comma-separated path list."""
+    apply_defaults(spark)
+    return run_profile_job(text_feed(spark, clicks, views),
+                           read_path_list(spark, items).withColumnRenamed("value", "line"), preset, out_dir, as_of_ms)
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return feed_events(read_table(spark, root, "feed_events"))
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinis.operators import weblog as wl
 from affinis.session import work_dir
 from affinis.sources.delimited import ip_ranges
+from affinis.sources.sinks import stage, write_text
 from affinis.sources.tables import read_table
 
 
@@ -82,18 +81,23 @@ def geo_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     ranges = ip_ranges(read_table(spark, root, "ip_ranges"))
     ips = wl.request_ips(read_table(spark, root, "request_log"))
-    return geolocate_counts(spark, wl.locate(ips, ranges), work_dir(spark, "geo_report"))
-
-
-def geolocate_counts(spark: SparkSession, located: DataFrame, report_path: str) -> DataFrame:
-    """Requests per located (city, x, y); the unlocated count goes to ``report_path``."""
-    summary = located.agg(F.count(F.when(F.col("range_lo").isNull(), 1)).alias("unlocated"),
-                          F.count(F.when(F.col("ip_long").isNull(), 1)).alias("invalid_ip"),
-                          F.count("*").alias("requests")).first().asDict()
-    spark.createDataFrame([(json.dumps(summary),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(report_path)
-    return (located.where(F.col("range_lo").isNotNull())
-            .groupBy("city", "x", "y").agg(F.count("*").alias("requests")))
+    return geolocate_counts(wl.locate(ips, ranges), work_dir(spark, "geo"))
+
+
+def geolocate_counts(located: DataFrame, folder: str) -> DataFrame:
+    """Requests per located (city, x, y); how many found no range goes to ``folder/report``.
+
+    The join runs once: its counts, with those of unlocated requests, are
+    written to ``folder/counts``, and both results are read from there.
+    """
+    counts = stage(located.groupBy("city", "x", "y", F.col("range_lo").isNotNull().alias("located"),
+                                   F.col("ip_long").isNull().alias("invalid")).agg(F.count("*").alias("requests")),
+                   f"{folder}/counts")
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("requests"))), F.lit(0))
+    summary = counts.agg(total(~F.col("located")).alias("unlocated"), total(F.col("invalid")).alias("invalid_ip"),
+                         total(F.lit(True)).alias("requests"))
+    write_text(summary.select(F.to_json(F.struct("*")).alias("value")), f"{folder}/report")
+    return counts.where("located").select("city", "x", "y", "requests")
 
 
 def geo_miss_report(spark: SparkSession, root: str) -> DataFrame:

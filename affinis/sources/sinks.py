@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def write_text(lines: DataFrame, path: str, files: int | None = None) -> None:
@@ -27,4 +27,4 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     recomputing the upstream plan, and two consumers share one computation.
     """
     df.write.mode("overwrite").parquet(path)
-    return SparkSession.getActiveSession().read.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -28,9 +28,9 @@ TEXT_COLUMNS = ("topic", "partition", "offset", "timestamp", "text")
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, count long"
 
 
-def _texts(spark: SparkSession, root: str, topics=None) -> DataFrame:
+def _texts(spark: SparkSession, root: str, topics=None, files_per_trigger: int | None = None) -> DataFrame:
     apply_defaults(spark)
-    t = src.texts(src.record_stream(spark, src.table_pattern(root, MESSAGES)))
+    t = src.texts(src.record_stream(spark, src.table_pattern(root, MESSAGES), files_per_trigger))
     return t.where(F.col("topic").isin(*topics)) if topics else t
 
 
@@ -54,20 +54,25 @@ def stream_union(spark: SparkSession, root: str) -> DataFrame:
     return _appended(spark, clicks.unionByName(views), "stream_union").select(*TEXT_COLUMNS)
 
 
-def stream_batch_count(spark: SparkSession, root: str) -> DataFrame:
+def batch_count(spark: SparkSession, texts: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
     """Token counts within each micro-batch, no state between batches:
-    (batch_id, word, count)."""
-    folder = work_dir(spark, "stream_batch_count")
-
+    (batch_id, word, count). Against a broker, ``{"processingTime": "5 seconds"}``
+    makes a batch every five seconds."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = ct.words(batch, keep=()).groupBy("word").agg(F.count("*").alias("count"))
         counts.write.mode("overwrite").parquet(f"{folder}/out/batch_id={batch_id}")
 
-    runner.run(_texts(spark, root), f"{folder}/checkpoint", mode="append", batch_fn=per_batch)
+    runner.run(texts, f"{folder}/checkpoint", mode="append", batch_fn=per_batch, trigger=trigger)
     return (spark.read.schema("word string, count long, batch_id long").option("basePath", f"{folder}/out")
             .parquet(f"{folder}/out").select("batch_id", "word", "count"))
 
 
+def stream_batch_count(spark: SparkSession, root: str, files_per_trigger: int = 64) -> DataFrame:
+    """Token counts of each batch of at most ``files_per_trigger`` message files."""
+    return batch_count(spark, _texts(spark, root, files_per_trigger=files_per_trigger),
+                       work_dir(spark, "stream_batch_count"))
+
+
 def running_count(spark: SparkSession, texts: DataFrame, folder: str, trigger: dict | None = None) -> None:
     """Run the all-time token count; every batch writes every key's total."""
     runner.run(ct.running_counts(texts), f"{folder}/checkpoint", mode="complete",
@@ -132,14 +137,15 @@ def user_pv_stream(spark: SparkSession, lines: DataFrame, folder: str, trigger:
     """Per-user distinct clicked and viewed items from a stream of feed lines.
 
     Malformed lines go to ``folder/rejected`` by a second query on the same
-    source; the counts run in complete mode with checkpointed state.
+    source, at the same time; the counts run in complete mode with checkpointed state.
     """
     parsed = parse_feed(lines)
-    runner.run(parsed.where(F.col("corrupt").isNotNull()).select("log_day", "kind", "corrupt"),
-               f"{folder}/checkpoint_rejects", mode="append", sink_path=f"{folder}/rejected", trigger=trigger)
-    counts = ct.distinct_item_counts(valid_events(parsed))
-    runner.run(counts, f"{folder}/checkpoint", mode="complete",
-               batch_fn=runner.batch_folder_writer(f"{folder}/out"), trigger=trigger)
+    rejects = runner.begin(parsed.where(F.col("corrupt").isNotNull()).select("log_day", "kind", "corrupt"),
+                           f"{folder}/checkpoint_rejects", mode="append", sink_path=f"{folder}/rejected",
+                           trigger=trigger)
+    counts = runner.begin(ct.distinct_item_counts(valid_events(parsed)), f"{folder}/checkpoint", mode="complete",
+                          batch_fn=runner.batch_folder_writer(f"{folder}/out"), trigger=trigger)
+    runner.finish(rejects, counts)
     snap = runner.last_snapshot(spark, f"{folder}/out", "user_id string, click_pv long, inview_pv long")
     return snap.select("user_id", F.nullif("click_pv", F.lit(0)).alias("click_pv"),
                        F.nullif("inview_pv", F.lit(0)).alias("inview_pv"))
@@ -161,8 +167,9 @@ def start_topic_word_count(spark: SparkSession, servers: str, topics, folder: st
     Returns the two running queries."""
     apply_defaults(spark)
     counts = ct.windowed_counts(src.texts(src.kafka_stream(spark, servers, topics)), size_s, lateness)
-    updates = runner.start(counts, f"{folder}/checkpoint", "update",
-                           runner.batch_folder_writer(f"{folder}/out"), interval)
-    closed = (counts.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint_closed")
-              .trigger(processingTime=interval).format("parquet").option("path", f"{folder}/closed").start())
+    trigger = {"processingTime": interval}
+    updates = runner.begin(counts, f"{folder}/checkpoint", "update",
+                           runner.batch_folder_writer(f"{folder}/out"), trigger=trigger)
+    closed = runner.begin(counts, f"{folder}/checkpoint_closed", "append", sink_path=f"{folder}/closed",
+                          trigger=trigger)
     return updates, closed

@@ -11,36 +11,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
-def batch_folder_writer(path: str, with_batch_column: bool = False):
+def batch_folder_writer(path: str):
     """foreachBatch function writing each micro-batch to ``path/batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batch_id", F.lit(batch_id)) if with_batch_column else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
-def run(stream: DataFrame, checkpoint: str, mode: str = "update", batch_fn=None,
-        sink_path: str | None = None, trigger: dict | None = None) -> None:
-    """Start a query and wait for it; ``availableNow`` by default (process all
-    input that exists, in as many batches as the source limits ask, then stop)."""
+def begin(stream: DataFrame, checkpoint: str, mode: str = "update", batch_fn=None,
+          sink_path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query; ``availableNow`` by default (process all input that
+    exists, in as many batches as the source limits ask, then stop)."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
     else:
         writer = writer.format("parquet").option("path", sink_path)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return writer.start()
+
 
+def finish(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
 
-def start(stream: DataFrame, checkpoint: str, mode: str, batch_fn, interval: str = "5 seconds"):
-    """Start a long-running query with a processing-time trigger (returns the handle)."""
-    return (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).foreachBatch(batch_fn).start())
+
+def run(stream: DataFrame, checkpoint: str, mode: str = "update", batch_fn=None,
+        sink_path: str | None = None, trigger: dict | None = None) -> None:
+    """Start a query and wait for its end."""
+    finish(begin(stream, checkpoint, mode, batch_fn, sink_path, trigger))
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinis.functions.scoring import wilson_lower
-from affinis.plans import cells, feeds, persons, profiling
+from affinis.operators import weblog as wl
+from affinis.plans import cells, devicelog, feeds, persons, profiling, weblog
 from affinis.session import work_dir
 from affinis.sources import jdbc
 from affinis.sources.tables import read_table
@@ -131,7 +132,7 @@ def test_hive_load_appends(spark, sf001):
 
 def test_jdbc_export_fails_if_exists_and_reads_in_parallel(spark, sf001):
     folder = work_dir(spark, "test_db")
-    url = jdbc.derby_url(f"{folder}/db")
+    url = jdbc.derby_url(spark, f"{folder}/db")
     lines = read_table(spark, sf001, "person_lines")
     rejected = persons.export_persons(lines, url, "P", properties=jdbc.DERBY_PROPERTIES)
     assert rejected > 0
@@ -173,3 +174,40 @@ def test_range_problems(spark):
         "y", F.lit(None).cast("string"))
     got = {(r.problem, r.lo) for r in wl.range_problems(ranges).collect()}
     assert got == {("overlap", 10), ("overlap", 30), ("inverted", 200), ("overlap", 65536 * 2)}
+
+
+def test_profile_from_day_folders_of_text(spark, sf001, tmp_path):
+    feed, items = read_table(spark, sf001, "feed_events"), read_table(spark, sf001, "content_items")
+    for kind in ("click", "inview"):
+        for row in feed.where(F.col("kind") == kind).select("log_day").distinct().collect():
+            feed.where((F.col("kind") == kind) & (F.col("log_day") == row.log_day)).select("line") \
+                .write.text(f"{tmp_path}/{kind}/{row.log_day}")
+    items.select("line").write.text(f"{tmp_path}/items")
+    lists = [",".join(sorted(glob.glob(f"{tmp_path}/{kind}/*"))) for kind in ("click", "inview")]
+    got = profiling.run_profile_on_text(spark, lists[0] + ",", lists[1], f"{tmp_path}/items", profiling.NEWS, f"{tmp_path}/out")
+    want = profiling.news_profile(spark, sf001)
+    rounded = ["user_id", "token", F.round("value", 9)]
+    assert got.count() == want.count() > 0
+    assert got.select(*rounded).exceptAll(want.select(*rounded)).isEmpty()
+
+
+def test_log_records_span_lines(spark, tmp_path):
+    # made-up log text for the test
+    (tmp_path / "log.txt").write_text("first\nline two\ndata_logsecond data_log \n data_logthird\n")
+    got = {r.record.strip() for r in devicelog.log_records(spark, str(tmp_path)).collect()}
+    assert got - {""} == {"first\nline two", "second", "third"}
+
+
+def test_embedded_database_only_on_local_paths(spark):
+    assert jdbc.derby_url(spark, "file:///data/db") == "jdbc:derby:/data/db;create=true"
+    with pytest.raises(ValueError, match="database URL"):
+        jdbc.derby_url(spark, "hdfs://names/data/db")
+
+
+def test_unlocated_requests_are_reported(spark, tmp_path):
+    ips = spark.createDataFrame([("0.0.0.5", 5), ("0.0.0.5", 5), ("0.0.0.99", 99), ("x", None)], "ip string, ip_long long")
+    ranges = spark.createDataFrame([(0, 9, "A", "1", None)], "lo long, hi long, city string, x string, y string")
+    got = weblog.geolocate_counts(wl.locate(ips, ranges), str(tmp_path))
+    assert [tuple(r) for r in got.collect()] == [("A", "1", None, 2)]
+    report = spark.read.json(f"{tmp_path}/report").first()
+    assert (report.unlocated, report.invalid_ip, report.requests) == (2, 1, 4)

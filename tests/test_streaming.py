@@ -148,3 +148,20 @@ def test_tables_of_part_files_stream_like_single_files(spark, sf0001, tmp_path,
         spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
     rows = [sorted(map(repr, getattr(Q, name)(spark, root).collect())) for root in (sf0001, str(tmp_path))]
     assert rows[0] == rows[1] and rows[0]
+
+
+def test_each_batch_is_counted_alone(spark, tmp_path):
+    rows = [["a b a"], ["a c"], ["b b"]]
+    for i, texts in enumerate(rows):
+        (spark.createDataFrame([("t", 0, i, t.encode()) for t in texts], "topic string, partition int, offset long, value binary")
+         .selectExpr("topic", "partition", "offset", "timestamp_seconds(offset) AS timestamp", "binary(NULL) AS key", "value")
+         .coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic_messages.parquet"))
+    got = {}
+    for r in Q.stream_batch_count(spark, str(tmp_path), files_per_trigger=1).collect():
+        got.setdefault(r.batch_id, {})[r.word] = r["count"]
+    assert sorted(map(sorted, (d.items() for d in got.values()))) == [[("a", 1), ("c", 1)], [("a", 2), ("b", 1)], [("b", 2)]]
+
+
+def test_word_count_job_over_all_topics(spark, sf001):
+    want = _batch_windows(spark, sf001, topics=("feed_click", "feed_inview", "chatter"))
+    assert _as_counter(Q.topic_word_count_stream(spark, sf001)) == want
