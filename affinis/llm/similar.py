@@ -98,7 +98,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all sets connected by similarity; each set is reached once."""
+    """Pairs that connect all sets connected by similarity: each set and the first of its component."""
     tree = CountTree(sets)
     for seed in range(len(sets)):
         if not tree.left[seed]:
@@ -111,7 +111,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int,
                 if similar(sets[point], sets[other], percent):
                     tree.remove(other)
                     reached.append(other)
-                    yield point, int(other)
+                    yield seed, int(other)
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
@@ -189,14 +189,19 @@ def components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
 
-    def stored(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+    def stored(pairs: DataFrame) -> DataFrame:
         folder = work_dir(spark, "components")
         pairs.distinct().write.parquet(folder)
-        pairs = spark.read.schema("a long, b long").parquet(folder)
-        return pairs, tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+        return spark.read.schema("a long, b long").parquet(folder)
+
+    def all_tied(pairs: DataFrame) -> bool:
+        """Whether each id is tied to a single smaller one, which is tied to none."""
+        ends = pairs.selectExpr("a AS id", "1 AS up", "0 AS down").union(pairs.selectExpr("b", "0", "1"))
+        ids = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        return ids.where("up > 1 OR (up = 1 AND down = 1)").agg(F.count("*")).first()[0] == 0
 
-    pairs, state = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    while state[0]:
+    pairs = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    while not all_tied(pairs):
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")) \
@@ -205,9 +210,6 @@ def components(edges: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")) \
             .union(least.select("a", F.col("least").alias("b")))
-        pairs, after = stored(smaller)
-        if after == state:
-            break
-        state = after
+        pairs = stored(smaller)
     return pairs.select(F.col("a").alias("id"), F.col("b").alias("component")) \
         .union(pairs.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct()
