@@ -61,3 +61,8 @@ def device_log_etl(spark: SparkSession, root: str) -> DataFrame:
 def log_records(spark: SparkSession, paths: str | list[str], marker: str = "data_log") -> DataFrame:
     """Records of device-log text files (column ``record``). ``marker`` ends a record, line ends do not."""
     return read_records(spark, paths, marker).select(F.col("value").alias("record")).where(F.trim("record") != "")
+
+
+def device_log_records(spark: SparkSession, root: str) -> DataFrame:
+    """Device logs as records separated by the data_log marker within each stored text."""
+    return dl.split_records(_log(spark, root))
