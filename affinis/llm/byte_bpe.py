@@ -208,12 +208,12 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", to
 
 def corpus_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, and SHA-256 of its token ids and of the text decoded from them."""
-    return token_digests(spark.read.parquet(table_path(sf_dir, "documents")))
+    return tokens_with_digests(spark.read.parquet(table_path(sf_dir, "documents"))).drop("ids")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """As ``corpus_token_digests``, for given documents."""
+def tokens_with_digests(docs: DataFrame) -> DataFrame:
+    """As ``corpus_token_digests``, for given documents, with the token ids themselves as in ``encode``."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return decode(encode(docs, ranks), ranks).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and digests that show they decode to its text."""
-    return byte_bpe.token_digests(docs)
+    return byte_bpe.tokens_with_digests(docs)
 
 
 STAGES = [

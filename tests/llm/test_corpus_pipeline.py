@@ -1,3 +1,4 @@
+import hashlib
 import os
 import sys
 
@@ -22,3 +23,4 @@ def test_all_stages(spark, sf0001):
     ids = {r.doc_id for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id").collect()}
     assert 0.5 * len(ids) < len(rows) == len({r.doc_id for r in rows}) and {r.doc_id for r in rows} <= ids
     assert all(r.n_tokens > 0 for r in rows)
+    assert all(len(r.ids) == 4 * r.n_tokens and hashlib.sha256(r.ids).hexdigest() == r.ids_sha256 for r in rows)
