@@ -4,8 +4,8 @@
 set occurs (its postings). ``find_items`` then needs no text: for every run of
 test words it takes the postings of the run's rarest word in the block, shifts
 them by the word's offset in the run, and keeps the starts that the lists of the
-other words confirm, rarest first. What is left are exact phrase matches; runs
-without one are looked up by proximity.
+other words confirm, rarest first. What is left are exact phrase matches. Texts
+without one are found by the proximity of the run's words.
 
 Both steps work on one block of texts at a time and shuffle nothing, so a
 passage that many texts share costs no more than its occurrences.
@@ -119,11 +119,19 @@ def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return ascending[at] == values
 
 
-def match_runs(runs: np.ndarray, lists: list[np.ndarray], near: int) -> Iterator[tuple[int, np.ndarray, bool]]:
-    """(run, ascending start positions, exact) for every run that occurs in a block.
+def _beside(places: np.ndarray, ascending: np.ndarray, near: int) -> np.ndarray:
+    """The places that have one of the ``ascending`` positions at most ``near`` away."""
+    closest = np.searchsorted(ascending, places - near)
+    return places[(closest < len(ascending)) & (ascending[np.minimum(closest, len(ascending) - 1)] <= places + near)] \
+        if len(ascending) else places[:0]
 
-    A run without an exact occurrence is reported by the positions of its
-    rarest word that have all its other words at most ``near`` words away.
+
+def match_runs(runs: np.ndarray, lists: list[np.ndarray], near: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(run, ascending start positions, ascending positions close by) for every run that occurs in a block.
+
+    The positions close by are those of the run's rarest word that lie, with all
+    its other words, within ``near`` words of a common centre. Which of the words
+    is rarest in the block makes no difference to where such a place is found.
     """
     sizes = np.array([*map(len, lists), np.iinfo(np.int64).max])  # the last stands for "no word"
     for row in np.flatnonzero(sizes[runs].min(axis=1) > 0):
@@ -135,17 +143,18 @@ def match_runs(runs: np.ndarray, lists: list[np.ndarray], near: int) -> Iterator
             if not len(starts):
                 break
             starts = starts[_among(starts + offset, lists[terms[offset]])]
-        if len(starts):
-            yield row, starts, True
-            continue
-        for offset in rarest_first[1:]:
+        others = [lists[term] for term in dict.fromkeys(terms[rarest_first].tolist())][1:]
+        for other in others:
             if not len(anchor):
                 break
-            others = lists[terms[offset]]
-            closest = np.searchsorted(others, anchor - near)
-            anchor = anchor[(closest < len(others)) & (others[np.minimum(closest, len(others) - 1)] <= anchor + near)]
-        if len(anchor):
-            yield row, anchor, False
+            anchor = _beside(anchor, other, 2 * near)
+        if len(anchor) and others:
+            centres = np.unique(anchor[:, None] + np.arange(-near, near + 1))
+            for other in others:
+                centres = _beside(centres, other, near)
+            anchor = _beside(anchor, centres, near)
+        if len(starts) or len(anchor):
+            yield row, starts, anchor
 
 
 def find_items(index: DataFrame, runs: TestRuns, item_type: T.DataType, near: int = 2 * RUN_WORDS,
@@ -154,10 +163,10 @@ def find_items(index: DataFrame, runs: TestRuns, item_type: T.DataType, near: in
 
     ``items`` are the ids of the test items with a run that occurs word by
     word; ``near_items`` those with a run whose words all occur within ``near``
-    words of its rarest one, where the run itself doesn't occur in the block.
+    words of a common centre, while the text doesn't hold the run itself.
     """
-    if near >= _GAP or runs.words.shape[1] >= _GAP:
-        raise ValueError(f"runs and neighbourhoods must be under {_GAP} words")
+    if 2 * near >= _GAP or runs.words.shape[1] >= _GAP:
+        raise ValueError(f"runs, and neighbourhoods to both sides, must be under {_GAP} words")
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([
         T.StructField(id_col, index.schema["keys"].dataType.elementType), T.StructField("n_words", T.LongType()),
@@ -177,12 +186,13 @@ def find_items(index: DataFrame, runs: TestRuns, item_type: T.DataType, near: in
                 covered: dict[int, list] = {}
                 exact: dict[int, set] = {}
                 close: dict[int, set] = {}
-                for run, starts, is_exact in match_runs(words, lists, near) if len(terms) else ():
+                for run, starts, around in match_runs(words, lists, near) if len(terms) else ():
                     texts = np.searchsorted(first, starts, "right") - 1
                     for text, start in zip(texts.tolist(), starts.tolist()):
-                        (exact if is_exact else close).setdefault(text, set()).update(items[run])
-                        if is_exact:
-                            covered.setdefault(text, []).append((start - int(first[text]), int(lengths[run])))
+                        exact.setdefault(text, set()).update(items[run])
+                        covered.setdefault(text, []).append((start - int(first[text]), int(lengths[run])))
+                    for text in np.setdiff1d(np.searchsorted(first, around, "right") - 1, texts).tolist():
+                        close.setdefault(text, set()).update(items[run])
                 hits = [_merged(covered[i]) if i in covered else [] for i in range(len(counts))]
                 columns = [row["keys"], row["n_words"], hits,
                            *([sorted(d.get(i, ()), key=str) for i in range(len(counts))] for d in (exact, close))]

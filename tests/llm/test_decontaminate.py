@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from affinis.llm import decontaminate as d
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -52,3 +54,18 @@ def test_odd_rows_repeats_and_proximity(spark, monkeypatch):
     assert alone["items"] == [] and alone.near_items == [1, 5]
     assert d.find_contamination(docs.where("false"), bench).count() == 0
     assert {len(r["items"]) for r in d.find_contamination(docs, bench.where("false")).collect()} == {0}
+
+
+def test_proximity_does_not_depend_on_the_neighbours(spark):
+    ten = "one two three four five six seven eight nine ten"
+    inserted = ten.replace("five", "five and then")
+    # Made up: the rarest word of the run is "one" beside the first neighbours and "ten" beside the last.
+    spread = "one " + "x " * 12 + "two three four five six seven eight nine " + "x " * 12 + "ten"
+    texts = [(0, inserted), (1, spread), (2, ten), (3, "ten " * 9), (4, "one " * 20), (5, "x " * 90 + "one two three four five"),
+             (6, "six seven eight nine ten")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([(1, ten)], "item_id long, text string")
+    near = lambda rows: {r.doc_id: r.near_items for r in d.find_contamination(rows, bench).collect()}
+    together = near(docs)
+    assert together == {0: [1], 1: [1], 2: [], 3: [], 4: [], 5: [], 6: []}
+    assert all(near(docs.where(F.col("doc_id").isin(i, other)))[i] == together[i] for i, other in ((0, 0), (1, 3), (1, 4)))
