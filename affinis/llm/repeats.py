@@ -5,6 +5,10 @@ sentence. Which ones is decided by the sentence's last word, so that a passage i
 cut alike wherever it stands, also in the middle of a line. Paragraphs get
 MinHash keys; those that collide are compared exactly, and all that are linked
 form one component, of which only the first occurrence stays.
+
+A long passage may hold no whole paragraph, as in verse, lists and code. So every
+run of ``PASSAGE_WORDS`` words that repeats exactly is found as well, wherever it
+stands, and neighbouring runs join to passages that reach to their real ends.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from affinis.llm.similar import _FACTORS, IdFilter, components, links, shared_keys
-from affinis.llm.words import NON_SPACE, mix, runs, words_of
+from affinis.llm.words import NON_SPACE, Words, mix, runs, words_of
 from affinis.session import work_dir
 from affinis.sources.tables import table_path
 
@@ -28,6 +33,10 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Keys of two minima: 99.8 % of paragraphs that are 80 % similar collide, and 99.995 % of those that are 90 %.
 BANDS = 6
+#: Passages of so many words are found wherever they begin and end.
+PASSAGE_WORDS = 50
+#: Each run of ``PASSAGE_WORDS`` words is looked up by one run of so many words within it.
+MARK_WORDS = 20
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
@@ -81,14 +90,116 @@ def _keys(p: Paragraphs) -> np.ndarray:
                     1).view(np.int64)
 
 
+class Stretches(NamedTuple):
+    """Neighbouring runs of ``PASSAGE_WORDS`` words of one text, as positions among all words."""
+
+    first: np.ndarray  # where the first run begins
+    n_runs: np.ndarray
+    mark: np.ndarray   # a hash that equal runs have in common
+    sums: np.ndarray   # for ``_names``
+    short: np.ndarray
+
+
+def _stretches(words: Words) -> Stretches:
+    """All runs, cut wherever their mark changes: the smallest hash of the shorter runs within, leftmost if equal."""
+    short, span = runs(words.hashes, MARK_WORDS), PASSAGE_WORDS - MARK_WORDS + 1
+    low, at = np.uint64((1 << 20) - 1), np.arange(len(short), dtype=np.uint64)
+    least, width = (short & ~low) | (at & low), 1
+    while 2 * width <= span:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    least = np.minimum(least[:len(least) - span + width], least[span - width:])
+    place = at[:len(least)] + ((least - at[:len(least)]) & low)
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    whole = np.flatnonzero(text[:len(least)] == text[PASSAGE_WORDS - 1:])
+    place = place[whole].astype(np.int64)
+    begins = np.flatnonzero(np.diff(place, prepend=-1))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(short), dtype=np.uint64)])
+    return Stretches(whole[begins], np.diff(begins, append=len(whole)), short[place[begins]].view(np.int64), sums, short)
+
+
+def _names(of: Stretches, first: np.ndarray, n_runs: np.ndarray) -> np.ndarray:
+    """A hash of all words of ``n_runs`` neighbouring runs."""
+    words = of.sums[first + n_runs + PASSAGE_WORDS - MARK_WORDS] - of.sums[first]
+    return mix(mix(words + n_runs.astype(np.uint64)) + of.short[first]).view(np.int64)
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Passages of ``PASSAGE_WORDS`` or more words of texts (key, text) that occur more than once, word by word.
+
+    Columns as in ``repeated_paragraphs``, with ``key`` for the text's id. Runs
+    that overlap their own first occurrence are no copies of it.
+
+    Within a passage, stretches of runs are alike in all copies and are compared
+    as one. Only where the same mark stands in different stretches, as at a
+    passage's ends, is each run compared.
+    """
+    spark, key_type = docs.sparkSession, docs.schema["key"].dataType
+    schema = T.StructType([T.StructField("name", T.LongType()), T.StructField("key", key_type),
+                           *(T.StructField(n, T.LongType()) for n in ("at", "n", "start", "end"))])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column("text"), NON_SPACE):
+                if len(words.hashes) >= PASSAGE_WORDS:
+                    found = _stretches(words)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found.mark), pa.array(_names(found, found.first, found.n_runs))], ["id", "name"])
+
+    folder = work_dir(spark, "passage-marks")
+    docs.select("text").mapInArrow(mark, "id long, name long").groupBy("id") \
+        .agg(F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("varied")).where("n > 1").write.parquet(folder)
+    repeated = spark.read.schema("id long, n long, varied boolean").parquet(folder)
+    filters = spark.sparkContext.broadcast((IdFilter(repeated.select("id")), IdFilter(repeated.where("varied").select("id"))))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, varied = filters.value
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            for words in words_of(batch.column("text"), NON_SPACE):
+                if len(words.hashes) < PASSAGE_WORDS:
+                    continue
+                found = _stretches(words)
+                own = wanted.has(found.mark)
+                at, n, single = found.first[own], found.n_runs[own], varied.has(found.mark[own])
+                times = np.where(single, n, 1)
+                at = np.repeat(at, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                n = np.repeat(np.where(single, 1, n), times)
+                text = np.searchsorted(words.first, at, "right") - 1
+                following = at + n + PASSAGE_WORDS - 1
+                end = np.where(following < words.first[text + 1], np.append(words.start, 0)[following], sizes[words.row + text])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_names(found, at, n)),
+                     batch.column("key").take(pa.array(words.row + text)).cast(to_arrow_type(key_type)),
+                     *(pa.array(x.astype(np.int64)) for x in (at - words.first[text], n, words.start[at], end))], schema.names)
+
+    folder = work_dir(spark, "passage-runs")
+    docs.mapInArrow(cut, schema).write.option("compression", "zstd").parquet(folder)
+    found = spark.read.schema(schema).parquet(folder)
+    place = F.struct("key", "at")
+    first = found.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.max("n").alias("n")) \
+        .where("first != last").select("name", "n", F.col("first.key").alias("first_in"), F.col("first.at").alias("first_at"))
+    # The end less the runs so far is the same for all neighbours, so it names the passage.
+    passage = lambda at, *of: F.col(at) + F.col("n") - F.sum("n").over(Window.partitionBy(*of).orderBy(at))
+    first = first.withColumn("component", F.xxhash64("first_in", passage("first_at", "first_in"))).drop("n")
+    same = F.col("key").eqNullSafe(F.col("first_in"))
+    of = ["key", "component", "first_in", "removed"]
+    copies = found.join(first, "name").withColumn("removed", ~same | (F.col("at") != F.col("first_at"))) \
+        .where(~same | (F.col("at") == F.col("first_at")) | (F.col("at") >= F.col("first_at") + PASSAGE_WORDS)) \
+        .select(*of, "at", "n", "start", "end").distinct()
+    return copies.withColumn("passage", passage("at", *of)).groupBy(*of, "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.sum("n") + PASSAGE_WORDS - 1).alias("n_words")) \
+        .select("key", "start", "end", "n_words", "component", "first_in", "removed")
+
+
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """A row per occurrence of a paragraph that occurs more than once.
+    """A row per occurrence of a paragraph, or of a longer passage, that occurs more than once.
 
     ``id_col``; ``start`` and ``end``, its bytes in the UTF-8 text; ``n_words``;
     ``component``, which all its copies share; ``first_in``, the id of the text
     whose occurrence stays (smallest id, then position); and ``removed``, false
     for that occurrence. Null texts have no paragraphs. Rows that repeat an id
-    and its text count as one text.
+    and its text count as one text. Passages and paragraphs may overlap.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
@@ -136,12 +247,13 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     place = F.struct("key", "start")
     span = found.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     return found.join(span, "component").select(
-        F.col("key").alias(id_col), "start", "end", "n_words", "component",
-        F.col("first.key").alias("first_in"), (place != F.col("first")).alias("removed"))
+        "key", "start", "end", "n_words", "component",
+        F.col("first.key").alias("first_in"), (place != F.col("first")).alias("removed")) \
+        .union(repeated_runs(docs)).withColumnRenamed("key", id_col)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The texts without all but the first occurrence of each repeated paragraph.
+    """The texts without all but the first occurrence of each repeated paragraph or passage.
 
     Texts of which no word is left are dropped; all others stay, with all their columns.
     """
@@ -155,10 +267,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             texts, keep = batch.column(text_col).to_pylist(), []
             for i, spans in enumerate(batch.column("_cuts").to_pylist()):
                 if spans:
-                    data = texts[i].encode()
-                    for span in sorted(spans, key=lambda s: -s["start"]):
-                        data = data[:span["start"]] + data[span["end"]:]
-                    texts[i] = data.decode()
+                    data, left, at = texts[i].encode(), [], 0
+                    for span in sorted(spans, key=lambda s: s["start"]):
+                        left.append(data[at:max(at, span["start"])])
+                        at = max(at, span["end"])
+                    texts[i] = b"".join([*left, data[at:]]).decode()
                 if not spans or texts[i].strip():
                     keep.append(i)
             columns = [pa.array(texts, pa.string()) if n == text_col else batch.column(n) for n in names]

@@ -51,3 +51,20 @@ def test_whole_table_agrees_with_plain_paragraph_counts(spark, sf001):
     exact = {place for places in seen.values() if len(places) > 1 for place in places}
     found = {(r.doc_id, r.start) for r in repeats.repeated_passages(spark, sf001).collect()}
     assert exact <= found and len(found) < 1.3 * len(exact)
+
+
+def test_finds_long_passages_without_whole_paragraphs(spark):
+    rng = np.random.default_rng(3)
+    some = lambda n: [f"w{rng.integers(10 ** 6)}" for _ in range(n)]  # made-up words
+    lines = lambda words: "\n".join(" ".join(words[i:i + 4]) for i in range(0, len(words), 4))
+    prose, verse, wave = some(50), some(60), some(1) * 200
+    rows = [(1, " ".join(some(30) + prose + some(30))), (2, " ".join(some(9) + prose + some(70))),
+            (3, lines(some(8) + verse)), (4, lines(some(12) + verse + some(20))), (5, lines(wave)), (6, " ".join(some(49) * 2))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.n_words, r.first_in, r.removed) for r in repeats.repeated_paragraphs(docs).collect()}
+    assert found == {(1, 50, 1, False), (2, 50, 1, True), (3, 60, 3, False), (4, 60, 3, True),
+                     (5, 50, 5, False), (5, 150, 5, True)}
+    left, before = {r.doc_id: r.text.split() for r in repeats.remove_repeats(docs).collect()}, dict(rows)
+    assert left[2] == before[2].split()[:9] + before[2].split()[59:]
+    assert left[4] == before[4].split()[:12] + before[4].split()[72:]
+    assert left[5] == wave[:50] and all(left[i] == before[i].split() for i in (1, 3, 6))
