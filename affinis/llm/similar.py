@@ -141,13 +141,33 @@ class IdFilter:
         return (self.words[slot // 32] >> (slot % 32).astype(np.int32)) & 1 == 1
 
 
+def meetings(groups: DataFrame, tied: DataFrame, group_sets: int) -> DataFrame:
+    """Where sets of split ``groups`` (key, id, parts, part) meet those of other parts: key, part, block, id.
+
+    All sets outside a group's largest component in ``tied`` (id, component) are
+    dealt to blocks of about ``group_sets``, and each block meets each part.
+    """
+    found = groups.join(tied, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = found.groupBy("key", "component").count()
+    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                                       (F.sum("count") - F.max("count")).alias("others")) \
+        .where("others > 0").withColumn("blocks", F.ceil(F.col("others") / group_sets).cast("int")).drop("others")
+    found = found.join(largest, "key")
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    parts = found.withColumn("block", upto("blocks"))
+    others = found.where("component != largest").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")) \
+        .withColumn("part", upto("parts"))
+    names = ["key", "part", "block", "id"]
+    return parts.select(names).union(others.select(names)).distinct()
+
+
 def links(groups: DataFrame, sets: DataFrame, percent: int, group_sets: int = GROUP_SETS) -> DataFrame:
     """Links (a, b) between the sets (id, members) that share a key in ``groups`` (key, id, n).
 
     A group of more than ``group_sets`` is split. The parts are linked on their
     own first. Then all sets outside the group's largest component meet every
-    part, so that no link between two parts is lost, while the bulk of a large
-    group of copies is read once more and not compared with itself.
+    part, block by block, so that no link between two parts is lost and no task
+    holds more than a part and a block.
     """
     spark = groups.sparkSession
     parts = F.ceil(F.col("n") / group_sets).cast("int")
@@ -162,21 +182,15 @@ def links(groups: DataFrame, sets: DataFrame, percent: int, group_sets: int = GR
 
     def linked(rows: DataFrame, name: str) -> DataFrame:
         folder = work_dir(spark, name)
-        rows.select("key", "part", "id").join(sets, "id").groupBy("key", "part").applyInArrow(search, "a long, b long") \
-            .distinct().write.parquet(folder)
+        rows.select("key", "part", "block", "id").join(sets, "id").groupBy("key", "part", "block") \
+            .applyInArrow(search, "a long, b long").distinct().write.parquet(folder)
         return spark.read.schema("a long, b long").parquet(folder)
 
-    within = linked(groups, "links")
+    within = linked(groups.withColumn("block", F.lit(0)), "links")
     split = groups.where("parts > 1")
     if split.isEmpty():
         return within
-    found = split.join(components(within), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = found.groupBy("key", "component").count()
-    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    others = found.join(largest, "key").where("component != largest") \
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return within.union(linked(split.select("key", "part", "id").union(others.select("key", "part", "id")).distinct(),
-                               "links-across"))
+    return within.union(linked(meetings(split, components(within), group_sets), "links-across"))
 
 
 def components(edges: DataFrame) -> DataFrame:

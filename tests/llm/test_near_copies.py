@@ -68,3 +68,17 @@ def test_bound_never_drops_a_similar_pair():
     tree = similar.CountTree(sets)
     for i in range(0, 200, 10):
         assert {j for j in range(200) if similar.similar(sets[i], sets[j], 50)} <= set(tree.search(i, 50).tolist())
+
+
+def test_sets_that_share_a_key_but_are_not_similar_meet_in_bounded_blocks(spark):
+    groups = spark.range(2000).selectExpr("1L AS key", "id", "20 AS parts", "int(id % 20) AS part")
+    tied = spark.range(50).selectExpr("id", "0L AS component")
+    together = {}
+    for r in similar.meetings(groups, tied, 100).collect():
+        together.setdefault((r.part, r.block), set()).add(r.id)
+    assert max(map(len, together.values())) < 300
+    met = {i: set() for i in range(2000)}
+    for ids in together.values():
+        for i in ids:
+            met[i] |= ids
+    assert all(len(met[i]) == 2000 for i in range(50, 2000))
