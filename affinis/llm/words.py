@@ -35,6 +35,7 @@ class Words(NamedTuple):
     hashes: np.ndarray  # uint64, of the lower-cased (A-Z) word
     start: np.ndarray   # byte positions within the word's own text
     end: np.ndarray
+    section: np.ndarray | None = None  # ascending; equal for words of a text with no break between them
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,7 +60,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-def _slice(data: np.ndarray, offsets: np.ndarray, row: int, word_bytes: np.ndarray) -> Words:
+def _slice(data: np.ndarray, offsets: np.ndarray, row: int, word_bytes: np.ndarray, breaks: np.ndarray | None) -> Words:
     base = offsets[0]
     data, offsets = data[base:offsets[-1]], offsets - base
     inside = np.zeros(len(data) + 1, bool)
@@ -77,11 +78,18 @@ def _slice(data: np.ndarray, offsets: np.ndarray, row: int, word_bytes: np.ndarr
     hashes = mix((sums[end] - sums[start]) * _power_table(_INVERSE, len(data) + 1)[start])
     first = np.searchsorted(start, offsets)
     shift = np.repeat(offsets[:-1], np.diff(first))
-    return Words(row, first, hashes, start - shift, end - shift)
+    section = None
+    if breaks is not None:
+        section = np.cumsum(breaks[data])[start] + np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    return Words(row, first, hashes, start - shift, end - shift, section)
 
 
-def words_of(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> Iterator[Words]:
-    """The words of every text, slice by slice; a null text has no words."""
+def words_of(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray,
+             breaks: np.ndarray | None = None) -> Iterator[Words]:
+    """The words of every text, slice by slice; a null text has no words.
+
+    ``breaks``, also a 256-entry table, marks bytes that part words into sections.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -92,7 +100,7 @@ def words_of(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> Itera
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
-        yield _slice(data, offsets[row:stop + 1], row, word_bytes)
+        yield _slice(data, offsets[row:stop + 1], row, word_bytes, breaks)
         row = stop
 
 
