@@ -33,7 +33,7 @@ from affinis.sources.sinks import stage
 from affinis.sources.tables import table_path
 
 #: Words of a shard.
-SHARD_WORDS = 8_000_000
+SHARD_WORDS = 4_000_000
 #: Bits of the candidates' map, by which the second pass chooses what to count.
 FILTER_BITS = 26
 #: Bits of the map by which a shard skips phrases with a rare part.
@@ -57,7 +57,8 @@ class Corpus:
             parts.append((words.hashes, words.section + last, words.start + shift, words.end + shift))
             last += int(words.section[-1]) + 1 if len(words.section) else 0
         self.data = memoryview(texts.buffers()[2] or b"")
-        self.hashes, self.section, self.start, self.end = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.uint64),) * 4
+        parts = parts or [(np.zeros(0, np.uint64),) * 4]
+        self.hashes, self.section, self.start, self.end = map(np.concatenate, zip(*parts))
 
     def phrase(self, first: int, size: int) -> str:
         """The words from ``first`` on, in lower case (A-Z) and joined by single spaces."""
@@ -101,15 +102,17 @@ def _candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
         names, held, size = ["lang", "key", "n"], {}, 0
 
         def shard() -> Iterator[pa.RecordBatch]:
-            for lang, (total, parts) in held.items():
+            while held:
+                lang, (total, parts) = held.popitem()
                 hashes, section = map(np.concatenate, zip(*parts))
+                parts.clear()
                 support = max(1, -(-min_count * len(hashes) // total))
                 # What the shard may hold of a phrase that it doesn't report.
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.int64()), pa.array([support - 1])], names)
+                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.int64()), pa.array([support - 1])],
+                                                 names)
                 for keys, counts in _mine(hashes, section, longest, crc32(lang.encode()), support):
-                    yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(keys), np.int8))),
-                                                      pa.array(keys.view(np.int64)), pa.array(counts - (support - 1))], names)
-            held.clear()
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)),
+                                                      pa.array(counts - (support - 1))], names)
 
         for lang, total, corpus in _by_lang(batches):
             if not len(corpus.hashes):
@@ -123,20 +126,26 @@ def _candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
                 size = 0
         yield from shard()
 
-    shards = stage(docs.mapInArrow(mine, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")),
-                   work_dir(docs.sparkSession, "phrase-shards"))
-    unreported = shards.where("key is null").select("lang", F.col("n").alias("unreported"))
-    return shards.where("key is not null").join(unreported, "lang").where(F.col("n") + F.col("unreported") >= min_count).select("key")
+    found = docs.mapInArrow(mine, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    found = stage(found, work_dir(docs.sparkSession, "phrase-shards"))
+    unreported = found.where("key is null").select("lang", F.col("n").alias("unreported"))
+    return found.where("key is not null").join(unreported, "lang") \
+        .where(F.col("n") + F.col("unreported") >= min_count).select("key")
 
 
 def _bit_map(keys: DataFrame) -> np.ndarray:
-    """A map of ``1 << FILTER_BITS`` bits in which the keys' bits are set."""
+    """A map of ``1 << FILTER_BITS`` bits, 64 to a number, in which the keys' bits are set."""
     words = keys.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("slot")) \
-        .groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")) \
-        .toArrow()  # at most a row for 64 bits
+        .groupBy(F.shiftright("slot", 6).alias("word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toArrow()  # at most a row for 64 bits
     out = np.zeros(1 << FILTER_BITS - 6, np.int64)
     out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+    return out.view(np.uint64)
+
+
+def _is_set(bit_map: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys >> np.uint64(65 - (64 * len(bit_map)).bit_length())  # the map has 2 ** n bits
+    return bit_map[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
 
 
 def frequent_phrases(docs: DataFrame, totals: DataFrame, min_count: int, longest: int) -> DataFrame:
@@ -146,19 +155,19 @@ def frequent_phrases(docs: DataFrame, totals: DataFrame, min_count: int, longest
     """
     shards = max(1, ceil((totals.agg(F.sum("n")).first()[0] or 0) / SHARD_WORDS))
     docs = docs.join(totals, "lang")
-    chosen = docs.sparkSession.sparkContext.broadcast(np.packbits(_bit_map(
-        _candidates(docs.coalesce(shards), min_count, longest))))  # of a fixed size
+    chosen = docs.sparkSession.sparkContext.broadcast(  # of a fixed size
+        _bit_map(_candidates(docs.coalesce(shards), min_count, longest)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(chosen.value).view(bool)
         for lang, _, corpus in _by_lang(batches):
             for size in range(1, longest + 1):
                 keys, whole = _phrases(corpus.hashes, corpus.section, size, crc32(lang.encode()))
-                place = np.flatnonzero(whole & bits[keys >> np.uint64(64 - FILTER_BITS)])
+                place = np.flatnonzero(whole)
+                place = place[_is_set(chosen.value, keys[place])]
                 _, first, counts = np.unique(keys[place], return_index=True, return_counts=True)
                 phrases = pa.array([corpus.phrase(i, size) for i in place[first].tolist()], pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts, pa.int64())],
-                                                 ["lang", "phrase", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases,
+                                                  pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
     return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase") \
         .agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
@@ -169,8 +178,8 @@ def word_totals(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [np.diff(words.first) for words in words_of(batch.column("text"), WORD_BYTES)]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(np.concatenate([*sizes, np.zeros(0, np.int64)]))],
-                                             ["lang", "n"])
+            sizes = pa.array(np.concatenate([*sizes, np.zeros(0, np.int64)]))
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), sizes], ["lang", "n"])
     return docs.mapInArrow(count, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0")
 
 

@@ -50,8 +50,8 @@ def packed_scores(anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         packed[:len(part)] += part << width * field
     products = (anchors.astype(kind) @ packed.astype(kind).T).astype(exact)
     scores = np.concatenate([products >> width * field & (1 << width) - 1 for field in range(fields)], axis=1)
-    scores = scores[:, :len(candidates)] + low * candidates.sum(1) + (least * anchors.sum(1))[:, None] + low * least * size
-    return scores.astype(np.int64)
+    added = low * candidates.sum(1) + (least * anchors.sum(1))[:, None] + low * least * size
+    return (scores[:, :len(candidates)] + added).astype(np.int64)
 
 
 def _best(group: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -117,7 +117,8 @@ def _searcher(k: int, same_label: bool):
                 def allowed(part: slice) -> np.ndarray:
                     return ((own_label[:, None] == labels[part]) == same_label) & (own[:, None] != ids[part])
 
-                a, r, vec_ids, scores = _search(_matrix(step.column("vector"), width), candidates, ids, allowed, ranges, k)
+                a, r, vec_ids, scores = _search(_matrix(step.column("vector"), width), candidates, ids, allowed,
+                                                ranges, k)
                 chosen = [given[i][j] for i, j in zip(a.tolist(), r.tolist())]
                 parts.append(pa.table([own[a], pa.array([x["id"] for x in chosen], pa.int64()),
                                        pa.array([x["highest"] for x in chosen], pa.int64()), vec_ids, scores], names=names))
@@ -154,7 +155,7 @@ def hard_negatives(items: DataFrame, anchors: DataFrame, positives: int = 5, neg
         dealt = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
         keys = ["shard", "block"] + ["label"] * same_label
         left = asked.withColumn("block", dealt(blocks, 1)).withColumn("shard", every(shards))
-        right = items.select(*[F.col(c).alias(c) for c in items.columns])  # columns of their own, to tell them from the left's
+        right = items.select(*[F.col(c).alias(c) for c in items.columns])  # to tell its columns from the left's
         right = right.withColumn("shard", dealt(shards, 2)).withColumn("block", every(blocks))
         found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
             _searcher(k, same_label), "anchor_id long, range_id long, range_score long, vec_id long, score long")
