@@ -16,11 +16,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from affinis.plans import cells, devicelog, feeds, persons, profiling, text, weblog
+from affinis.plans import cells, devicelog, feeds, journeys, persons, profiling, text, weblog
 from affinis.session import build_session
 from affinis.streaming import queries as streams
 
-MODULES = (profiling, feeds, persons, weblog, devicelog, cells, text, streams)
+MODULES = (profiling, journeys, feeds, persons, weblog, devicelog, cells, text, streams)
 
 
 def available() -> dict:

@@ -12,10 +12,13 @@ def one_object(line: Column, fields: str) -> Column:
     The line is parsed as the first element of a list that ends with a marker.
     Text after the object, a second object or an early end all make the list
     malformed or change its length, which parsing the line alone would not show.
+    The marker is a hash of the line, which no line can hold by itself.
     """
-    listed = F.concat(F.lit("["), line, F.lit(',{"_end":1}]'))
-    elements = F.from_json(listed, f"array<struct<{fields}, _end: int>>", {"mode": "PERMISSIVE"})
-    whole = (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull() & (F.get(elements, F.lit(1))["_end"] == 1)
+    marker = F.xxhash64(line)
+    listed = F.concat(F.lit("["), line, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
+    elements = F.from_json(listed, f"array<struct<{fields}, _end: bigint>>",
+                           {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull() & (F.get(elements, F.lit(1))["_end"] == marker)
     return F.when(whole, F.get(elements, F.lit(0)))
 
 

@@ -8,7 +8,7 @@ the result does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fragments starting with a package prefix are events; the noise prefixes and
@@ -173,6 +173,36 @@ def program_views(log: DataFrame) -> DataFrame:
     return d.groupBy("dt", "program_name").agg(F.count("*").alias("views"), F.sum(secs).alias("watched_seconds"))
 
 
+def viewings(log: DataFrame) -> DataFrame:
+    """(dt, package_name, start, end) in seconds for every event that ends after it started."""
+    event = decode_event(F.col("event"))
+
+    def seconds(text: Column) -> Column:
+        stamp = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), text)
+        return F.unix_seconds(F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+    return event_rows(log).select("dt", event["package_name"].alias("package_name"),
+                                  seconds(event["start_time"]).alias("start"), seconds(event["end_time"]).alias("end")) \
+        .where("end > start")
+
+
+def peak_audience(viewings: DataFrame) -> DataFrame:
+    """Per dt and package: viewings, the most that ran at once, and the first instant when they did.
+
+    A sweep over starts (+1) and ends (-1). They are summed per second first, so
+    the running sum sees at most one row per second however popular an app is,
+    and who leaves at an instant makes room for who comes.
+    """
+    keys = ["dt", "package_name"]
+    change = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                               F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))))
+    changes = viewings.select(*keys, change.alias("c")).groupBy(*keys, F.col("c.at").alias("at")).agg(
+        F.sum("c.change").alias("change"), F.count_if(F.col("c.change") == 1).alias("started"))
+    running = changes.withColumn("level", F.sum("change").over(Window.partitionBy(*keys).orderBy("at")))
+    return running.groupBy(*keys).agg(F.sum("started").alias("viewings"), F.max(F.struct("level", -F.col("at"))).alias("top")) \
+        .select(*keys, "viewings", F.col("top.level").alias("peak"), F.timestamp_seconds(-F.col("top.col2")).alias("peak_at"))
+
+
 def split_records(log: DataFrame, marker: str = "data_log") -> DataFrame:
     """Multi-line records separated by ``marker`` within each stored text."""
     return (log.select("dt", F.explode(F.split(F.col("line"), "\\Q" + marker + "\\E", -1)).alias("record"))

@@ -41,6 +41,11 @@ def devlog_program_views(spark: SparkSession, root: str) -> DataFrame:
     return dl.program_views(_log(spark, root))
 
 
+def tv_peak_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Each app's largest audience per day, and when it had it."""
+    return dl.peak_audience(dl.viewings(_log(spark, root)))
+
+
 def write_viewing_records(records: DataFrame, path: str) -> None:
     """Write records partitioned by dt; a rerun replaces only the days it holds.
 

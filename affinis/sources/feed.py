@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from affinis.functions.scoring import DAY_MS
 from affinis.functions.jsonline import one_object, string_of
 from affinis.functions.text import strip_trailing_ws
 
@@ -71,6 +72,29 @@ def valid_events(parsed: DataFrame) -> DataFrame:
             .where(F.col("ts_ms").isNotNull()))
 
 
+def quality_report(feed: DataFrame, line: str = "line") -> DataFrame:
+    """Per day folder and kind: how many lines there are, and how many have which fault.
+
+    Copies of a line share their faults, so lines are first reduced to one row
+    per different line (by its SHA-256) with its number of copies.
+    """
+    keys = ["log_day", "kind"]
+    parsed = parse_feed(feed, line)
+    good, ts = F.col("corrupt").isNull(), F.col("ts").rlike(r"\A[0-9]+\z")
+    has = lambda c: F.coalesce(F.col(c) != "", F.lit(False))
+    day = F.unix_date(F.try_to_timestamp(F.when(F.col("log_day").rlike(r"\A[0-9]{8}\z"), F.col("log_day")), F.lit("yyyyMMdd"))
+                      .cast("date"))
+    valid = good & has("device_id") & has("news_id") & F.coalesce(ts, F.lit(False))
+    late = F.coalesce(F.floor(F.col("ts").try_cast("long") / F.lit(DAY_MS)) < day, F.lit(False))
+    faults = {"malformed": ~good, "no_user": good & ~has("device_id"), "no_item": good & ~has("news_id"),
+              "bad_time": good & ~F.coalesce(ts, F.lit(False)), "valid": valid, "late": valid & late}
+    lines = parsed.select(*keys, F.sha2(F.col(line), 256).alias("digest"), *[c.alias(name) for name, c in faults.items()]) \
+        .groupBy(*keys, "digest").agg(F.count("*").alias("copies"), *[F.first(name).alias(name) for name in faults])
+    return lines.groupBy(*keys).agg(
+        F.sum("copies").alias("lines"), *[F.sum(F.when(F.col(name), F.col("copies")).otherwise(0)).alias(name) for name in faults],
+        (F.sum("copies") - F.count("*")).alias("repeated"))
+
+
 def feed_events(feed: DataFrame, line: str = "line") -> DataFrame:
     """Raw feed rows to valid typed interactions (user_id, item_id, kind, ts_ms, log_day)."""
     return valid_events(parse_feed(feed, line))

@@ -15,15 +15,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from affinis.session import apply_defaults, work_dir
 from affinis.sources.feed import parse_feed, valid_events
+from affinis.sources.sinks import stage
 from affinis.streaming import counts as ct
+from affinis.streaming import late
 from affinis.streaming import runner
 from affinis.streaming import sources as src
 
 MESSAGES = "topic_messages"
 FEED = "feed_events"
+CHAT = "chat_stream"
 TEXT_COLUMNS = ("topic", "partition", "offset", "timestamp", "text")
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, count long"
 
@@ -122,15 +126,28 @@ def stream_top_k(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return ct.top_k_per_window(counts, k)
 
 
-def topic_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The streaming word-count job: three topics, 5 s windows, checkpointed output.
+def topic_word_count(spark: SparkSession, texts: DataFrame, folder: str, size_s: int = 5,
+                     lateness: str = "1 hour", trigger: dict | None = None) -> DataFrame:
+    """Run the word-count job until its input ends, then close all windows.
 
-    Closed windows are also appended to ``closed`` in the job's folder.
+    Returns every window once. On the next run with the same folder, the job
+    goes on from its checkpoint.
     """
-    texts = _texts(spark, root, ("feed_click", "feed_inview", "chatter"))
-    folder = work_dir(spark, "topic_word_count")
-    closed_windows(spark, texts, f"{folder}/appended")
-    return windowed_count(spark, texts, folder)
+    runner.finish(*begin_word_count(texts, folder, size_s, lateness, trigger))
+    return final_windows(spark, folder)
+
+
+def topic_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The streaming word-count job: three topics, 5 s windows, checkpointed output."""
+    return topic_word_count(spark, _texts(spark, root, ("feed_click", "feed_inview", "chatter")),
+                            work_dir(spark, "topic_word_count"))
+
+
+def stream_late_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts per 5 s window of the chat stream, kept and dropped, with 10 s of allowed lateness."""
+    apply_defaults(spark)
+    records = src.file_stream(spark, src.table_pattern(root, CHAT), src.CHAT_SCHEMA)
+    return late.count_with_drops(spark, records, work_dir(spark, "stream_late_drops"))
 
 
 def user_pv_stream(spark: SparkSession, lines: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
@@ -158,18 +175,40 @@ def stream_user_pv(spark: SparkSession, root: str) -> DataFrame:
     return user_pv_stream(spark, lines, work_dir(spark, "stream_user_pv"))
 
 
-def start_topic_word_count(spark: SparkSession, servers: str, topics, folder: str,
-                           size_s: int = 5, lateness: str = "1 hour", interval: str = "5 seconds"):
-    """The long-running word-count job against a broker: subscribe to ``topics``,
-    count tokens per ``size_s`` window every ``interval``, write each batch's
-    updated windows under ``folder/out`` and append every closed window to
-    ``folder/closed``, each query with its own checkpoint of offsets and state.
-    Returns the two running queries."""
-    apply_defaults(spark)
-    counts = ct.windowed_counts(src.texts(src.kafka_stream(spark, servers, topics)), size_s, lateness)
-    trigger = {"processingTime": interval}
+def begin_word_count(texts: DataFrame, folder: str, size_s: int = 5, lateness: str = "1 hour",
+                     trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the word-count job: two queries, each with its own checkpoint of offsets and state.
+
+    One writes each batch's updated windows under ``folder/out``, the other
+    appends every window to ``folder/closed`` once no more can come.
+    """
+    counts = ct.windowed_counts(texts, size_s, lateness)
     updates = runner.begin(counts, f"{folder}/checkpoint", "update",
                            runner.batch_folder_writer(f"{folder}/out"), trigger=trigger)
     closed = runner.begin(counts, f"{folder}/checkpoint_closed", "append", sink_path=f"{folder}/closed",
                           trigger=trigger)
     return updates, closed
+
+
+def final_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """All windows of a word-count job whose stream has ended.
+
+    Those still open join the closed ones through a table of their own,
+    ``folder/open``. It is replaced whole each time, so when the job is run again
+    and closes such a window itself, the window is not there twice.
+    """
+    closed = spark.read.schema(WINDOW_SCHEMA).parquet(f"{folder}/closed")
+    latest = runner.latest_per_key(spark, f"{folder}/out", ["window_start", "word"], WINDOW_SCHEMA)
+    still_open = latest.join(closed.select("window_start").distinct(), "window_start", "left_anti")
+    names = ["window_start", "window_end", "word", "count"]
+    return closed.select(names).union(stage(still_open.select(names), f"{folder}/open"))
+
+
+def start_topic_word_count(spark: SparkSession, servers: str, topics, folder: str,
+                           size_s: int = 5, lateness: str = "1 hour", interval: str = "5 seconds"):
+    """The word-count job against a broker: subscribe to ``topics`` and count every
+    ``interval``. Returns the two running queries; once they are stopped for good,
+    ``final_windows`` closes what is open."""
+    apply_defaults(spark)
+    return begin_word_count(src.texts(src.kafka_stream(spark, servers, topics)), folder, size_s, lateness,
+                            {"processingTime": interval})

@@ -10,6 +10,7 @@ from affinis.sources.kafka import decoded, kafka_options
 
 RECORD_SCHEMA = ("topic string, partition int, offset long, timestamp timestamp, "
                  "key binary, value binary")
+CHAT_SCHEMA = "partition long, offset long, timestamp timestamp, value binary"
 FEED_SCHEMA = "log_day string, kind string, line string"
 
 

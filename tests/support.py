@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
+import re
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -75,3 +78,35 @@ def compare_with_sql(spark_df, sql: str, root: str, **tol) -> None:
                                 if c in expected.columns and actual[c].dtype.kind in "iu"
                                 and expected[c].dtype.kind in "iu"})
     assert_same(actual, expected, **tol)
+
+
+def feed_events(root: str) -> set[tuple[str, str, str, int]]:
+    """The distinct valid events (user, item, kind, ms) of the feed table, parsed in plain Python."""
+    out = set()
+    for row in pq.read_table(os.path.join(root, "feed_events.parquet")).to_pylist():
+        event = json_object(row["line"])
+        if event is None:
+            continue
+        user, item, ts = event.get("deviceId"), event.get("newsid"), event.get("ts")
+        ts = str(ts) if isinstance(ts, int) and not isinstance(ts, bool) else ts
+        if all(isinstance(x, str) and x for x in (user, item, ts)) and re.fullmatch("[0-9]+", ts):
+            out.add((user, item, row["kind"], int(ts)))
+    return out
+
+
+def item_values(root: str, field: str) -> dict[str, set[str]]:
+    """The distinct elements of an array field of every content item."""
+    out: dict[str, set[str]] = {}
+    for line in pq.read_table(os.path.join(root, "content_items.parquet")).column("line").to_pylist():
+        item = json_object(line)
+        if item and isinstance(item.get("id"), str):
+            out.setdefault(item["id"], set()).update(x for x in item.get(field) or [] if isinstance(x, str))
+    return out
+
+
+def json_object(line: str) -> dict | None:
+    try:
+        value = json.loads(line.rstrip())
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None

@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
+from affinis.operators.devicelog import peak_audience
 from affinis.plans import devicelog as D
 from affinis.sources.tables import read_table
 
@@ -162,3 +164,43 @@ def test_against_sql(spark, folder, name):
     from affinis.plans import devicelog_sql
     from support import compare_with_sql
     compare_with_sql(getattr(D, name)(spark, folder), getattr(devicelog_sql, name.upper() + "_SQL"), folder)
+
+
+def viewings(rows):
+    """(dt, package, start, end) of every event that ends after it started."""
+    stamp = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+    for dt, line in rows:
+        for _, event in events(dt, line):
+            package, found, rest = event.partition(",{")
+            fields = (rest[:-1] if rest.endswith("}") else rest).split(",") if found else [""]
+            at = (0, 1) if re.match(r"1=\d{4}-", fields[0]) else (4, 5) if fields[0] == "1=null" else ()
+            texts = [re.sub(f"^{i + 1}=", "", fields[i]) for i in at if i < len(fields)]
+            if len(texts) == 2 and all(re.fullmatch(stamp, t) for t in texts):
+                start, end = (datetime.strptime(t, "%Y-%m-%d %H:%M:%S") for t in texts)
+                if end > start:
+                    yield dt, package, start, end
+
+
+def peaks(found):
+    apps, out = {}, set()
+    for dt, package, start, end in found:
+        apps.setdefault((dt, package), []).append((start, end))
+    for key, own in apps.items():
+        level = {at: sum(s <= at < e for s, e in own) for at, _ in own}
+        top = max(level.values())
+        out.add((*key, len(own), top, min(at for at, n in level.items() if n == top)))
+    return out
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_tv_peak_audience(spark, sf001, odd, table):
+    root = sf001 if table == "sf0.01" else odd
+    rows = [(r.dt, r.line) for r in read_table(spark, root, "device_log").collect()]
+    got = D.tv_peak_audience(spark, root).collect()
+    assert {tuple(r) for r in got} == peaks(viewings(rows)) and len(got) == len({(r.dt, r.package_name) for r in got})
+
+
+def test_who_leaves_makes_room_for_who_comes(spark):
+    rows = [("d", "app", 0, 10), ("d", "app", 10, 20), ("d", "app", 10, 12), ("d", "app", 15, 18), ("d", "other", 3, 4)]
+    got = peak_audience(spark.createDataFrame(rows, "dt string, package_name string, start long, end long")).collect()
+    assert {(r.package_name, r.viewings, r.peak, r.peak_at.second) for r in got} == {("app", 4, 2, 10), ("other", 1, 1, 3)}

@@ -1,18 +1,24 @@
 """Text sources, record delimiters, the SQL Wilson function and line streams."""
 
 import os
+import re
 import tempfile
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from affinis.functions.scoring import register_sql_functions
+from affinis.plans import feeds
 from affinis.sources import text
 from affinis.sources.feed import feed_events, parse_feed, parse_feed_strict
 from affinis.sources.items import parse_items
 from affinis.streaming import counts as ct
 from affinis.streaming import runner
 from affinis.streaming import sources as src
+from support import json_object
 
 
 def _write(folder, name, content):
@@ -83,3 +89,38 @@ def test_item_fields_of_the_wrong_type_are_null(spark):
     rows = parse_items(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
     assert [(r.id, r["from"], r.tag, r.corrupt) for r in rows] == \
         [("1", None, ["x"], None), (None, "p", None, None), (None, None, None, lines[2])]
+
+
+def test_only_whole_json_objects_pass(spark):
+    """Lines made up to look like an object, or like the reader's own way of finding a line's end."""
+    good = ['{"deviceId":"a","newsid":"b","ts":"1"}', '{}', ' {"deviceId":"it\'s"} \r']
+    bad = ["{'deviceId':'a'}", '{"deviceId":"a"},{"_end":1}] zzz', '{"deviceId":"a"} {}', '[{"deviceId":"a"}]', '"a"', "", "{"]
+    df = spark.createDataFrame([("20240301", "click", line) for line in good + bad], "log_day string, kind string, line string")
+    rows = parse_feed(df).collect()
+    assert [r.line for r in rows if r.corrupt is None] == good and [r.corrupt for r in rows if r.corrupt is not None] == bad
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_feed_quality_report(spark, sf001, odd, table):
+    root = sf001 if table == "sf0.01" else odd
+    counts, lines = defaultdict(Counter), defaultdict(set)
+    for row in pq.read_table(os.path.join(root, "feed_events.parquet")).to_pylist():
+        own, event = counts[row["log_day"], row["kind"]], json_object(row["line"])
+        own["lines"] += 1
+        lines[row["log_day"], row["kind"]].add(row["line"])
+        if event is None:
+            own["malformed"] += 1
+            continue
+        ts = event.get("ts")
+        ts = str(ts) if isinstance(ts, int) and not isinstance(ts, bool) else ts
+        faults = {"no_user": not (isinstance(event.get("deviceId"), str) and event["deviceId"]),
+                  "no_item": not (isinstance(event.get("newsid"), str) and event["newsid"]),
+                  "bad_time": not (isinstance(ts, str) and re.fullmatch("[0-9]+", ts))}
+        own.update(name for name, found in faults.items() if found)
+        if not any(faults.values()):
+            own["valid"] += 1
+            own["late"] += (datetime(1970, 1, 1) + timedelta(milliseconds=int(ts))).strftime("%Y%m%d") < row["log_day"]
+    names = ("lines", "malformed", "no_user", "no_item", "bad_time", "valid", "late")
+    want = {(*key, *[own[n] for n in names], own["lines"] - len(lines[key])) for key, own in counts.items()}
+    got = feeds.feed_quality_report(spark, root).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
