@@ -33,11 +33,14 @@ from affinis.sources.sinks import stage
 from affinis.sources.tables import table_path
 
 #: Words of a shard.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 12_000_000
+#: Bytes of text that are looked at together; a longer text stays whole.
+STEP_BYTES = 8_000_000
 #: Bits of the candidates' map, by which the second pass chooses what to count.
 FILTER_BITS = 26
 #: Bits of the map by which a shard skips phrases with a rare part.
 _SKIP_BITS = 24
+_STEP = 1 << 18
 
 _BYTES = np.arange(256)
 #: Marks and line ends, which no phrase crosses.
@@ -67,7 +70,9 @@ class Corpus:
 
 def _phrases(hashes: np.ndarray, section: np.ndarray, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each run of ``size`` words, and whether the run lies within one section."""
-    keys = mix(runs(hashes, size) ^ np.uint64(seed))
+    keys = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for at in range(0, len(keys), _STEP):  # step by step, as hashing takes several times the space
+        keys[at:at + _STEP] = mix(runs(hashes[at:at + _STEP + size - 1], size) ^ np.uint64(seed))
     return keys, section[:len(keys)] == section[size - 1:]
 
 
@@ -91,9 +96,13 @@ def _mine(hashes: np.ndarray, section: np.ndarray, longest: int, seed: int, supp
 def _by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Corpus]]:
     """Language, the language's words in all texts, and the words of a batch."""
     for batch in batches:
-        for lang in pc.unique(batch.column("lang")).to_pylist():
-            own = batch.filter(pc.equal(batch.column("lang"), lang))
-            yield lang, own.column("n")[0].as_py(), Corpus(own.column("text"))
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        steps = np.cumsum(sizes, dtype=np.int64) // STEP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(steps)]
+        for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a):
+            for lang in pc.unique(part.column("lang")).to_pylist():
+                own = part.filter(pc.equal(part.column("lang"), lang))
+                yield lang, own.column("n")[0].as_py(), Corpus(own.column("text"))
 
 
 def _candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
@@ -118,8 +127,8 @@ def _candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
             if not len(corpus.hashes):
                 continue
             parts = held.setdefault(lang, (total, []))[1]
-            last = parts[-1][1][-1] + 1 if parts else 0
-            parts.append((corpus.hashes, corpus.section + last))
+            last = int(parts[-1][1][-1]) + 1 if parts else 0
+            parts.append((corpus.hashes, (corpus.section + last).astype(np.uint32)))
             size += len(corpus.hashes)
             if size >= SHARD_WORDS:
                 yield from shard()
