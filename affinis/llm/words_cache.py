@@ -26,9 +26,13 @@ _tokenizers: dict[int, tuple] = {}
 
 
 def _split_word(word: str) -> tuple[str, str]:
-    """A word of letters and its closing marks; both have ids of their own."""
+    """A word of letters and its closing marks; both have ids of their own.
+
+    Some letters end in an accent of their own once they are in lower case, which
+    then belongs with the marks. Such words stay whole.
+    """
     core = word.rstrip(".,!?;:")
-    if core == word or not core.isalpha():
+    if core == word or not core.isalpha() or not core.lower().isalpha():
         core = word
     return (core.lower() if core.isascii() else core), word[len(core):]
 

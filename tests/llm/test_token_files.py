@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from affinis.llm import token_files, words_cache
 
 #: Made-up odd texts: nulls, special-token strings, marks, contractions, scripts and control characters.
-TEXTS = [None, "", "  ", "Hello, World!! it's o'clock. A.B, x.", "<|endoftext|> <|startoftext|>", "ÉCOLE école. ΟΔΟΣ, İx.",
+TEXTS = [None, "", "  ", "Hello, World!! it's o'clock. A.B, x.", "<|endoftext|> <|startoftext|>", "ÉCOLE école. ΟΔΟΣ, İx.", "CAMİ. CUMHURİYETİ, İ!",
          "a\x1cb \x85c　d\xa0e", "é ́x 12,5. 漢字。ok", "...", "don't!! 've's", "long " * 9000]
 
 
@@ -43,7 +43,7 @@ def test_files_equal_the_plain_tokenizer(spark, tokenizers_dir, tmp_path):
                                  "doc_id long, text string, key int")
     files = token_files.write_token_files(docs, tokenizer, 2, f"file://{tmp_path}/out")
     got = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
-    assert [r.doc_id for r in got] == [None, *range(90, 101), 100]
+    assert [r.doc_id for r in got] == [None, *range(89, 101), 100]
     assert [r.start for r in got] == [sum(r.n_tokens for r in got[:i]) for i in range(len(got))]
     for r in got[1:-2]:
         assert bytes(r.ids) == ids(TEXTS[100 - r.doc_id]).tobytes(), repr(TEXTS[100 - r.doc_id])[:60]
