@@ -116,6 +116,11 @@ def _as_table(spark: SparkSession, files: DataFrame) -> DataFrame:
     return spark.createDataFrame(files.toPandas(), "archive string")
 
 
+def _apart(archives: DataFrame) -> DataFrame:
+    """The archives' names, dealt out so that each gets a task of its own."""
+    return archives.repartition(max(1, archives.count()))
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages with ``refers_to`` as archives of one gzip stream each; returns their names (``archive``)."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +158,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                     out.write("".join(json.dumps(entry) + "\n" for entry in index).encode())
                 yield pa.RecordBatch.from_pydict({"archive": [f"{folder}/{name}"]})
 
-    return _as_table(archives.sparkSession, archives.repartition("archive").mapInArrow(rewrite, "archive string"))
+    return _as_table(archives.sparkSession, _apart(archives).mapInArrow(rewrite, "archive string"))
 
 
 def _page(urn: str | None) -> int | None:
@@ -202,7 +207,7 @@ def read_archives(archives: DataFrame, batch_bytes: int = 4_000_000) -> DataFram
                 if rows:
                     yield batch_of(rows)
 
-    return archives.repartition("archive").mapInArrow(read, _RECORDS)
+    return _apart(archives).mapInArrow(read, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
