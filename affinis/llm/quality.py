@@ -69,7 +69,13 @@ class Model:
 
 
 def fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600, hidden: int = 24, seed: int = 0) -> Model:
-    """Minimise the non-negative unbiased risk with logistic loss and Adam."""
+    """Minimise the non-negative unbiased risk with logistic loss and Adam.
+
+    Without examples of either kind, the model gives every text the prior.
+    """
+    if not len(good) or not len(mixed):
+        flat = [np.zeros((good.shape[1], 1)), np.zeros(1), np.zeros(1), np.array([np.log(prior / (1 - prior))])]
+        return Model(np.zeros(good.shape[1]), np.ones(good.shape[1]), flat)
     rng = np.random.default_rng(seed)
     mean, scale = mixed.mean(0), mixed.std(0) + 0.01
     good, mixed = (np.clip((x - mean) / scale, -8, 8) for x in (good, mixed))

@@ -23,6 +23,14 @@ def test_needs_a_good_example(spark):
         quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"), docs)
 
 
+def test_empty_tables_repeated_rows_and_a_column_called_score(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (2, None, None)], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    model = quality.train(docs.where("false"), labels, docs.where("false"))
+    assert [round(r.score, 6) for r in quality.add_score(docs, model).collect()] == [0.5] * 3
+    assert quality.add_score(docs.where("false"), model).count() == 0
+
+
 def test_held_out_accuracy(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     got = quality.scored_documents(spark, root)
