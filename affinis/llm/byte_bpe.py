@@ -38,7 +38,7 @@ from affinis.sources.tables import table_path
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Characters of text whose pieces are numbered together.
+#: Characters of text whose pieces are numbered together. Smaller blocks take less memory, but shuffle more pieces.
 BLOCK_CHARS = 24_000_000
 #: Groups that the distinct pieces of a block are shuffled in; one byte names a group.
 GROUPS = 256
@@ -76,7 +76,7 @@ def _unsqueeze(value: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip([head, *ends.tolist()], ends.tolist())]
 
 
-def _number_pieces(id_type: pa.DataType, schema: pa.Schema):
+def _number_pieces(id_type: pa.DataType, schema: pa.Schema, block_chars: int):
     def pack(block: list) -> pa.RecordBatch:
         numbers = defaultdict(count().__next__)
         codes, counts = [], []
@@ -102,7 +102,7 @@ def _number_pieces(id_type: pa.DataType, schema: pa.Schema):
                 text = text.as_py()
                 block.append((key, text))
                 size += len(text or "")
-                if size >= BLOCK_CHARS:
+                if size >= block_chars:
                     yield pack(block)
                     block, size = [], 0
         if block:
@@ -159,7 +159,7 @@ def _reassemble(names: list[str], id_type: pa.DataType):
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``id_col`` and ``ids``: the text's token ids as little-endian unsigned 32-bit integers.
 
     One row per input row, repeated rows and null ids included. A null text
@@ -173,7 +173,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         T.StructField("counts", T.ArrayType(T.IntegerType())), T.StructField("codes", T.BinaryType()),
         T.StructField("groups", T.BinaryType()), T.StructField("pieces", T.ArrayType(T.BinaryType()))])
     folder = work_dir(spark, "bpe-blocks")
-    docs.mapInArrow(_number_pieces(to_arrow_type(key), to_arrow_schema(packed)), packed) \
+    docs.mapInArrow(_number_pieces(to_arrow_type(key), to_arrow_schema(packed), block_chars), packed) \
         .write.option("compression", "zstd").parquet(folder)
     pieces = (spark.read.schema(packed).parquet(folder)
               .select("block", F.input_file_name().alias("file"), F.posexplode("pieces").alias("piece_group", "pieces"))
@@ -211,9 +211,9 @@ def corpus_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tokens_with_digests(spark.read.parquet(table_path(sf_dir, "documents"))).drop("ids")
 
 
-def tokens_with_digests(docs: DataFrame) -> DataFrame:
+def tokens_with_digests(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """As ``corpus_token_digests``, for given documents, with the token ids themselves as in ``encode``."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode(encode(docs, ranks), ranks).select(
+    return decode(encode(docs, ranks, block_chars=block_chars), ranks).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -29,7 +29,7 @@ RUN_WORDS = 10
 #: Every task holds the whole test set, so its text may have this many characters at most.
 MAX_TEST_CHARS = 200_000_000
 #: Words of text that share one block of the index.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_500_000
 #: Positions left free between two texts of a block, so that no run or neighbourhood spans them.
 _GAP = 64
 

@@ -257,15 +257,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Texts of which no word is left are dropped; all others stay, with all their columns.
     """
-    cuts = repeated_paragraphs(docs, id_col, text_col).where("removed") \
-        .groupBy(F.col(id_col).alias("_of")).agg(F.collect_set(F.struct("start", "end")).alias("_cuts"))
     names = docs.columns
-    joined = docs.join(cuts, F.col(id_col) == F.col("_of"), "left").drop("_of")
+    of, spans_col = (f"{name}{'_' * max(map(len, names))}" for name in ("of", "cuts"))  # longer than any name there is
+    cuts = repeated_paragraphs(docs, id_col, text_col).where("removed") \
+        .groupBy(F.col(id_col).alias(of)).agg(F.collect_set(F.struct("start", "end")).alias(spans_col))
+    joined = docs.join(cuts, F.col(id_col) == F.col(of), "left").drop(of)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, keep = batch.column(text_col).to_pylist(), []
-            for i, spans in enumerate(batch.column("_cuts").to_pylist()):
+            for i, spans in enumerate(batch.column(spans_col).to_pylist()):
                 if spans:
                     data, left, at = texts[i].encode(), [], 0
                     for span in sorted(spans, key=lambda s: s["start"]):
