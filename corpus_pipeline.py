@@ -13,12 +13,16 @@ from affinis.llm.samples import fold
 from affinis.session import work_dir
 from affinis.sources.tables import table_path
 
+#: Characters that a task of the last stage encodes together: its workers still hold memory from the earlier stages.
+BLOCK_CHARS = 6_000_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, trained on the labelled ones outside the held-out fold."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).where(fold(4) != 2)
     model = quality.train(docs, labels, docs.where(fold(4) != 2))
-    return quality.add_score(docs, model, "_score").where(F.col("_score") >= quality.THRESHOLD).drop("_score")
+    score = "score" + "_" * max(map(len, docs.columns))  # longer than any name there is
+    return quality.add_score(docs, model, score).where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +36,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stand in an earlier one."""
-    return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    left = repeats.remove_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return left
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and digests that show they decode to its text."""
-    return byte_bpe.tokens_with_digests(docs)
+    return byte_bpe.tokens_with_digests(docs, block_chars=BLOCK_CHARS)
 
 
 STAGES = [
