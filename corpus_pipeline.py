@@ -6,6 +6,9 @@ before it kept. ``run`` writes each stage's result to the shared work folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from affinis.llm import byte_bpe, decontaminate, near_copies, quality, repeats
@@ -15,8 +18,20 @@ from affinis.sources.tables import table_path
 
 #: Characters that a task of the last stage encodes together: its workers still hold memory from the earlier stages.
 BLOCK_CHARS = 6_000_000
+#: Bytes of rows that go to a Python worker at a time.
+BATCH_BYTES = "8m"
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a stage, and what the session runs after it, with small Arrow batches, as long texts make large ones."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+    return run_stage
 
 
+@in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, trained on the labelled ones outside the held-out fold."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).where(fold(4) != 2)
@@ -25,6 +40,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.add_score(docs, model, score).where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-copies: that with the smallest id. Repeated rows become one.
 
@@ -34,6 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
+@in_small_batches
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stand in an earlier one."""
     left = repeats.remove_repeats(docs)
@@ -42,6 +59,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark. Those without an id share one fate."""
     found = decontaminate.find_contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
@@ -49,6 +67,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
 
 
+@in_small_batches
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and digests that show they decode to its text."""
     return byte_bpe.tokens_with_digests(docs, block_chars=BLOCK_CHARS)
