@@ -20,7 +20,7 @@ from affinis.functions.text import space_tokens, utf8_text
 from affinis.streaming import runner
 
 #: Offsets of a partition that are put in order together.
-RUN_OFFSETS = 20_000
+RUN_OFFSETS = 2_000
 SECOND = 1_000_000
 
 
@@ -42,7 +42,8 @@ def mark_late(records: DataFrame, tops: DataFrame | None, size_s: int, lateness_
     size = size_s * SECOND
     marked = runs.withColumn("own", F.max(at).over(in_run)).join(before, ["partition", "run"]) \
         .withColumn("window", at - F.pmod(at, F.lit(size))) \
-        .withColumn("late", F.coalesce(F.col("window") + size <= F.greatest("own", "before") - lateness_s * SECOND, F.lit(False)))
+        .withColumn("late", F.col("window") + size <= F.greatest("own", "before") - lateness_s * SECOND) \
+        .fillna(False, ["late"])
     return marked.drop("run", "own", "before"), latest.groupBy("partition").agg(F.max("top").alias("top"))
 
 
@@ -77,5 +78,5 @@ def count_with_drops(spark: SparkSession, records: DataFrame, folder: str, size_
     counts = spark.read.schema("window long, word string, count long, dropped long, batch_id long") \
         .option("basePath", f"{folder}/counts").parquet(f"{folder}/counts")
     return counts.groupBy("window", "word").agg(F.sum("count").alias("count"), F.sum("dropped").alias("dropped")).select(
-        F.timestamp_micros("window").alias("window_start"), F.timestamp_micros(F.col("window") + size_s * SECOND).alias("window_end"),
-        "word", "count", "dropped")
+        F.timestamp_micros("window").alias("window_start"),
+        F.timestamp_micros(F.col("window") + size_s * SECOND).alias("window_end"), "word", "count", "dropped")
