@@ -37,6 +37,8 @@ BANDS = 6
 PASSAGE_WORDS = 50
 #: Each run of ``PASSAGE_WORDS`` words is looked up by one run of so many words within it.
 MARK_WORDS = 20
+#: Stretches whose runs a task remembers to have named.
+KNOWN_STRETCHES = 100_000
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
@@ -123,6 +125,15 @@ def _names(of: Stretches, first: np.ndarray, n_runs: np.ndarray) -> np.ndarray:
     return mix(mix(words + n_runs.astype(np.uint64)) + of.short[first]).view(np.int64)
 
 
+def _each(at: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``at``, ``at`` + 1 and so on, ``n`` of them for each element."""
+    return np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Passages of ``PASSAGE_WORDS`` or more words of texts (key, text) that occur more than once, word by word.
 
@@ -131,11 +142,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     Within a passage, stretches of runs are alike in all copies and are compared
     as one. Only where the same mark stands in different stretches, as at a
-    passage's ends, is each run compared.
+    passage's ends, are single runs compared, and those of equal stretches once.
+    So every occurrence of a stretch is one row, however many runs it has.
     """
     spark, key_type = docs.sparkSession, docs.schema["key"].dataType
     schema = T.StructType([T.StructField("name", T.LongType()), T.StructField("key", key_type),
-                           *(T.StructField(n, T.LongType()) for n in ("at", "n", "start", "end"))])
+                           *(T.StructField(n, T.LongType()) for n in ("at", "n", "start", "end")),
+                           *(T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("starts", "ends")),
+                           T.StructField("runs", T.ArrayType(T.LongType()))])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +166,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     filters = spark.sparkContext.broadcast((IdFilter(repeated.select("id")), IdFilter(repeated.where("varied").select("id"))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches; those of varied marks with the bytes of each run, and the runs' names where the stretch is new."""
         wanted, varied = filters.value
+        known = set()
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
             for words in words_of(batch.column("text"), NON_SPACE):
@@ -160,35 +176,67 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                     continue
                 found = _stretches(words)
                 own = wanted.has(found.mark)
-                at, n, single = found.first[own], found.n_runs[own], varied.has(found.mark[own])
-                times = np.where(single, n, 1)
-                at = np.repeat(at, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                n = np.repeat(np.where(single, 1, n), times)
+                at, n, times = found.first[own], found.n_runs[own], found.n_runs[own] * varied.has(found.mark[own])
                 text = np.searchsorted(words.first, at, "right") - 1
-                following = at + n + PASSAGE_WORDS - 1
-                end = np.where(following < words.first[text + 1], np.append(words.start, 0)[following], sizes[words.row + text])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_names(found, at, n)),
-                     batch.column("key").take(pa.array(words.row + text)).cast(to_arrow_type(key_type)),
-                     *(pa.array(x.astype(np.int64)) for x in (at - words.first[text], n, words.start[at], end))], schema.names)
 
-    folder = work_dir(spark, "passage-runs")
+                def end(run: np.ndarray, text: np.ndarray) -> np.ndarray:
+                    following = run + PASSAGE_WORDS
+                    return np.where(following < words.first[text + 1], np.append(words.start, 0)[np.minimum(
+                        following, len(words.start))], sizes[words.row + text])
+
+                names = _names(found, at, n)
+                new = np.zeros(len(at), bool)
+                new[np.unique(names, return_index=True)[1]] = True
+                new &= (times > 0) & np.array([name not in known for name in names.tolist()], bool)
+                if len(known) > KNOWN_STRETCHES:
+                    known.clear()  # names that come again are merged later on
+                known.update(names[new].tolist())
+                each, start = _each(at, times), np.repeat(words.start[at], times)
+                fresh = _each(at, times * new)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), batch.column("key").take(pa.array(words.row + text)).cast(to_arrow_type(key_type)),
+                     *(pa.array(x.astype(np.int64)) for x in (
+                         at - words.first[text], n, words.start[at], end(at + n - 1, text))),
+                     _lists((words.start[each] - start).astype(np.int32), times),
+                     _lists((end(each, np.repeat(text, times)) - start).astype(np.int32), times),
+                     _lists(_names(found, fresh, np.ones(len(fresh), np.int64)), times * new)], schema.names)
+
+    folder = work_dir(spark, "passage-stretches")
     docs.mapInArrow(cut, schema).write.option("compression", "zstd").parquet(folder)
     found = spark.read.schema(schema).parquet(folder)
+
+    # What is compared: the runs of stretches of varied marks, and all other stretches as a whole.
     place = F.struct("key", "at")
-    first = found.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.max("n").alias("n")) \
-        .where("first != last").select("name", "n", F.col("first.key").alias("first_in"), F.col("first.at").alias("first_at"))
+    pieces = found.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.max("n").alias("n")) \
+        .join(found.where("size(runs) > 0").select("name", "runs").dropDuplicates(["name"]), "name", "left") \
+        .select("name", "first", "last", F.when(F.col("runs").isNull(), F.col("n")).otherwise(1).alias("n"),
+                F.posexplode(F.coalesce("runs", F.array("name"))).alias("i", "piece"))
+    moved = lambda to: F.struct(F.col(f"{to}.key").alias("key"), (F.col(f"{to}.at") + F.col("i")).alias("at"))
+    first = pieces.groupBy("piece").agg(F.min(moved("first")).alias("first"), F.max(moved("last")).alias("last"),
+                                        F.max("n").alias("n")).where("first != last") \
+        .select("piece", "n", F.col("first.key").alias("first_in"), F.col("first.at").alias("first_at"))
     # The end less the runs so far is the same for all neighbours, so it names the passage.
-    passage = lambda at, *of: F.col(at) + F.col("n") - F.sum("n").over(Window.partitionBy(*of).orderBy(at))
-    first = first.withColumn("component", F.xxhash64("first_in", passage("first_at", "first_in"))).drop("n")
-    same = F.col("key").eqNullSafe(F.col("first_in"))
+    so_far = F.sum("n").over(Window.partitionBy("first_in").orderBy("first_at"))
+    first = first.withColumn("component", F.xxhash64("first_in", F.col("first_at") + F.col("n") - so_far)).drop("n")
+    # Runs ``low`` to ``high`` of a stretch are copies of those of its first text at the same distance from ``origin``.
+    shared = pieces.select("name", "n", "i", "piece").join(first, "piece") \
+        .groupBy("name", "component", "first_in", (F.col("first_at") - F.col("i")).alias("origin")) \
+        .agg(F.min("i").cast("int").alias("low"), F.max(F.col("i") + F.col("n") - 1).cast("int").alias("high"))
+
+    same, distance = F.col("key").eqNullSafe(F.col("first_in")), F.col("at") - F.col("origin")
     of = ["key", "component", "first_in", "removed"]
-    copies = found.join(first, "name").withColumn("removed", ~same | (F.col("at") != F.col("first_at"))) \
-        .where(~same | (F.col("at") == F.col("first_at")) | (F.col("at") >= F.col("first_at") + PASSAGE_WORDS)) \
-        .select(*of, "at", "n", "start", "end").distinct()
-    return copies.withColumn("passage", passage("at", *of)).groupBy(*of, "passage").agg(
+    copies = found.drop("runs", "n").join(shared, "name").where(~same | (distance == 0) | (distance >= PASSAGE_WORDS)) \
+        .select("key", "component", "first_in", (~same | (distance != 0)).alias("removed"),
+                (F.col("at") + F.col("low")).alias("at"), (F.col("at") + F.col("high") + 1).alias("to"),
+                (F.col("start") + F.coalesce(F.get("starts", "low"), F.lit(0))).alias("start"),
+                F.coalesce(F.col("start") + F.get("ends", "high"), "end").alias("end")) \
+        .repartition("key", "component").distinct()
+    in_order = Window.partitionBy(*of).orderBy("at", "to")
+    before = F.max("to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return copies.withColumn("opens", F.when(before.isNull() | (F.col("at") > before), F.col("at"))) \
+        .withColumn("passage", F.max("opens").over(in_order)).groupBy(*of, "passage").agg(
         F.min("start").alias("start"), F.max("end").alias("end"),
-        (F.sum("n") + PASSAGE_WORDS - 1).alias("n_words")) \
+        (F.max("to") - F.min("at") + PASSAGE_WORDS - 1).alias("n_words")) \
         .select("key", "start", "end", "n_words", "component", "first_in", "removed")
 
 

@@ -68,3 +68,32 @@ def test_finds_long_passages_without_whole_paragraphs(spark):
     assert left[2] == before[2].split()[:9] + before[2].split()[59:]
     assert left[4] == before[4].split()[:12] + before[4].split()[72:]
     assert left[5] == wave[:50] and all(left[i] == before[i].split() for i in (1, 3, 6))
+
+
+def test_finds_every_repeated_run_of_texts_with_edits(spark):
+    rng = np.random.default_rng(4)
+    some = lambda n: [f"w{rng.integers(10 ** 6)}" for _ in range(n)]  # made-up words
+    base, texts = some(400), []
+    for _ in range(30):
+        begin = rng.integers(0, 200)
+        words = some(rng.integers(0, 5)) + base[begin:begin + rng.integers(60, 400)] + some(rng.integers(0, 5))
+        for at in rng.integers(0, len(words), rng.integers(0, 4)):
+            words[at:at + rng.integers(0, 2)] = some(1)
+        texts.append(words)
+    texts += [texts[0] + some(3) + texts[0], texts[1], (some(7) * 30)]
+    first, expected = {}, {}
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            run = tuple(words[at:at + 50])
+            key, start = first.setdefault(run, (i, at))
+            if key != i or at - start >= 50:
+                expected.setdefault(i, set()).update(range(at, at + 50))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "key long, text string")
+    found = {}
+    for r in repeats.repeated_runs(docs).where("removed").collect():
+        text = " ".join(texts[r.key])
+        begin = text[:r.start].count(" ")
+        n = len(text[r.start:r.end].split())
+        assert n == r.n_words
+        found.setdefault(r.key, set()).update(range(begin, begin + n))
+    assert found == expected
