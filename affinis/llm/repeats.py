@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from pyspark.sql.pandas.types import to_arrow_type
 
 from affinis.llm.similar import _FACTORS, IdFilter, components, links, shared_keys
+from affinis.llm.stages import staged
 from affinis.llm.words import NON_SPACE, Words, mix, runs, words_of
-from affinis.session import work_dir
 from affinis.sources.tables import table_path
 
 #: Paragraphs with fewer words are common phrases, not copies.
@@ -157,12 +157,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                 if len(words.hashes) >= PASSAGE_WORDS:
                     found = _stretches(words)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.mark), pa.array(_names(found, found.first, found.n_runs))], ["id", "name"])
+                        [pa.array(found.mark), pa.array(_names(found, found.first, found.n_runs).astype(np.int32))], ["id", "name"])
 
-    folder = work_dir(spark, "passage-marks")
-    docs.select("text").mapInArrow(mark, "id long, name long").groupBy("id") \
-        .agg(F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("varied")).where("n > 1").write.parquet(folder)
-    repeated = spark.read.schema("id long, n long, varied boolean").parquet(folder)
+    repeated = staged(docs.select("text").mapInArrow(mark, "id long, name int").groupBy("id").agg(
+        F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("varied")).where("n > 1"), "passage-marks")
     filters = spark.sparkContext.broadcast((IdFilter(repeated.select("id")), IdFilter(repeated.where("varied").select("id"))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,9 +199,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                      _lists((end(each, np.repeat(text, times)) - start).astype(np.int32), times),
                      _lists(_names(found, fresh, np.ones(len(fresh), np.int64)), times * new)], schema.names)
 
-    folder = work_dir(spark, "passage-stretches")
-    docs.mapInArrow(cut, schema).write.option("compression", "zstd").parquet(folder)
-    found = spark.read.schema(schema).parquet(folder)
+    found = staged(docs.mapInArrow(cut, schema), "passage-stretches")
 
     # What is compared: the runs of stretches of varied marks, and all other stretches as a whole.
     place = F.struct("key", "at")
@@ -219,13 +215,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     so_far = F.sum("n").over(Window.partitionBy("first_in").orderBy("first_at"))
     first = first.withColumn("component", F.xxhash64("first_in", F.col("first_at") + F.col("n") - so_far)).drop("n")
     # Runs ``low`` to ``high`` of a stretch are copies of those of its first text at the same distance from ``origin``.
-    shared = pieces.select("name", "n", "i", "piece").join(first, "piece") \
+    shared = pieces.select("name", "n", "i", "piece").join(staged(first, "passage-pieces"), "piece") \
         .groupBy("name", "component", "first_in", (F.col("first_at") - F.col("i")).alias("origin")) \
         .agg(F.min("i").cast("int").alias("low"), F.max(F.col("i") + F.col("n") - 1).cast("int").alias("high"))
 
     same, distance = F.col("key").eqNullSafe(F.col("first_in")), F.col("at") - F.col("origin")
     of = ["key", "component", "first_in", "removed"]
-    copies = found.drop("runs", "n").join(shared, "name").where(~same | (distance == 0) | (distance >= PASSAGE_WORDS)) \
+    copies = found.drop("runs", "n").join(staged(shared, "passage-copies"), "name").where(~same | (distance == 0) | (distance >= PASSAGE_WORDS)) \
         .select("key", "component", "first_in", (~same | (distance != 0)).alias("removed"),
                 (F.col("at") + F.col("low")).alias("at"), (F.col("at") + F.col("high") + 1).alias("to"),
                 (F.col("start") + F.coalesce(F.get("starts", "low"), F.lit(0))).alias("start"),
@@ -268,9 +264,7 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     [batch.column("key").take(pa.array(p.text)).cast(to_arrow_type(key_type)),
                      *(pa.array(x.astype(np.int64)) for x in (p.start, p.end, p.n_words, p.id)), keys], schema.names)
 
-    folder = work_dir(spark, "paragraphs")
-    docs.mapInArrow(cut, schema).write.option("compression", "zstd").parquet(folder)
-    found = spark.read.schema(schema).parquet(folder)
+    found = staged(docs.mapInArrow(cut, schema), "paragraphs")
     groups = shared_keys(found.select(F.explode("keys").alias("key"), "id"))
     wanted = spark.sparkContext.broadcast(IdFilter(groups.select("id")))
 
@@ -282,10 +276,9 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 sets = [np.unique(p.hashes[p.begins[i]:p.ends[i]]).tobytes() for i in own]
                 yield pa.RecordBatch.from_arrays([pa.array(p.id[own]), pa.array(sets, pa.binary())], ["id", "members"])
 
-    stored = work_dir(spark, "paragraph-shingles")
-    docs.select("text").mapInArrow(members, "id long, members binary") \
-        .join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(stored)
-    linked = components(links(groups, spark.read.schema("id long, members binary").parquet(stored), PERCENT))
+    sets = staged(docs.select("text").mapInArrow(members, "id long, members binary") \
+        .join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "paragraph-shingles")
+    linked = components(links(groups, sets, PERCENT))
     # A common paragraph may have very many occurrences, so they are counted by aggregates and met by joins.
     found = found.drop("keys").join(linked, "id", "left")
     often = found.where("component is null").groupBy("id").count().where("count > 1").select("id")

@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from affinis.llm.stages import staged
 from affinis.llm.words import mix
-from affinis.session import work_dir
 
 #: Hash groups that a set's members are counted in: the dimensions of the tree.
 DIMENSIONS = 256
@@ -116,14 +116,11 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int,
 
 def shared_keys(keys: DataFrame) -> DataFrame:
     """Rows (key, id) of keys that several ids have; of keys with the same ids, one stays."""
-    spark = keys.sparkSession
-    folder = work_dir(spark, "shared-keys")
     counted = keys.repartition("key").distinct().withColumn("n", F.count("*").over(Window.partitionBy("key")))
-    counted.where("n > 1").write.parquet(folder)
-    shared = spark.read.schema("key long, id long, n long").parquet(folder)
+    shared = staged(counted.where("n > 1"), "shared-keys")
     kept = shared.groupBy("key").agg(F.first("n").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")) \
         .groupBy("n", "ids").agg(F.min("key").alias("key"))
-    return shared.join(kept.select("key"), "key", "left_semi")
+    return staged(shared.join(kept.select("key"), "key", "left_semi"), "shared-groups")
 
 
 class IdFilter:
@@ -169,7 +166,6 @@ def links(groups: DataFrame, sets: DataFrame, percent: int, group_sets: int = GR
     part, block by block, so that no link between two parts is lost and no task
     holds more than a part and a block.
     """
-    spark = groups.sparkSession
     parts = F.ceil(F.col("n") / group_sets).cast("int")
     groups = groups.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
 
@@ -181,10 +177,8 @@ def links(groups: DataFrame, sets: DataFrame, percent: int, group_sets: int = GR
         return pa.table([ids[a], ids[b]], names=["a", "b"])
 
     def linked(rows: DataFrame, name: str) -> DataFrame:
-        folder = work_dir(spark, name)
-        rows.select("key", "part", "block", "id").join(sets, "id").groupBy("key", "part", "block") \
-            .applyInArrow(search, "a long, b long").distinct().write.parquet(folder)
-        return spark.read.schema("a long, b long").parquet(folder)
+        return staged(rows.select("key", "part", "block", "id").join(sets, "id").groupBy("key", "part", "block")
+                      .applyInArrow(search, "a long, b long").distinct(), name)
 
     within = linked(groups.withColumn("block", F.lit(0)), "links")
     split = groups.where("parts > 1")
@@ -201,12 +195,9 @@ def components(edges: DataFrame) -> DataFrame:
     Rounds grow with the logarithm of the longest chain. Only minima are
     gathered per id, so one with very many links is no burden to a task.
     """
-    spark = edges.sparkSession
 
     def stored(pairs: DataFrame) -> DataFrame:
-        folder = work_dir(spark, "components")
-        pairs.distinct().write.parquet(folder)
-        return spark.read.schema("a long, b long").parquet(folder)
+        return staged(pairs.distinct(), "components")
 
     def all_tied(pairs: DataFrame) -> bool:
         """Whether each id is tied to a single smaller one, which is tied to none."""
