@@ -76,6 +76,27 @@ def attributed_clicks(events: DataFrame, materialize) -> DataFrame:
         (F.col("ts_ms") - F.col("view")).alias("delay_ms"))
 
 
+def exposure_click_rates(events: DataFrame, materialize) -> DataFrame:
+    """How often an item is clicked after a user's first, second and every later impression of it.
+
+    A click belongs to the latest impression of the same user and item at or
+    before it; clicks without one are left out. Impressions are numbered within
+    an hour and the hours before it are added as counts, so that no window holds
+    all events of a pair. ``materialize`` writes the distinct events, which are read twice.
+    """
+    keys = ["user_id", "item_id"]
+    seen = materialize(distinct_events(events).withColumn("hour", _slot(HOUR_MS)))
+    shown = F.count_if(F.col("kind") == "inview")
+    earlier = F.sum("views").over(Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    hours = seen.groupBy(*keys, "hour").agg(shown.alias("views")).withColumn("earlier", F.coalesce(earlier, F.lit(0)))
+    so_far = Window.partitionBy(*keys, "hour").orderBy("ts_ms").rangeBetween(Window.unboundedPreceding, 0)
+    numbered = seen.withColumn("so_far", shown.over(so_far)).join(hours, [*keys, "hour"]) \
+        .groupBy(*keys, (F.col("earlier") + F.col("so_far")).alias("exposure")).agg(F.max(F.col("kind") == "click").alias("clicked"))
+    return numbered.where("exposure > 0").groupBy("exposure").agg(
+        F.count("*").alias("shown"), F.count_if("clicked").alias("clicked")) \
+        .withColumn("click_rate", F.col("clicked") / F.col("shown"))
+
+
 def retention(events: DataFrame) -> DataFrame:
     """For the users first seen on a day, the share of them active on each day since.
 

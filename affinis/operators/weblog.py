@@ -52,11 +52,39 @@ def client_ips(log: DataFrame) -> DataFrame:
 def request_hours(log: DataFrame) -> DataFrame:
     """UTC hour of each parsable ``[dd/Mon/yyyy:HH:mm:ss +hhmm]`` request time."""
     f = access_fields(log)
-    stamp = F.concat_ws(" ", F.get("fields", 3), F.get("fields", 4))
-    inner = F.regexp_extract(stamp, r"^\[(.+)\]$", 1)
-    ts = F.try_to_timestamp(inner, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
     return (f.where(F.get("fields", 3).isNotNull() & F.get("fields", 4).isNotNull())
-            .select(F.date_trunc("hour", ts).alias("hour")).where(F.col("hour").isNotNull()))
+            .select(F.date_trunc("hour", _request_time()).alias("hour")).where(F.col("hour").isNotNull()))
+
+
+def _request_time() -> F.Column:
+    stamp = F.concat_ws(" ", F.get("fields", 3), F.get("fields", 4))
+    return F.try_to_timestamp(F.regexp_extract(stamp, r"^\[(.+)\]$", 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
+def visits_by_source(log: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Visits, visitors, lines and one-line visits per site that sent the visitor ("-" if unknown).
+
+    A visit goes on while no more than ``idle_seconds`` pass between a visitor's
+    lines; its source is the referrer host of its first line. All lines within a
+    slot of that length belong to one visit, so lines are reduced to a row per
+    visitor and slot first, and one visitor with very many lines is no burden.
+    Lines without a valid time are skipped.
+    """
+    host = F.replace(F.get(F.split(F.get("fields", 10), "/"), 2), F.lit('"'), F.lit(""))
+    lines = access_fields(log).select(F.get("fields", 0).alias("visitor"), F.unix_seconds(_request_time()).alias("at"),
+                                      F.coalesce(F.nullif(host, F.lit("")), F.lit("-")).alias("host")).where("at is not null")
+    slots = lines.groupBy("visitor", F.floor(F.col("at") / idle_seconds).alias("slot")).agg(
+        F.min(F.struct("at", (F.col("host") == "-").alias("unknown"), "host")).alias("first"),
+        F.max("at").alias("last"), F.count("*").alias("lines"))
+    in_order = Window.partitionBy("visitor").orderBy("slot")
+    before = F.lag("last").over(in_order)
+    opens = F.when(before.isNull() | (F.col("first.at") - before > idle_seconds), F.col("first"))
+    visits = slots.withColumn("opens", opens).withColumn("visit", F.last("opens", True).over(in_order)) \
+        .groupBy("visitor", "visit").agg(F.sum("lines").alias("lines"))
+    return visits.groupBy(F.col("visit.host").alias("source"), "visitor").agg(
+        F.count("*").alias("visits"), F.sum("lines").alias("lines"), F.count_if(F.col("lines") == 1).alias("single")) \
+        .groupBy("source").agg(F.sum("visits").alias("visits"), F.count("*").alias("visitors"),
+                               F.sum("lines").alias("page_views"), F.sum("single").alias("single_page"))
 
 
 def request_ips(requests: DataFrame, line: str = "line") -> DataFrame:

@@ -40,6 +40,11 @@ def click_attribution(spark: SparkSession, root: str) -> DataFrame:
     return jo.attributed_clicks(_events(spark, root), written(spark, "attribution_events"))
 
 
+def exposure_click_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How the click rate changes each time the same news is shown to the same user again."""
+    return jo.exposure_click_rates(_events(spark, root), written(spark, "exposure_events"))
+
+
 def user_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many of each day's new users come back on every later day."""
     return jo.retention(_events(spark, root))

@@ -53,6 +53,11 @@ def hourly_page_views(spark: SparkSession, root: str) -> DataFrame:
     return wl.request_hours(_access(spark, root)).groupBy("hour").agg(F.count("*").alias("page_views"))
 
 
+def referrer_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Whole visits credited to the site that sent the visitor, and how many end after one page."""
+    return wl.visits_by_source(_access(spark, root))
+
+
 def ip_to_long(spark: SparkSession, root: str) -> DataFrame:
     """Each request's client IP and its integer form."""
     return wl.request_ips(read_table(spark, root, "request_log"))

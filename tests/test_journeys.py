@@ -70,6 +70,31 @@ def test_click_attribution(spark, root):
     same(queries.click_attribution(spark, root), attributed(feed_events(root)))
 
 
+def exposures(events):
+    views, clicked = defaultdict(list), set()
+    for user, item, kind, ts in events:
+        if kind == "inview":
+            views[user, item].append(ts)
+    for user, item, kind, ts in events:
+        if kind == "click" and (n := sum(v <= ts for v in views[user, item])):
+            clicked.add((user, item, n))
+    shown, hit = Counter(n for own in views.values() for n in range(1, len(own) + 1)), Counter(n for *_, n in clicked)
+    return {(n, total, hit[n], hit[n] / total) for n, total in shown.items()}
+
+
+def test_exposure_click_rate(spark, root):
+    same(queries.exposure_click_rate(spark, root), exposures(feed_events(root)))
+
+
+def test_clicks_belong_to_the_latest_exposure(spark, table):
+    hour = 3_600_000
+    events = {("u", "a", "inview", 0), ("u", "a", "click", 0), ("u", "a", "inview", 5), ("u", "a", "inview", 9 * hour),
+              ("u", "a", "click", 40 * hour), ("u", "a", "click", 41 * hour), ("u", "b", "click", 1), ("u", "b", "inview", 2)}
+    df = spark.createDataFrame(sorted(events) * 2, "user_id string, item_id string, kind string, ts_ms long")
+    same(journeys.exposure_click_rates(df, table), exposures(events))
+    assert exposures(events) == {(1, 2, 1, 0.5), (2, 1, 0, 0.0), (3, 1, 1, 1.0)}
+
+
 def test_boundaries_of_visits_and_attribution(spark, table):
     minute = 60_000
     events = [("u", "a", "inview", 0), ("u", "a", "click", 30 * minute), ("u", "b", "click", 60 * minute + 1),
