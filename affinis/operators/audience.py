@@ -1,7 +1,9 @@
-"""Uses of interest data: related tags, a page of news for every user, and audience segments."""
+"""Uses of interest data: related tags, pages of news for known and new users, and audience segments."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -98,3 +100,25 @@ def segments(shares: DataFrame, materialize, k: int = 8, seeds: int = 20) -> Dat
             raise RuntimeError(f"no division into {k} segments found from {seeds} starts")
         found = model.transform(points)
     return shares.join(found.select("shares", "segment"), "shares").select("user_id", F.col("segment").cast("int"))
+
+
+def starter_pages(clicks: DataFrame, materialize, most: int = 20) -> DataFrame:
+    """For each day, up to ``most`` items that together reach the most users, chosen one after another.
+
+    ``clicks`` has distinct (day, item_id, user_id). Every step takes each day's item with the most
+    users not reached yet (ties: the smaller id) and then drops all clicks of the users it reaches, so later
+    steps read less and less. ``materialize`` writes what a step leaves: a lost executor costs one step.
+    """
+    left, chosen = materialize(clicks), []
+    for rank in range(1, most + 1):
+        counts = left.groupBy("day", "item_id").agg(F.count("*").alias("users"))
+        best = materialize(counts.groupBy("day").agg(F.min(F.struct((-F.col("users")).alias("less"), "item_id")).alias("b"))
+                           .select("day", F.lit(rank).alias("rank"), "b.item_id", (-F.col("b.less")).alias("new_users")))
+        if rank > 1 and best.isEmpty():
+            break
+        chosen.append(best)
+        if rank < most:
+            reached = left.join(F.broadcast(best.select("day", "item_id")), ["day", "item_id"], "left_semi")  # a row a day
+            left = materialize(left.join(reached.select("day", "user_id"), ["day", "user_id"], "left_anti"))
+    so_far = Window.partitionBy("day").orderBy("rank")  # at most ``most`` rows a day
+    return reduce(DataFrame.union, chosen).withColumn("reached", F.sum("new_users").over(so_far))

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from affinis.functions.scoring import DAY_MS
 from affinis.operators import audience as au
+from affinis.operators import backtest as bt
 from affinis.operators import facets as fc
 from affinis.operators import interactions as ia
 from affinis.operators import journeys as jo
 from affinis.operators import scoring as sc
+from affinis.operators import titles as tt
 from affinis.plans.profiling import AS_OF_MS, written
 from affinis.sources.feed import feed_events as valid_feed_events
-from affinis.sources.items import items_with_id, parse_items
+from affinis.sources.items import item_titles, items_with_id, parse_items
 from affinis.sources.tables import read_table
 
 TAG = fc.Facet("tag", "array", "tag")
@@ -58,6 +60,11 @@ def related_tags(spark: SparkSession, root: str) -> DataFrame:
         "tag", "related_tag", "users", "similarity", "rank")
 
 
+def title_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Known tags in the titles of items that have none, so that clicks on them can count in the profiles."""
+    return tt.title_tags(written(spark, "item_titles")(item_titles(read_table(spark, root, "content_items"))))
+
+
 def personal_front_page(spark: SparkSession, root: str, candidates: int = 200) -> DataFrame:
     """For every user, the 20 best of the last day's most clicked news, by their tag scores."""
     clicks = written(spark, "clicks")(_events(spark, root).where("kind = 'click'").groupBy("user_id", "item_id", "kind", "ts_ms")
@@ -72,6 +79,29 @@ def personal_front_page(spark: SparkSession, root: str, candidates: int = 200) -
     return au.front_pages(scores, chosen, clicks.select("user_id", "item_id").distinct())
 
 
+def starter_page(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's twenty items that together reach the most readers, for devices without a profile."""
+    known = items_with_id(parse_items(read_table(spark, root, "content_items"))).select(F.col("id").alias("item_id"))
+    day = F.date_from_unix_date(F.floor(F.col("ts_ms") / F.lit(DAY_MS)).cast("int"))
+    clicks = _events(spark, root).where("kind = 'click'").select(day.alias("day"), "item_id", "user_id").distinct()
+    return au.starter_pages(clicks.join(known, "item_id", "left_semi").select("day", "item_id", "user_id"),
+                            written(spark, "starter_page"))
+
+
+def profile_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well each profile score of the day before ranks the last day's clicked news above the skipped news."""
+    events = written(spark, "backtest_events")(_events(spark, root).select("user_id", "item_id", "kind", "ts_ms").distinct())
+    items = items_with_id(parse_items(read_table(spark, root, "content_items")))
+    features = written(spark, "backtest_features")(fc.item_features(items, fc.NEWS_FACETS))
+    split = AS_OF_MS - DAY_MS
+    stats = sc.interest_stats(ia.dedup_interactions(events.where(F.col("ts_ms") < split), split), features,
+                              written(spark, "backtest_weights"))
+    metrics = ("cs", "ck", "ck_smooth")
+    shown = written(spark, "backtest_shown")(bt.shown_items(events, split, AS_OF_MS))
+    return bt.ranking_quality(shown, features, sc.scores_long(stats, {m: m for m in metrics}),
+                              [(f.name, m) for f in fc.NEWS_FACETS for m in metrics])
+
+
 def user_segments(spark: SparkSession, root: str) -> DataFrame:
     """All clicking users in eight segments of similar category interests."""
     pairs = _events(spark, root).where("kind = 'click'").select("user_id", "item_id").distinct()

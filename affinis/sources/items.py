@@ -37,3 +37,11 @@ def parse_items(items: DataFrame, line: str = "line") -> DataFrame:
 def items_with_id(parsed: DataFrame) -> DataFrame:
     """Well-formed items that carry a string id."""
     return parsed.where(F.col("corrupt").isNull() & F.col("id").isNotNull())
+
+
+def item_titles(items: DataFrame, line: str = "line") -> DataFrame:
+    """(item_id, title, tags) per well-formed line with a string id; ``tags`` keeps the elements that are strings."""
+    staged = items.select(one_object(F.col(line), "id: variant, title: variant, tag: array<variant>").alias("_j"))
+    record = F.struct(string_of(F.col("_j.id")).alias("item_id"), string_of(F.col("_j.title")).alias("title"),
+                      F.array_compact(F.transform("_j.tag", string_of)).alias("tags"))
+    return staged.select(F.inline(F.array(record))).where(F.col("item_id").isNotNull())

@@ -1,14 +1,16 @@
 """Visits, attribution, retention and the uses of interest data against plain-Python versions."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from affinis.operators import audience, journeys
+from affinis.operators import audience, journeys, titles
 from affinis.plans import journeys as queries
-from support import feed_events, item_values
+from support import feed_events, item_values, json_object
 
 EPOCH = datetime(1970, 1, 1)
 DAY = 86_400_000
@@ -218,3 +220,126 @@ def test_few_different_vectors_are_segments(spark, table):
     got = {r.user_id: r.segment for r in audience.segments(
         spark.createDataFrame(shares, "user_id string, shares array<double>"), table).collect()}
     assert got["a"] == got["c"] and len(set(got.values())) == 3 == max(got.values()) + 1
+
+
+def starter_rows(clicks, most=20):
+    """``clicks``: {(day, item, user)}."""
+    out = set()
+    for day in {d for d, *_ in clicks}:
+        readers, reached = defaultdict(set), set()
+        for d, item, user in clicks:
+            if d == day:
+                readers[item].add(user)
+        for rank in range(1, most + 1):
+            item = min(readers, key=lambda i: (-len(readers[i] - reached), i))
+            new = len(readers[item] - reached)
+            if not new:
+                break
+            reached |= readers[item]
+            out.add((day, rank, item, new, len(reached)))
+    return out
+
+
+def test_starter_page(spark, root):
+    known = item_values(root, "tag")
+    same(queries.starter_page(spark, root),
+         starter_rows({(at(ts - ts % DAY).date(), i, u) for u, i, kind, ts in feed_events(root) if kind == "click" and i in known}))
+
+
+def test_starter_page_ties_and_early_end(spark, table):
+    clicks = {(1, "b", "u"), (1, "a", "u"), (1, "c", "v"), (1, "c", "w"), (2, "z", "u"), (2, "y", "v"), (2, "é", "x")}
+    df = spark.createDataFrame(sorted(clicks), "day int, item_id string, user_id string")
+    same(audience.starter_pages(df, table), starter_rows(clicks))
+    same(audience.starter_pages(df, table, most=1), starter_rows(clicks, 1))
+    assert audience.starter_pages(df.where("false"), table).count() == 0
+
+
+def tags_in_titles(lines):
+    """``lines``: (item, title, tags) as the catalogue has them."""
+    known = {t for *_, tags in lines for t in tags if t.strip()}
+    tagged = {i for i, _, tags in lines if known & set(tags)}
+    plain = "[0-9A-Za-z]"
+    rule = {t: re.compile((f"(?<!{plain})" if re.match(plain, t[0]) else "") + re.escape(t)
+                          + (f"(?!{plain})" if re.match(plain, t[-1]) else "")) for t in known}
+    return {(i, t) for i, title, _ in lines if i not in tagged and title for t in known if t in title and rule[t].search(title)}
+
+
+def test_title_tags(spark, root):
+    lines = []
+    for line in pq.read_table(f"{root}/content_items.parquet").column("line").to_pylist():
+        item = json_object(line)
+        if item and isinstance(item.get("id"), str):
+            title, tags = item.get("title"), item.get("tag")
+            lines.append((item["id"], title if isinstance(title, str) else None,
+                          [t for t in tags if isinstance(t, str)] if isinstance(tags, list) else []))
+    same(queries.title_tags(spark, root), tags_in_titles(lines))
+
+
+def test_title_tags_at_edges_and_in_long_titles(spark):
+    lines = [("tagged", "art", ["art", "北京", "c++", " x", "　", "", "a b", "9", "🎈"]), ("1", "start of art", []),
+             ("2", "在北京c++ ", []), ("3", "start artist 北 京", []), ("4", None, []), ("5", "", [" "]), ("6", "Art x9 9x", []),
+             ("7", "é" * 63 + "art" + "é" * 61 + "a b" + "🎈" * 70 + "北京", []), ("7", "c++9", []), ("8", "c++a b", []), ("9", "art", []),
+             ("9", "none", ["9"])]
+    df = spark.createDataFrame(lines * 2, "item_id string, title string, tags array<string>")
+    for piece in (1, 5, 64):
+        same(titles.title_tags(df, piece), tags_in_titles(lines))
+    assert titles.title_tags(df.where("item_id > '1' and item_id < '5'")).count() == 0
+
+
+def auc(scored):
+    hits, misses = ([round(s, 6) for s, hit in scored if hit is want] for want in (True, False))
+    return sum((h > m) + (h == m) / 2 for h in hits for m in misses) / (len(hits) * len(misses))
+
+
+def backtest(events, features, split, until):
+    """``features``: {facet: {item: values}}. Mean AUC per facet and metric."""
+    weight, shown, clicked = {}, defaultdict(set), set()
+    for user, item, kind, ts in events:
+        if ts < split:
+            key = user, item, kind
+            weight[key] = max(weight.get(key, 0), 0.99 ** math.ceil((split - ts) / DAY))
+        elif ts < until and kind == "inview":
+            shown[user].add(item)
+        elif ts < until:
+            clicked.add((user, item))
+    shown = {u: own for u, own in shown.items() if 0 < sum((u, i) in clicked for i in own) < len(own)}
+    out = {}
+    for facet, values in features.items():
+        c, v = defaultdict(Counter), defaultdict(Counter)
+        for (user, item, kind), w in weight.items():
+            for f in values.get(item, ()):
+                (c if kind == "click" else v)[user][f] += w
+        all_c, all_v, cohort = Counter(), Counter(), Counter()
+        for user, own in c.items():
+            all_c.update(own)
+            cohort.update({f: sum(own.values()) for f in own})
+        for own in v.values():
+            all_v.update(own)
+        ratio = lambda a, b: a / b if b else 0
+        w = lambda n, k: wilson(n, k) if math.ceil(round(k, 9)) else 0
+        metrics = {
+            "cs": lambda u, f: ratio(w(sum(c[u].values()), c[u][f]), w(cohort[f], all_c[f])),
+            "ck": lambda u, f: ratio(w(v[u][f], c[u][f]), w(all_v[f], all_c[f])) if v[u][f] else 0,
+            "ck_smooth": lambda u, f: ratio(ratio(c[u][f] + 0.1, v[u][f]), w(all_v[f], all_c[f]))}
+        for metric, score in metrics.items():
+            each = [auc([(sum(score(u, f) for f in values.get(i, ())), (u, i) in clicked) for i in own]) for u, own in shown.items()]
+            out[facet, metric] = len(each), sum(each) / len(each) if each else None
+    return out
+
+
+def test_profile_backtest(spark, root):
+    lines = [item for line in pq.read_table(f"{root}/content_items.parquet").column("line").to_pylist()
+             if (item := json_object(line)) and isinstance(item.get("id"), str)]
+    features = {name: defaultdict(set) for name in ("category", "secondCate", "tag", "from", "categoryDfrom", "categoryTag")}
+    for item in lines:
+        category, second, tag = ([x for x in item.get(f) or [] if x is not None] for f in ("category", "secondCate", "tag"))
+        source = (item.get("from") or "").strip()
+        source = [source] if source not in ("", "null") else []
+        for name, values in zip(features, (category, second, tag, source, [f"{a}-{b}" for a in category for b in source],
+                                           [f"{a}-{b}" for a in category for b in tag])):
+            features[name][item["id"]].update(values)
+    got = {(r.facet, r.metric): (r.users, r.auc) for r in queries.profile_backtest(spark, root).collect()}
+    want = backtest(feed_events(root), features, AS_OF - DAY, AS_OF)
+    assert len(got) == 18 and got.keys() == want.keys()
+    for key, (users, mean) in want.items():
+        assert got[key] == (users, mean if mean is None else pytest.approx(mean, abs=1e-9)), key
