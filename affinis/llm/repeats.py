@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from pyspark.sql.pandas.types import to_arrow_type
 
 from affinis.llm.similar import _FACTORS, IdFilter, components, links, shared_keys
-from affinis.llm.stages import staged
+from affinis.llm.stages import discard, staged
 from affinis.llm.words import NON_SPACE, Words, mix, runs, words_of
 from affinis.sources.tables import table_path
 
@@ -162,6 +162,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     repeated = staged(docs.select("text").mapInArrow(mark, "id long, name int").groupBy("id").agg(
         F.count("*").alias("n"), (F.min("name") != F.max("name")).alias("varied")).where("n > 1"), "passage-marks")
     filters = spark.sparkContext.broadcast((IdFilter(repeated.select("id")), IdFilter(repeated.where("varied").select("id"))))
+    discard(repeated)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stretches; those of varied marks with the bytes of each run, and the runs' names where the stretch is new."""
@@ -279,18 +280,18 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = staged(docs.select("text").mapInArrow(members, "id long, members binary") \
         .join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "paragraph-shingles")
     linked = components(links(groups, sets, PERCENT))
-    # A common paragraph may have very many occurrences, so they are counted by aggregates and met by joins.
-    found = found.drop("keys").join(linked, "id", "left")
-    often = found.where("component is null").groupBy("id").count().where("count > 1").select("id")
-    found = found.where("component is not null").select("key", "start", "end", "n_words", "component") \
-        .union(found.where("component is null").join(often, "id", "left_semi")
-               .select("key", "start", "end", "n_words", "id"))
+    # A paragraph that is linked with no other is a component of its own. The join is written, as two steps read it.
+    placed = staged(found.drop("keys").join(linked, "id", "left").select(
+        "key", "start", "end", "n_words", F.coalesce("component", "id").alias("component")), "paragraph-places")
+    discard(found, groups, sets)
+    # A common paragraph may have very many occurrences, so they are met by an aggregate and a join.
     place = F.struct("key", "start")
-    span = found.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    return found.join(span, "component").select(
+    span = placed.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    copies = staged(placed.join(span, "component").select(
         "key", "start", "end", "n_words", "component",
-        F.col("first.key").alias("first_in"), (place != F.col("first")).alias("removed")) \
-        .union(repeated_runs(docs)).withColumnRenamed("key", id_col)
+        F.col("first.key").alias("first_in"), (place != F.col("first")).alias("removed")), "paragraph-copies")
+    discard(placed)
+    return copies.union(repeated_runs(docs)).withColumnRenamed("key", id_col)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from affinis.llm.stages import staged
+from affinis.llm.stages import discard, staged
 from affinis.llm.words import mix
 
 #: Hash groups that a set's members are counted in: the dimensions of the tree.
@@ -120,7 +120,9 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     shared = staged(counted.where("n > 1"), "shared-keys")
     kept = shared.groupBy("key").agg(F.first("n").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids")) \
         .groupBy("n", "ids").agg(F.min("key").alias("key"))
-    return staged(shared.join(kept.select("key"), "key", "left_semi"), "shared-groups")
+    groups = staged(shared.join(kept.select("key"), "key", "left_semi"), "shared-groups")
+    discard(shared)
+    return groups
 
 
 class IdFilter:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from affinis.session import work_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
@@ -22,4 +25,14 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
         rows.write.option("compression", "zstd").parquet(folder)
     finally:
         spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the folders that ``staged`` wrote for these tables, once everything made from them is written too."""
+    for table in tables:
+        jvm, folder = table.sparkSession._jvm, _folders.pop(table)
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
