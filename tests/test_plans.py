@@ -43,3 +43,23 @@ def test_scan_pushdown_and_pruning(spark, sf001):
 def test_capped_ranking_limits_before_shuffle(spark, sf001):
     text = plan_text(profiling.top_n_per_user(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def _weights(spark):
+    interactions = spark.createDataFrame([("u", "i", "click", 1.0), ("u", "j", "inview", 0.5)],
+                                         "user_id string, item_id string, kind string, weight double")
+    features = spark.createDataFrame([("i", "tag", "a"), ("j", "tag", "a")], "item_id string, facet string, feature string")
+    return sc.user_feature_weights(sc.interaction_features(interactions, features.distinct()))
+
+
+def test_features_are_not_broadcast(spark):
+    """However small the items look, their features may be too many for one process."""
+    weights = _weights(spark)
+    assert "Broadcast" not in plan_text(weights)
+    assert [tuple(r) for r in weights.collect()] == [("u", "tag", "a", 1.0, 0.5)]
+
+
+def test_weights_and_user_totals_share_a_shuffle(spark):
+    shuffles = lambda df: plan_text(df).count("Exchange hashpartitioning")
+    weights = _weights(spark)
+    assert shuffles(sc.with_user_totals(weights)) == shuffles(weights)
