@@ -2,9 +2,11 @@
 joins, filters and column pruning reach the Parquet scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from affinis.operators import scoring as sc
 from affinis.plans import cells, feeds, profiling, weblog
+from affinis.session import apply_defaults
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
           "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -63,3 +65,10 @@ def test_weights_and_user_totals_share_a_shuffle(spark):
     shuffles = lambda df: plan_text(df).count("Exchange hashpartitioning")
     weights = _weights(spark)
     assert shuffles(sc.with_user_totals(weights)) == shuffles(weights)
+
+
+def test_tasks_do_not_grow_with_a_shuffle(spark):
+    """A larger shuffle gets more tasks, not larger ones, whatever number of partitions the session has."""
+    apply_defaults(spark)
+    dealt = spark.range(8_000_000).repartition("id").select(F.spark_partition_id().alias("task"))
+    assert dealt.distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
