@@ -4,6 +4,7 @@ joins, filters and column pruning reach the Parquet scan."""
 import pytest
 from pyspark.sql import functions as F
 
+from affinis.operators import profile as pr
 from affinis.operators import scoring as sc
 from affinis.plans import cells, feeds, profiling, weblog
 from affinis.session import apply_defaults
@@ -67,6 +68,30 @@ def test_weights_and_user_totals_share_a_shuffle(spark):
     assert shuffles(sc.with_user_totals(weights)) == shuffles(weights)
 
 
+def test_weights_move_one_row_per_interaction(spark):
+    """Features are taken apart after the shuffle by user, and give the sums of the joined rows."""
+    interactions = spark.createDataFrame([("u", "i", "click", 1.0), ("u", "j", "inview", 0.5), ("v", "i", "inview", 0.5)],
+                                         "user_id string, item_id string, kind string, weight double")
+    features = spark.createDataFrame([("i", "tag", "a"), ("i", "tag", "b"), ("i", "from", "a"), ("j", "tag", "a")],
+                                     "item_id string, facet string, feature string").distinct()
+    weights = sc.interest_weights(interactions, features)
+    text = plan_text(weights)
+    assert text.index("Generate") < text.index("Exchange hashpartitioning(user_id")
+    assert "Broadcast" not in text
+    joined = sc.user_feature_weights(sc.interaction_features(interactions, features))
+    assert sorted(map(tuple, weights.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
+    assert weights.count() == 6
+
+
+def test_profiles_take_one_shuffle_of_the_scores(spark):
+    scores = spark.createDataFrame([("u", "tag", "cs", "x", 2.0), ("u", "tag", "cs", "y", 1.0), ("u", "category", "cs", "c", 1.0),
+                                    ("u", None, None, "click_pv_stat", 3.0)],
+                                   "user_id string, facet string, metric string, feature string, score double")
+    maps = pr.profile_maps(profiling._capped_tokens(scores, {"tag": 1}))
+    assert plan_text(maps).count("Exchange") == 1
+    assert maps.first().profile == {"tag_x_cs": 2.0, "category_c_cs": 1.0, "click_pv_stat": 3.0}
+
+
 def test_tasks_do_not_grow_with_a_shuffle(spark):
     """A larger shuffle gets more tasks, not larger ones, whatever number of partitions the session has."""
     apply_defaults(spark)
