@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from affinis.operators import profile as pr
 from affinis.operators import scoring as sc
 from affinis.plans import cells, feeds, profiling, weblog
-from affinis.session import apply_defaults
+from affinis.session import apply_defaults, work_dir
+from affinis.sources.sinks import stage
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
           "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -97,3 +98,26 @@ def test_tasks_do_not_grow_with_a_shuffle(spark):
     apply_defaults(spark)
     dealt = spark.range(8_000_000).repartition("id").select(F.spark_partition_id().alias("task"))
     assert dealt.distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_busy_users_are_summed_over_several_tasks(spark):
+    """No task holds all features of a user with very many interactions, and the sums stay the same."""
+    interactions = spark.range(400).select(
+        F.when(F.col("id") < 300, "busy").otherwise(F.concat(F.lit("u"), F.col("id") % 7)).alias("user_id"),
+        F.concat(F.lit("i"), F.col("id")).alias("item_id"),
+        F.when(F.col("id") % 3 == 0, "click").otherwise("inview").alias("kind"), F.lit(0.5).alias("weight"))
+    features = interactions.select("item_id", F.inline(F.array(
+        F.struct(F.lit("tag").alias("facet"), F.col("item_id").alias("feature")),
+        F.struct(F.lit("category").alias("facet"), F.right("item_id", F.lit(1)).alias("feature"))))).distinct()
+    tables = []
+
+    def materialize(df):
+        tables.append(stage(df, work_dir(spark, "busy_user")))
+        return tables[-1]
+
+    expected = sc.with_user_totals(sc.user_feature_weights(sc.interaction_features(interactions, features)))
+    got = sc.weights_with_user_totals(interactions, features, materialize, busy=50)
+    assert sorted(map(tuple, got.select(expected.columns).collect()), key=str) == \
+        sorted(map(tuple, expected.collect()), key=str)
+    assert [tuple(r) for r in tables[1].collect()] == [("busy", 6)]
+    assert {r.user_id for r in tables[2].select("user_id").distinct().collect()} == {"busy"}
