@@ -121,3 +121,11 @@ def test_busy_users_are_summed_over_several_tasks(spark):
         sorted(map(tuple, expected.collect()), key=str)
     assert [tuple(r) for r in tables[1].collect()] == [("busy", 6)]
     assert {r.user_id for r in tables[2].select("user_id").distinct().collect()} == {"busy"}
+
+
+def test_coverage_deals_out_scores_by_facet(spark, sf0001):
+    """One user's scores of all facets need not fit into one task."""
+    text = plan_text(profiling.profile_facet_coverage(spark, sf0001))
+    assert "Exchange hashpartitioning(user_id" in text
+    dealt = [line for line in text.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert all("facet" in line and "metric" in line for line in dealt)
