@@ -72,7 +72,7 @@ def personal_front_page(spark: SparkSession, root: str, candidates: int = 200) -
     tags = written(spark, "item_tags")(_features(spark, root, TAG))
     chosen = written(spark, "page_candidates")(tags.join(
         au.most_clicked_items(clicks, tags, AS_OF_MS - DAY_MS, AS_OF_MS, candidates), "item_id"))
-    stats = sc.interest_stats(ia.dedup_interactions(clicks, AS_OF_MS),
+    stats = sc.interest_stats(written(spark, "interactions")(ia.dedup_interactions(clicks, AS_OF_MS)),
                               tags.select("item_id", F.lit("tag").alias("facet"), F.col("tag").alias("feature")),
                               written(spark, "tag_weights"))
     scores = sc.score(stats, "cs").select("user_id", F.col("feature").alias("tag"), "score")
@@ -94,8 +94,8 @@ def profile_backtest(spark: SparkSession, root: str) -> DataFrame:
     items = items_with_id(parse_items(read_table(spark, root, "content_items")))
     features = written(spark, "backtest_features")(fc.item_features(items, fc.NEWS_FACETS))
     split = AS_OF_MS - DAY_MS
-    stats = sc.interest_stats(ia.dedup_interactions(events.where(F.col("ts_ms") < split), split), features,
-                              written(spark, "backtest_weights"))
+    interactions = written(spark, "interactions")(ia.dedup_interactions(events.where(F.col("ts_ms") < split), split))
+    stats = sc.interest_stats(interactions, features, written(spark, "backtest_weights"))
     metrics = ("cs", "ck", "ck_smooth")
     shown = written(spark, "backtest_shown")(bt.shown_items(events, split, AS_OF_MS))
     return bt.ranking_quality(shown, features, sc.scores_long(stats, {m: m for m in metrics}),
