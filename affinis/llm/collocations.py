@@ -1,24 +1,21 @@
 """Phrases whose words occur together more often than chance would have it.
 
-Counting every phrase of a corpus would shuffle several times its size. So the
-corpus is cut into shards, each of which a task mines completely: it keeps the
-phrases that reach the shard's share of the wanted support. A phrase that is
-frequent overall is so in at least one shard. What all shards report bounds
-every phrase's total from above, and those that can reach the support are the
-candidates. A second pass counts the candidates exactly, over all texts.
-
-The passes name phrases by 64-bit hashes. The second one knows the candidates by
-a bit map of fixed size. Other phrases that share their bits are counted along,
-exactly as well, and fall out by their counts, so a fuller map costs time, not
-correctness.
-
-With more shards than the support, a phrase's share falls to one occurrence, and
-the shards report every phrase once: raise ``min_count`` with the corpus.
+Counting every phrase of a corpus would shuffle several times its size. So first
+each task adds up its phrases in an array of counters, which phrases share by
+their hashes. The arrays are of a fixed size, whatever the number of different
+phrases, and are added up too. A counter bounds the total of each of its phrases
+from above, so only phrases whose counter reaches the wanted support are
+candidates. This is done for words and pairs, and then for longer phrases all
+of whose pairs are candidates. A last pass counts the candidates exactly.
+
+Infrequent phrases that share a counter with others may be counted along,
+exactly as well, and fall out by their counts, so fuller counters cost time and
+space, not correctness.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 from zlib import crc32
 
@@ -32,14 +29,18 @@ from affinis.session import work_dir
 from affinis.sources.sinks import stage
 from affinis.sources.tables import table_path
 
-#: Words of a shard.
-SHARD_WORDS = 12_000_000
+#: Words of a task, if there are enough tasks for all cores. Each task sends an array of counters.
+SHARD_WORDS = 48_000_000
+#: Words for which another core is worth such an array.
+_LEAST_WORDS = 4_000_000
 #: Bytes of text that are looked at together; a longer text stays whole.
 STEP_BYTES = 8_000_000
-#: Bits of the candidates' map, by which the second pass chooses what to count.
-FILTER_BITS = 26
-#: Bits of the map by which a shard skips phrases with a rare part.
-_SKIP_BITS = 24
+#: There are two to this power of counters at most; small corpora take one for about eight words.
+FILTER_BITS = 27
+#: Phrases that a task adds up before it passes them on.
+HELD_PHRASES = 1_000_000
+#: Counters, or phrases, that are sent together.
+_BLOCK = 1 << 16
 _STEP = 1 << 18
 
 _BYTES = np.arange(256)
@@ -76,85 +77,96 @@ def _phrases(hashes: np.ndarray, section: np.ndarray, size: int, seed: int) -> t
     return keys, section[:len(keys)] == section[size - 1:]
 
 
-def _mine(hashes: np.ndarray, section: np.ndarray, longest: int, seed: int, support: int) -> Iterator[tuple]:
-    """Keys and counts of all phrases of a shard that occur ``support`` times, size by size."""
-    may = np.ones(len(hashes), bool)  # positions where a phrase of one word less is frequent, or may be
+def _is_set(bit_map: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys >> np.uint64(65 - (64 * len(bit_map)).bit_length())  # the map has 2 ** n bits
+    return bit_map[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+
+
+def _candidates(lang: str, corpus: Corpus, longest: int, maps: dict[int, np.ndarray]) -> Iterator[tuple]:
+    """Size, keys and places of all phrases that may be frequent by the ``maps`` of their own and smaller sizes."""
+    may = np.ones(len(corpus.hashes) + 1, bool)  # positions where a phrase of one word less may be frequent
     for size in range(1, longest + 1):
-        keys, whole = _phrases(hashes, section, size, seed)
-        if not len(keys):
-            return
-        if size > 1:
-            whole &= may[:len(keys)] & may[1:len(keys) + 1]
-        found, counts = np.unique(keys[whole], return_counts=True)
-        found, counts = found[counts >= support], counts[counts >= support]
-        yield found, counts
-        frequent = np.zeros(1 << _SKIP_BITS, bool)
-        frequent[found >> np.uint64(64 - _SKIP_BITS)] = True
-        may = frequent[keys >> np.uint64(64 - _SKIP_BITS)] & whole
-
-
-def _by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Corpus]]:
-    """Language, the language's words in all texts, and the words of a batch."""
+        keys, whole = _phrases(corpus.hashes, corpus.section, size, crc32(lang.encode()))
+        place = np.flatnonzero(whole & may[:len(keys)] & may[1:len(keys) + 1])
+        if size in maps:
+            place = place[_is_set(maps[size], keys[place])]
+        yield size, keys[place], place
+        may = np.zeros(len(keys), bool)
+        may[place] = True
+
+
+def _by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Corpus]]:
+    """Language and words of the texts of a batch, a few megabytes at a time."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
         steps = np.cumsum(sizes, dtype=np.int64) // STEP_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(steps)]
         for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a):
             for lang in pc.unique(part.column("lang")).to_pylist():
-                own = part.filter(pc.equal(part.column("lang"), lang))
-                yield lang, own.column("n")[0].as_py(), Corpus(own.column("text"))
-
-
-def _candidates(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
-    """Keys of all phrases that may occur ``min_count`` times in their language, and of a few that don't."""
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, held, size = ["lang", "key", "n"], {}, 0
-
-        def shard() -> Iterator[pa.RecordBatch]:
-            while held:
-                lang, (total, parts) = held.popitem()
-                hashes, section = map(np.concatenate, zip(*parts))
-                parts.clear()
-                support = max(1, -(-min_count * len(hashes) // total))
-                # What the shard may hold of a phrase that it doesn't report.
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.int64()), pa.array([support - 1])],
-                                                 names)
-                for keys, counts in _mine(hashes, section, longest, crc32(lang.encode()), support):
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)),
-                                                      pa.array(counts - (support - 1))], names)
-
-        for lang, total, corpus in _by_lang(batches):
-            if not len(corpus.hashes):
-                continue
-            parts = held.setdefault(lang, (total, []))[1]
-            last = int(parts[-1][1][-1]) + 1 if parts else 0
-            parts.append((corpus.hashes, (corpus.section + last).astype(np.uint32)))
-            size += len(corpus.hashes)
-            if size >= SHARD_WORDS:
-                yield from shard()
-                size = 0
-        yield from shard()
-
-    found = docs.mapInArrow(mine, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    found = stage(found, work_dir(docs.sparkSession, "phrase-shards"))
-    unreported = found.where("key is null").select("lang", F.col("n").alias("unreported"))
-    return found.where("key is not null").join(unreported, "lang") \
-        .where(F.col("n") + F.col("unreported") >= min_count).select("key")
-
-
-def _bit_map(keys: DataFrame) -> np.ndarray:
-    """A map of ``1 << FILTER_BITS`` bits, 64 to a number, in which the keys' bits are set."""
-    words = keys.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("slot")) \
-        .groupBy(F.shiftright("slot", 6).alias("word")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toArrow()  # at most a row for 64 bits
-    out = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return out.view(np.uint64)
+                yield lang, Corpus(part.filter(pc.equal(part.column("lang"), lang)).column("text"))
 
 
-def _is_set(bit_map: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys >> np.uint64(65 - (64 * len(bit_map)).bit_length())  # the map has 2 ** n bits
-    return bit_map[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+def _counter_map(docs: DataFrame, sizes: range, maps: dict[int, np.ndarray], min_count: int, bits: int) -> np.ndarray:
+    """A map of ``1 << bits`` bits, 64 to a number, in which the counters that reach ``min_count`` are set.
+
+    Phrases of the given ``sizes`` are counted that may be frequent by the ``maps`` of smaller sizes.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(maps)
+    kind = np.min_scalar_type(min_count)  # no counter goes beyond it
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(1 << bits, kind)
+        for lang, corpus in _by_lang(batches):
+            for size, keys, _ in _candidates(lang, corpus, sizes[-1], known.value):
+                if size in sizes:
+                    slots, n = np.unique(keys >> np.uint64(64 - bits), return_counts=True)
+                    counters[slots] = np.minimum(counters[slots] + n, min_count)
+        for at in range(0, len(counters), _BLOCK):
+            block = counters[at:at + _BLOCK]
+            if block.any():
+                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([block.tobytes()])], ["at", "counters"])
+
+    def add(blocks: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(block.as_buffer(), kind).astype(np.int64) for block in blocks.column("counters"))
+        return pa.table([blocks.column("at")[:1], pa.array([np.packbits(total >= min_count, bitorder="little").tobytes()])],
+                        names=["at", "bits"])
+
+    out = np.zeros((1 << bits) // 8, np.uint8)
+    found = docs.mapInArrow(count, "at long, counters binary").groupBy("at").applyInArrow(add, "at long, bits binary")
+    for row in found.toArrow().to_pylist():  # of a fixed size in all
+        out[row["at"] // 8:][:len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return out.view("<u8")
+
+
+class Totals:
+    """Phrases and how often each occurred, found by their sorted keys."""
+
+    def __init__(self):
+        self.keys, self.counts, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.phrases: list[str] = []
+
+    def add(self, keys: np.ndarray, phrase: Callable[[int], str]) -> None:
+        """Count an occurrence for each of ``keys``; ``phrase`` gives the text of the key at an index."""
+        keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        at = np.searchsorted(self.keys, keys)
+        old = np.append(self.keys, np.uint64(0))[at] == keys
+        old &= at < len(self.keys)
+        self.counts[at[old]] += counts[old]
+        at, new = at[~old], len(self.phrases)
+        self.phrases += map(phrase, first[~old].tolist())
+        self.keys = np.insert(self.keys, at, keys[~old])
+        self.counts = np.insert(self.counts, at, counts[~old])
+        self.place = np.insert(self.place, at, np.arange(new, len(self.phrases)))
+
+
+def _rows(held: dict[str, Totals]) -> Iterator[pa.RecordBatch]:
+    for lang, totals in held.items():
+        counts = np.zeros(len(totals.phrases), np.int64)
+        counts[totals.place] = totals.counts
+        for i in range(0, len(counts), _BLOCK):
+            phrases = pa.array(totals.phrases[i:i + _BLOCK], pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases,
+                                              pa.array(counts[i:i + _BLOCK])], ["lang", "phrase", "n"])
 
 
 def frequent_phrases(docs: DataFrame, totals: DataFrame, min_count: int, longest: int) -> DataFrame:
@@ -162,21 +174,25 @@ def frequent_phrases(docs: DataFrame, totals: DataFrame, min_count: int, longest
 
     ``docs`` has lang and text, ``totals`` the words ``n`` of each lang.
     """
-    shards = max(1, ceil((totals.agg(F.sum("n")).first()[0] or 0) / SHARD_WORDS))
-    docs = docs.join(totals, "lang")
-    chosen = docs.sparkSession.sparkContext.broadcast(  # of a fixed size
-        _bit_map(_candidates(docs.coalesce(shards), min_count, longest)))
+    context = docs.sparkSession.sparkContext
+    words = totals.agg(F.sum("n")).first()[0] or 0
+    shards = max(1, ceil(words / SHARD_WORDS), min(context.defaultParallelism, ceil(words / _LEAST_WORDS)))
+    docs, bits, maps = docs.coalesce(shards), min(FILTER_BITS, max(16, (words // 8).bit_length())), {}
+    for sizes in (range(1, min(longest, 2) + 1), range(3, longest + 1)):
+        if sizes:
+            maps |= dict.fromkeys(sizes, _counter_map(docs, sizes, maps, min_count, bits))
+    chosen = context.broadcast(maps)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, _, corpus in _by_lang(batches):
-            for size in range(1, longest + 1):
-                keys, whole = _phrases(corpus.hashes, corpus.section, size, crc32(lang.encode()))
-                place = np.flatnonzero(whole)
-                place = place[_is_set(chosen.value, keys[place])]
-                _, first, counts = np.unique(keys[place], return_index=True, return_counts=True)
-                phrases = pa.array([corpus.phrase(i, size) for i in place[first].tolist()], pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases,
-                                                  pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+        held: dict[str, Totals] = {}
+        for lang, corpus in _by_lang(batches):
+            own = held.setdefault(lang, Totals())
+            for size, keys, place in _candidates(lang, corpus, longest, chosen.value):
+                own.add(keys, lambda i: corpus.phrase(place[i], size))
+            if sum(len(totals.phrases) for totals in held.values()) > HELD_PHRASES:
+                yield from _rows(held)
+                held.clear()
+        yield from _rows(held)
 
     return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase") \
         .agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)

@@ -1,6 +1,7 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from affinis.llm import collocations as co
@@ -48,3 +49,20 @@ def test_odd_texts_against_brute_force(spark, monkeypatch, shard_words):
 def test_whole_table(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("lang", "text").collect()]
     assert {tuple(r) for r in co.document_collocations(spark, sf001).collect()} == brute(rows, 100)
+
+
+def test_rare_phrases_are_no_candidates_however_many_tasks_there_are(spark):
+    # Made-up words: each text has phrases of its own, and one that all share.
+    docs = spark.createDataFrame([("en", f"a{i} b{i} c{i} d{i}. one two three") for i in range(2000)], "lang string, text string")
+    pairs = co._counter_map(docs.repartition(50), range(1, 3), {}, 100, 20)
+    longer = co._counter_map(docs.repartition(50), range(3, 6), {1: pairs, 2: pairs}, 100, 20)
+    count = lambda bit_map: sum(int(x).bit_count() for x in bit_map)
+    assert (count(pairs), count(longer)) == (5, 1)
+
+
+def test_a_task_passes_each_phrase_on_once():
+    totals = co.Totals()
+    for keys in ([5, 3, 5], [], [9, 3, 0], [0, 2 ** 64 - 1]):
+        totals.add(np.array(keys, np.uint64), lambda i: str(keys[i]))
+    rows = [row for batch in co._rows({"en": totals}) for row in batch.to_pylist()]
+    assert sorted((r["phrase"], r["n"]) for r in rows) == [("0", 2), (str(2 ** 64 - 1), 1), ("3", 2), ("5", 2), ("9", 1)]
