@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from affinis.llm.similar import IdFilter, band_keys, components, links, set_id, shared_keys
+from affinis.llm.stages import discard, staged
 from affinis.llm.words import NON_SPACE, shingles, words_of
-from affinis.session import work_dir
 from affinis.sources.tables import table_path
 
 #: At a similarity of 0.8, 30 keys of 3 minima miss a link with a chance of 3e-10, and of 7e-13 at 0.85.
@@ -61,9 +61,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t)
                                               for c, t in zip(columns, types)], schema.names)
 
-    folder = work_dir(spark, "text-sketches")
-    docs.mapInArrow(sketch, schema).write.parquet(folder)
-    sketches = spark.read.schema(schema).parquet(folder)
+    sketches = staged(docs.mapInArrow(sketch, schema), "text-sketches")
     groups = shared_keys(sketches.select(F.explode("keys").alias("key"), "id"))
     wanted = spark.sparkContext.broadcast(IdFilter(groups.select("id")))
 
@@ -75,11 +73,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()),
                                               pa.array([own[i].tobytes() for i in ids], pa.binary())], ["id", "members"])
 
-    stored = work_dir(spark, "text-shingles")
-    docs.select("text").mapInArrow(members, "id long, members binary") \
-        .join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(stored)
-    sets = spark.read.schema("id long, members binary").parquet(stored)
-    found = sketches.select("key", "n", "id").join(components(links(groups, sets, percent)), "id", "left") \
+    sets = staged(docs.select("text").mapInArrow(members, "id long, members binary") \
+        .join(groups.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "text-shingles")
+    linked = components(links(groups, sets, percent))
+    discard(groups, sets)
+    found = sketches.select("key", "n", "id").join(linked, "id", "left") \
         .withColumn("component", F.coalesce("component", "id"))
     smallest = found.where("component is not null").groupBy("component").agg(F.min("key").alias("smallest"))
     return found.join(smallest, "component", "left").select(

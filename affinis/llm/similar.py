@@ -31,6 +31,8 @@ FAN_OUT = 16
 SLOTS = 1 << 24
 #: Sets that one task searches; larger groups are split.
 GROUP_SETS = 8192
+#: One in so many groups is searched first.
+FIRST_GROUPS = 4
 
 _rng = np.random.default_rng(20240229)
 _FACTORS = _rng.integers(0, 1 << 63, 512, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -163,6 +165,10 @@ def meetings(groups: DataFrame, tied: DataFrame, group_sets: int) -> DataFrame:
 def links(groups: DataFrame, sets: DataFrame, percent: int, group_sets: int = GROUP_SETS) -> DataFrame:
     """Links (a, b) between the sets (id, members) that share a key in ``groups`` (key, id, n).
 
+    Copies meet in many groups, and each group needs their members. So a part of
+    the groups is searched first. Groups whose sets are all connected by then
+    have nothing to add, and only the others are searched as well.
+
     A group of more than ``group_sets`` is split. The parts are linked on their
     own first. Then all sets outside the group's largest component meet every
     part, block by block, so that no link between two parts is lost and no task
@@ -182,7 +188,13 @@ def links(groups: DataFrame, sets: DataFrame, percent: int, group_sets: int = GR
         return staged(rows.select("key", "part", "block", "id").join(sets, "id").groupBy("key", "part", "block")
                       .applyInArrow(search, "a long, b long").distinct(), name)
 
-    within = linked(groups.withColumn("block", F.lit(0)), "links")
+    groups = groups.withColumn("first", F.pmod(F.xxhash64("key"), F.lit(FIRST_GROUPS)) == 0)
+    within = linked(groups.where("first").withColumn("block", F.lit(0)), "links-first")
+    others = groups.where("NOT first")
+    component = F.coalesce("component", "id")
+    apart = others.join(components(within), "id", "left").groupBy("key") \
+        .agg(F.min(component).alias("low"), F.max(component).alias("high")).where("low != high")
+    within = within.union(linked(others.join(apart, "key", "left_semi").withColumn("block", F.lit(0)), "links"))
     split = groups.where("parts > 1")
     if split.isEmpty():
         return within

@@ -1,9 +1,11 @@
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from affinis.llm import near_copies, similar
+from affinis.session import checkpoint_root
 
 
 def brute(rows, size, percent):
@@ -62,6 +64,15 @@ def test_empty_table_and_repeated_rows(spark):
     assert near_copies.near_copies(docs.where("false")).count() == 0
 
 
+def test_spent_tables_are_removed(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e f g h i j k l m n o p q r s t u v w x y z {i}") for i in range(9)], "doc_id long, text string")
+    folder = Path(checkpoint_root(spark), "affinis-work")
+    before = set(folder.glob("*"))
+    assert {r.component_id for r in near_copies.near_copies(docs).collect()} == {0}
+    left = {path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before}
+    assert "text-sketches" in left and not left & {"text-shingles", "shared-keys", "shared-groups"}
+
+
 def test_bound_never_drops_a_similar_pair():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 400, rng.integers(1, 300), dtype=np.uint64)) for _ in range(200)]
